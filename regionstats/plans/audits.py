@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from regionstats.functions.dates import is_iso_date
 from regionstats.operators.aggregates import value_counts
-from regionstats.plans.rates import DEFAULT, RateSpec
+from regionstats.plans.ingest import OFFENCE_CURRENT_SQL, POPULATION_CURRENT_SQL
+from regionstats.plans.rates import DEFAULT, ISO_DATE_SQL, RateSpec
 from regionstats.sources import offences as offence_src
 from regionstats.sources import population as population_src
 from regionstats.sources.tables import Tables
@@ -165,3 +166,80 @@ def population_revisions_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 def distinct_districts_approx_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_districts_approx(Tables(spark, tables_dir).offence_counts)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+DISTINCT_DIMENSION_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{d}' AS dimension, CAST({d} AS VARCHAR) AS value, count(*) AS n_rows "
+    f"FROM offence_counts GROUP BY {d}" for d in OFFENCE_DIMENSIONS)
+
+DATE_TEXT_AUDIT_SQL = f"""
+SELECT 'offence_counts' AS source, date AS date_text, count(*) AS n_rows
+FROM offence_counts WHERE NOT coalesce({ISO_DATE_SQL.format(c='date')}, false) GROUP BY date
+UNION ALL
+SELECT 'population_counts', date, count(*)
+FROM population_counts WHERE NOT coalesce({ISO_DATE_SQL.format(c='date')}, false) GROUP BY date
+"""
+
+SUBTOTAL_CONSISTENCY_SQL = f"""
+WITH c AS ({OFFENCE_CURRENT_SQL}),
+t AS (
+  SELECT 'type' AS level, office, state, district, category, NULL::VARCHAR AS type, period_date,
+         CAST(coalesce(sum(crimes) FILTER (WHERE type = 'all'), 0) AS BIGINT) AS stored,
+         CAST(coalesce(sum(crimes) FILTER (WHERE type <> 'all'), 0) AS BIGINT) AS parts,
+         count(*) FILTER (WHERE type = 'all') AS ns, count(*) FILTER (WHERE type <> 'all') AS np
+  FROM c GROUP BY office, state, district, category, period_date),
+d AS (
+  SELECT 'district' AS level, office, state, NULL::VARCHAR AS district, category, type,
+         period_date,
+         CAST(coalesce(sum(crimes) FILTER (WHERE district = 'All'), 0) AS BIGINT) AS stored,
+         CAST(coalesce(sum(crimes) FILTER (WHERE district <> 'All'), 0) AS BIGINT) AS parts,
+         count(*) FILTER (WHERE district = 'All') AS ns,
+         count(*) FILTER (WHERE district <> 'All') AS np
+  FROM c GROUP BY office, state, category, type, period_date)
+SELECT level, office, state, district, category, type, period_date, stored, parts
+FROM (SELECT * FROM t UNION ALL SELECT * FROM d)
+WHERE ns > 0 AND np > 0 AND stored <> parts
+"""
+
+NATIONAL_RECONCILIATION_SQL = f"""
+SELECT category, type, period_date,
+       CAST(coalesce(sum(crimes) FILTER (WHERE state = 'Veloria'), 0) AS BIGINT) AS national,
+       CAST(coalesce(sum(crimes) FILTER (WHERE state <> 'Veloria'), 0) AS BIGINT) AS states,
+       national - states AS difference
+FROM ({OFFENCE_CURRENT_SQL}) WHERE district = 'All'
+GROUP BY category, type, period_date
+"""
+
+POPULATION_MARGIN_CHECK_SQL = f"""
+WITH c AS ({POPULATION_CURRENT_SQL})
+SELECT state, period_date,
+  max(population) FILTER (WHERE sex = 'both' AND age = 'overall' AND ethnicity = 'overall')
+    AS total,
+  CASE WHEN count(population) FILTER (WHERE age = 'overall' AND ethnicity = 'overall'
+                                      AND sex IN ('male', 'female')) = 2
+       THEN sum(population) FILTER (WHERE age = 'overall' AND ethnicity = 'overall'
+                                    AND sex IN ('male', 'female')) END AS sex_sum,
+  CASE WHEN count(population) FILTER (WHERE sex = 'both' AND ethnicity = 'overall'
+                                      AND age IN ('0-14', '15-24', '25-64', '65+')) = 4
+       THEN sum(population) FILTER (WHERE sex = 'both' AND ethnicity = 'overall'
+                                    AND age IN ('0-14', '15-24', '25-64', '65+')) END AS age_sum,
+  CASE WHEN count(population) FILTER (WHERE sex = 'both' AND age = 'overall' AND ethnicity IN
+         ('citizen_group_1', 'citizen_group_2', 'citizen_group_3', 'non_citizen')) = 4
+       THEN sum(population) FILTER (WHERE sex = 'both' AND age = 'overall' AND ethnicity IN
+         ('citizen_group_1', 'citizen_group_2', 'citizen_group_3', 'non_citizen')) END
+    AS ethnicity_sum
+FROM c GROUP BY state, period_date
+HAVING count(*) FILTER (WHERE sex = 'both' AND age = 'overall' AND ethnicity = 'overall') > 0
+"""
+
+POPULATION_REVISIONS_SQL = """
+SELECT state, date, sex, age, ethnicity, count(*) AS n_rows,
+       arg_min(population, row_no) AS first_population,
+       arg_max(population, row_no) AS last_population,
+       NOT ((arg_min(population, row_no) IS NULL AND arg_max(population, row_no) IS NULL)
+            OR coalesce(arg_min(population, row_no) = arg_max(population, row_no), false))
+         AS changed
+FROM population_counts GROUP BY state, date, sex, age, ethnicity HAVING count(*) > 1
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regionstats.plans.rates import ISO_DATE_SQL
 from regionstats.sources import cases, offences, population
 from regionstats.sources.tables import Tables
 
@@ -47,3 +48,45 @@ def population_current_from_tables(spark: SparkSession, tables_dir: str) -> Data
 
 def case_snapshot_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return case_snapshot(Tables(spark, tables_dir).case_reports)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+
+OFFENCE_INGEST_SQL = f"""
+SELECT office, state, district, category, type, try_cast(date AS DATE) AS period_date,
+       CAST(year(try_cast(date AS DATE)) AS INTEGER) AS year, crimes, loaded_at
+FROM offence_counts
+WHERE state IS NOT NULL AND {ISO_DATE_SQL.format(c='date')}
+"""
+
+OFFENCE_CURRENT_SQL = f"""
+SELECT office, state, district, category, type, period_date, crimes, loaded_at
+FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY office, state, district, category, type, period_date
+           ORDER BY loaded_at DESC, crimes DESC NULLS LAST) AS rn
+  FROM ({OFFENCE_INGEST_SQL}))
+WHERE rn = 1
+"""
+
+POPULATION_CURRENT_SQL = f"""
+SELECT row_no, state, period_date, sex, age, ethnicity, population,
+       population * 1000.0 AS people
+FROM (
+  SELECT *, try_cast(date AS DATE) AS period_date,
+         row_number() OVER (PARTITION BY state, try_cast(date AS DATE), sex, age, ethnicity
+                            ORDER BY row_no DESC) AS rn
+  FROM population_counts WHERE {ISO_DATE_SQL.format(c='date')})
+WHERE rn = 1
+"""
+
+CASE_SNAPSHOT_SQL = """
+SELECT country, report_date, confirmed, deaths, recovered, active, population, received_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY country, report_date
+                               ORDER BY received_at DESC) AS rn
+  FROM case_reports)
+WHERE rn = 1
+"""

@@ -337,29 +337,36 @@ def population_coverage_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 # DuckDB statements over views named after the input tables; tests compare the
 # jobs above with them.
 
-ISO_DATE_SQL = "(length({c}) = 10 AND regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_cast({c} AS DATE) IS NOT NULL)"
+ISO_DATE_SQL = ("(length({c}) = 10 AND regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')"
+                " AND try_cast({c} AS DATE) IS NOT NULL)")
+ISO_2016_SQL = ISO_DATE_SQL.format(c="date") + " AND year(try_cast(date AS DATE)) = 2016"
 
-STATE_PEOPLE_2016_SQL = f"""
-SELECT state, arg_max(population, row_no) * 1000.0 AS people
+PEOPLE_BY_YEAR_SQL = f"""
+SELECT state, year(try_cast(date AS DATE)) AS year,
+       arg_max(population, row_no) * 1000.0 AS people
 FROM population_counts
 WHERE sex = 'both' AND age = 'overall' AND ethnicity = 'overall' AND state IS NOT NULL
-  AND {ISO_DATE_SQL.format(c='date')} AND year(try_cast(date AS DATE)) = 2016
-GROUP BY state
+  AND {ISO_DATE_SQL.format(c='date')}
+GROUP BY ALL
 """
 
+STATE_FACTS_SQL = f"""
+SELECT state, year(try_cast(date AS DATE)) AS year, category, crimes
+FROM offence_counts
+WHERE state IS NOT NULL AND state <> 'Veloria' AND district = 'All' AND type = 'all'
+  AND {ISO_DATE_SQL.format(c='date')}
+"""
+
+RATE_SQL = "round_even(total_crimes / nullif(people, 0) * 10000 * 100, 0) / 100"
+
 REGIONAL_RATES_SQL = f"""
-WITH facts AS (
+WITH f AS (
   SELECT state, CAST(coalesce(sum(crimes), 0) AS BIGINT) AS total_crimes
-  FROM offence_counts
-  WHERE state IS NOT NULL AND state <> 'Veloria' AND district = 'All' AND type = 'all'
-    AND category IN ('assault', 'property')
-    AND {ISO_DATE_SQL.format(c='date')} AND year(try_cast(date AS DATE)) = 2016
+  FROM ({STATE_FACTS_SQL}) WHERE year = 2016 AND category IN ('assault', 'property')
   GROUP BY state),
-people AS ({STATE_PEOPLE_2016_SQL})
-SELECT f.state, f.total_crimes,
-       round_even(f.total_crimes / nullif(p.people, 0) * 10000 * 100, 0) / 100
-         AS crimes_per_10k_population
-FROM facts f LEFT JOIN people p USING (state)
+p AS (SELECT state, people FROM ({PEOPLE_BY_YEAR_SQL}) WHERE year = 2016)
+SELECT f.state, f.total_crimes, {RATE_SQL} AS crimes_per_10k_population
+FROM f LEFT JOIN p USING (state)
 """
 
 FILTER_FUNNEL_SQL = f"""
@@ -367,18 +374,126 @@ WITH s AS (
   SELECT count(*) AS s0,
     count(*) FILTER (WHERE state IS DISTINCT FROM 'Veloria') AS s1,
     count(*) FILTER (WHERE state IS DISTINCT FROM 'Veloria' AND district = 'All') AS s2,
-    count(*) FILTER (WHERE state IS DISTINCT FROM 'Veloria' AND district = 'All' AND type = 'all') AS s3,
-    count(*) FILTER (WHERE state IS DISTINCT FROM 'Veloria' AND district = 'All' AND type = 'all'
-      AND {ISO_DATE_SQL.format(c='date')} AND year(try_cast(date AS DATE)) = 2016) AS s4,
-    count(*) FILTER (WHERE state IS DISTINCT FROM 'Veloria' AND district = 'All' AND type = 'all'
-      AND {ISO_DATE_SQL.format(c='date')} AND year(try_cast(date AS DATE)) = 2016
-      AND category IN ('assault', 'property')) AS s5
+    count(*) FILTER (WHERE state IS DISTINCT FROM 'Veloria' AND district = 'All'
+                     AND type = 'all') AS s3,
+    count(*) FILTER (WHERE state IS DISTINCT FROM 'Veloria' AND district = 'All'
+                     AND type = 'all' AND {ISO_2016_SQL}) AS s4,
+    count(*) FILTER (WHERE state IS DISTINCT FROM 'Veloria' AND district = 'All'
+                     AND type = 'all' AND {ISO_2016_SQL}
+                     AND category IN ('assault', 'property')) AS s5
   FROM offence_counts)
-SELECT * FROM (
-  SELECT 0 AS step, 'input' AS name, s0 AS n_rows FROM s UNION ALL
-  SELECT 1, 'not_national', s1 FROM s UNION ALL
-  SELECT 2, 'district_all', s2 FROM s UNION ALL
-  SELECT 3, 'type_all', s3 FROM s UNION ALL
-  SELECT 4, 'year', s4 FROM s UNION ALL
-  SELECT 5, 'categories', s5 FROM s)
+SELECT 0 AS step, 'input' AS name, s0 AS n_rows FROM s UNION ALL
+SELECT 1, 'not_national', s1 FROM s UNION ALL
+SELECT 2, 'district_all', s2 FROM s UNION ALL
+SELECT 3, 'type_all', s3 FROM s UNION ALL
+SELECT 4, 'year', s4 FROM s UNION ALL
+SELECT 5, 'categories', s5 FROM s
+"""
+
+RATE_RANKING_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY crimes_per_10k_population DESC NULLS LAST,
+                               state) AS INTEGER) AS position,
+       state, total_crimes, crimes_per_10k_population
+FROM ({REGIONAL_RATES_SQL})
+"""
+
+MEASURE_EXTENT_SQL = f"""
+SELECT min(crimes_per_10k_population) AS min_rate, max(crimes_per_10k_population) AS max_rate,
+       count(crimes_per_10k_population) AS n_valid,
+       count(*) - count(crimes_per_10k_population) AS n_missing
+FROM ({REGIONAL_RATES_SQL})
+"""
+
+RATES_ALL_YEARS_SQL = f"""
+WITH f AS (
+  SELECT state, year, CAST(coalesce(sum(crimes), 0) AS BIGINT) AS total_crimes
+  FROM ({STATE_FACTS_SQL}) WHERE category IN ('assault', 'property')
+  GROUP BY state, year)
+SELECT f.state, CAST(f.year AS INTEGER) AS year, f.total_crimes,
+       {RATE_SQL} AS crimes_per_10k_population
+FROM f LEFT JOIN ({PEOPLE_BY_YEAR_SQL}) p USING (state, year)
+"""
+
+RATES_BY_CATEGORY_SQL = f"""
+WITH f AS (
+  SELECT state, category, CAST(coalesce(sum(crimes), 0) AS BIGINT) AS total_crimes
+  FROM ({STATE_FACTS_SQL}) WHERE year = 2016 AND category IS NOT NULL
+  GROUP BY state, category),
+p AS (SELECT state, people FROM ({PEOPLE_BY_YEAR_SQL}) WHERE year = 2016)
+SELECT f.state, f.category, f.total_crimes, {RATE_SQL} AS crimes_per_10k_population
+FROM f LEFT JOIN p USING (state)
+"""
+
+RATE_CHANGE_YEAR_OVER_YEAR_SQL = f"""
+WITH r AS ({RATES_ALL_YEARS_SQL})
+SELECT c.state, c.year, c.total_crimes - p.total_crimes AS total_change,
+       c.crimes_per_10k_population - p.crimes_per_10k_population AS rate_change,
+       (c.crimes_per_10k_population - p.crimes_per_10k_population)
+         / nullif(p.crimes_per_10k_population, 0) * 100 AS pct_change
+FROM r c JOIN r p ON c.state = p.state AND c.year = p.year + 1
+"""
+
+BAND_SQL = """CASE WHEN {r} IS NULL THEN NULL WHEN {r} < 25 THEN '{a}' WHEN {r} < 40 THEN '{b}'
+  WHEN {r} < 80 THEN '{c}' ELSE '{d}' END"""
+
+
+def _band_sql(r: str, values) -> str:
+    return BAND_SQL.format(r=r, a=values[0], b=values[1], c=values[2], d=values[3])
+
+
+BANDED_RATES_HISTORY_SQL = f"""
+WITH b AS (
+  SELECT state, year, crimes_per_10k_population,
+         {_band_sql('crimes_per_10k_population', CRIME_BAND_LABELS)} AS crime_band,
+         {_band_sql('crimes_per_10k_population', CRIME_BAND_COLOURS)} AS band_colour
+  FROM ({RATES_ALL_YEARS_SQL}))
+SELECT c.state, c.year, c.crimes_per_10k_population, c.crime_band, c.band_colour,
+       CASE WHEN c.crime_band IS NULL OR p.crime_band IS NULL THEN NULL
+            ELSE c.crime_band <> p.crime_band END AS band_changed
+FROM b c LEFT JOIN b p ON c.state = p.state AND c.year = p.year + 1
+"""
+
+NATIONAL_RATE_COMPARISON_SQL = f"""
+WITH n AS (
+  SELECT CAST(coalesce(sum(crimes), 0) AS BIGINT) AS total_crimes,
+         (SELECT max(people) FROM ({PEOPLE_BY_YEAR_SQL})
+          WHERE year = 2016 AND state = 'Veloria') AS people
+  FROM offence_counts
+  WHERE state = 'Veloria' AND district = 'All' AND type = 'all'
+    AND category IN ('assault', 'property') AND {ISO_2016_SQL}),
+nr AS (SELECT {RATE_SQL} AS national_rate FROM n)
+SELECT r.state, r.crimes_per_10k_population, nr.national_rate,
+       r.crimes_per_10k_population / nullif(nr.national_rate, 0) AS ratio
+FROM ({REGIONAL_RATES_SQL}) r, nr
+"""
+
+DISTRICT_TOTALS_SQL = f"""
+SELECT state, district, CAST(coalesce(sum(crimes), 0) AS BIGINT) AS total_crimes
+FROM offence_counts
+WHERE state IS NOT NULL AND state <> 'Veloria' AND district <> 'All' AND type = 'all'
+  AND category IN ('assault', 'property') AND {ISO_2016_SQL}
+GROUP BY state, district
+"""
+
+OFFENCE_TYPE_MIX_SQL = f"""
+WITH t AS (
+  SELECT state, category, type, CAST(coalesce(sum(crimes), 0) AS BIGINT) AS crimes
+  FROM offence_counts
+  WHERE state IS NOT NULL AND state <> 'Veloria' AND district = 'All' AND type <> 'all'
+    AND category IS NOT NULL AND {ISO_2016_SQL}
+  GROUP BY state, category, type)
+SELECT state, category, type, crimes,
+       crimes / nullif(sum(crimes) OVER (PARTITION BY state, category), 0) AS share
+FROM t
+"""
+
+POPULATION_COVERAGE_SQL = f"""
+WITH fs AS (SELECT DISTINCT state FROM ({STATE_FACTS_SQL})
+            WHERE year = 2016 AND category IN ('assault', 'property')),
+ps AS (SELECT state FROM ({PEOPLE_BY_YEAR_SQL})
+       WHERE year = 2016 AND people IS NOT NULL AND people <> 0)
+SELECT 'facts_only' AS side, state FROM fs WHERE state NOT IN (SELECT state FROM ps)
+UNION ALL
+SELECT 'population_only', state FROM ps
+WHERE state <> 'Veloria' AND state NOT IN (SELECT state FROM fs)
 """

@@ -19,6 +19,7 @@ from regionstats.functions.numbers import fixed_decimals, log_offset, rate_per
 from regionstats.functions.projections import equal_earth_uv, fit_to_view
 from regionstats.operators import geometry as geo
 from regionstats.operators.lookups import lookup_fields
+from regionstats.plans.ingest import CASE_SNAPSHOT_SQL
 from regionstats.plans.shapes import Shapes
 from regionstats.sources.cases import case_snapshot, snapshot_on
 from regionstats.sources.tables import Tables
@@ -321,3 +322,26 @@ def case_rate_history_from_tables(spark: SparkSession, tables_dir: str) -> DataF
 def world_map_layers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, s = _world_inputs(spark, tables_dir)
     return stack_world_layers(world_map_layers(s, t.case_reports, t.gazetteer))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+CASE_DAILY_CHANGES_SQL = f"""
+SELECT country, report_date,
+       CAST(report_date - lag(report_date) OVER w AS INTEGER) AS days_since_previous,
+       confirmed - lag(confirmed) OVER w AS new_confirmed,
+       deaths - lag(deaths) OVER w AS new_deaths
+FROM ({CASE_SNAPSHOT_SQL})
+WINDOW w AS (PARTITION BY country ORDER BY report_date)
+"""
+
+CASE_RATE_HISTORY_SQL = f"""
+SELECT country, report_date, rate,
+       CASE WHEN rate IS NULL THEN NULL
+            ELSE CAST((rate >= 1) AS INT) + CAST((rate >= 10) AS INT) + CAST((rate >= 100) AS INT)
+       END AS class_index,
+       CASE WHEN rate IS NULL THEN NULL WHEN rate < 1 THEN '#fdbe85' WHEN rate < 10 THEN '#fd8d3c'
+            WHEN rate < 100 THEN '#e6550d' ELSE '#a63603' END AS colour
+FROM (SELECT country, report_date, confirmed / nullif(population, 0) * 10000.0 AS rate
+      FROM ({CASE_SNAPSHOT_SQL}))
+"""

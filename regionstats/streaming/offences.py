@@ -133,3 +133,22 @@ def offence_stream_current_from_tables(spark: SparkSession, tables_dir: str) ->
                            os.path.join(work, "_checkpoint")):
         run_to_end(q)
     return current_table(spark, log)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+LATE_ROWS_SQL = """
+WITH f AS (
+  SELECT state, CAST(year(try_cast(date AS DATE)) AS INTEGER) AS year, crimes,
+         loaded_at >= make_timestamp(year(try_cast(date AS DATE)) + 1, 5, 1, 0, 0, 0) AS late
+  FROM offence_counts
+  WHERE state IS NOT NULL AND state <> 'Veloria' AND district = 'All' AND type = 'all'
+    AND category IN ('assault', 'property')
+    AND length(date) = 10 AND regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND try_cast(date AS DATE) IS NOT NULL)
+SELECT state, year,
+       CAST(coalesce(sum(crimes) FILTER (WHERE NOT late), 0) AS BIGINT) AS on_time_total,
+       CAST(coalesce(sum(crimes) FILTER (WHERE late), 0) AS BIGINT) AS late_total,
+       count(*) FILTER (WHERE late) AS n_late
+FROM f GROUP BY state, year
+"""
