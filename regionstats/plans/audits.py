@@ -236,10 +236,10 @@ HAVING count(*) FILTER (WHERE sex = 'both' AND age = 'overall' AND ethnicity = '
 
 POPULATION_REVISIONS_SQL = """
 SELECT state, date, sex, age, ethnicity, count(*) AS n_rows,
-       arg_min(population, row_no) AS first_population,
-       arg_max(population, row_no) AS last_population,
-       NOT ((arg_min(population, row_no) IS NULL AND arg_max(population, row_no) IS NULL)
-            OR coalesce(arg_min(population, row_no) = arg_max(population, row_no), false))
+       arg_min_null(population, row_no) AS first_population,
+       arg_max_null(population, row_no) AS last_population,
+       NOT ((arg_min_null(population, row_no) IS NULL AND arg_max_null(population, row_no) IS NULL)
+            OR coalesce(arg_min_null(population, row_no) = arg_max_null(population, row_no), false))
          AS changed
 FROM population_counts GROUP BY state, date, sex, age, ethnicity HAVING count(*) > 1
 """

@@ -343,7 +343,7 @@ ISO_2016_SQL = ISO_DATE_SQL.format(c="date") + " AND year(try_cast(date AS DATE)
 
 PEOPLE_BY_YEAR_SQL = f"""
 SELECT state, year(try_cast(date AS DATE)) AS year,
-       arg_max(population, row_no) * 1000.0 AS people
+       arg_max_null(population, row_no) * 1000.0 AS people
 FROM population_counts
 WHERE sex = 'both' AND age = 'overall' AND ethnicity = 'overall' AND state IS NOT NULL
   AND {ISO_DATE_SQL.format(c='date')}
