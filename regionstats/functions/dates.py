@@ -19,12 +19,13 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_iso_date(c: Column | str) -> Column:
-    """The date of an exact ``yyyy-MM-dd`` text, else null (never an error)."""
+    """The date of an exact ``yyyy-MM-dd`` text, else null (never an error).
+
+    The pattern fixes the layout; the cast then rejects impossible days such
+    as February 30. Casting is cheaper than parsing with a format string.
+    """
     c = _col(c)
-    return F.when(
-        (F.length(c) == 10) & c.rlike(ISO_DATE_PATTERN),
-        F.try_to_date(c, "yyyy-MM-dd"),
-    )
+    return F.when((F.length(c) == 10) & c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def is_iso_date(c: Column | str) -> Column:

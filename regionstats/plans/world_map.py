@@ -52,9 +52,9 @@ def log_scaled_regions(shapes: Shapes, reports: DataFrame, day: str = MAP_DAY,
     """
     j = with_day_figures(shapes, reports, day, ["active"]).withColumn(
         "active_cases", log_offset("active", offset))
-    positive = j.filter(F.col("active_cases") > 0)
-    lo = positive.select(F.min("active_cases")).scalar()
-    hi = positive.select(F.max("active_cases")).scalar()
+    extent = j.filter(F.col("active_cases") > 0).agg(F.struct(
+        F.min("active_cases").alias("lo"), F.max("active_cases").alias("hi"))).scalar()
+    lo, hi = extent["lo"], extent["hi"]
     return j.select("doc_id", "feature_index", "name", "active", "active_cases",
                     log_position("active_cases", lo, hi).alias("log_position"))
 
@@ -130,22 +130,30 @@ def world_missing_regions(shapes: Shapes, reports: DataFrame, day: str = MAP_DAY
 
 
 def equal_earth_bounds(vertices: DataFrame) -> tuple[Column, Column, Column, Column]:
-    """Bounds of the Equal Earth projection of a vertex table, as scalar subqueries."""
+    """Bounds of the Equal Earth projection of a vertex table.
+
+    One scalar subquery computes all four bounds; Spark runs it once and
+    inlines the result, so no row is crossed with another.
+    """
     u, v = equal_earth_uv("lon", "lat")
-    uv = vertices.select(u.alias("u"), v.alias("v")).agg(
+    bounds = vertices.select(u.alias("u"), v.alias("v")).agg(F.struct(
         F.min("u").alias("umin"), F.max("u").alias("umax"),
-        F.min("v").alias("vmin"), F.max("v").alias("vmax"))
-    return (uv.select("umin").scalar(), uv.select("umax").scalar(),
-            uv.select("vmin").scalar(), uv.select("vmax").scalar())
+        F.min("v").alias("vmin"), F.max("v").alias("vmax"))).scalar()
+    return bounds["umin"], bounds["umax"], bounds["vmin"], bounds["vmax"]
 
 
-def world_boundary_vertices(shapes: Shapes, view: tuple[float, float] = WORLD_VIEW
+def world_boundary_vertices(shapes: Shapes, view: tuple[float, float] = WORLD_VIEW,
+                            bounds: tuple[Column, Column, Column, Column] | None = None
                             ) -> DataFrame:
-    """Ordered ring vertices of every country, Equal Earth fitted to the view."""
+    """Ordered ring vertices of every country, Equal Earth fitted to the view.
+
+    ``bounds`` lets several layers share one fit; by default the fit is taken
+    over all output vertices.
+    """
     v = shapes.ring_vertices()
     names = shapes.named(COUNTRY_NAME_PROPERTY, "name")
     j = v.join(names, list(geo.FEATURE_KEY))
-    umin, umax, vmin, vmax = equal_earth_bounds(v)
+    umin, umax, vmin, vmax = bounds if bounds is not None else equal_earth_bounds(v)
     u, vv = equal_earth_uv("lon", "lat")
     x, y = fit_to_view(u, vv, umin, umax, vmin, vmax, *view)
     return j.select("doc_id", "feature_index", "name", "polygon", "ring", "pos", "lon", "lat",
@@ -223,8 +231,9 @@ def world_map_layers(shapes: Shapes, reports: DataFrame, gazetteer: DataFrame,
     labels placed with the same fit.
     """
     labelled = labelled_regions(shapes, reports, gazetteer, day=day)
-    rings = world_boundary_vertices(shapes, view)
-    umin, umax, vmin, vmax = equal_earth_bounds(shapes.ring_vertices())
+    bounds = equal_earth_bounds(shapes.ring_vertices())
+    rings = world_boundary_vertices(shapes, view, bounds)
+    umin, umax, vmin, vmax = bounds
     u, v = equal_earth_uv("longitude", "latitude")
     x, y = fit_to_view(u, v, umin, umax, vmin, vmax, *view)
     labels = labelled.filter((F.col("label_visible") == 1) & F.col("latitude").isNotNull()

@@ -41,7 +41,9 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """Add ``topo`` (the parsed document) and ``valid_json`` to each document row."""
     topo = F.from_json(F.col(body), TOPOLOGY,
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    out = docs.withColumn("topo", topo)
+    # Parsing inside a generator evaluates it once per document: filters on the
+    # parsed value cannot be pushed below the generator and re-parse the text.
+    out = docs.select("*", F.inline(F.array(F.struct(topo.alias("topo")))))
     valid = (F.col(body).isNotNull() & F.col("topo").isNotNull()
              & F.col("topo._corrupt_record").isNull())
     return out.withColumn("valid_json", F.coalesce(valid, F.lit(False)))
