@@ -109,9 +109,9 @@ def population_revisions(raw: DataFrame) -> DataFrame:
     keys = ["state", "date", "sex", "age", "ethnicity"]
     g = raw.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.min(F.struct("row_no", "population")).alias("_first"),
-        F.max(F.struct("row_no", "population")).alias("_last"))
-    first, last = F.col("_first.population"), F.col("_last.population")
+        F.min_by("population", "row_no").alias("_first"),
+        F.max_by("population", "row_no").alias("_last"))
+    first, last = F.col("_first"), F.col("_last")
     changed = ~((first.isNull() & last.isNull())
                 | (first.isNotNull() & last.isNotNull() & (first == last)))
     return g.filter(F.col("n_rows") > 1).select(

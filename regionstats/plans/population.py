@@ -22,8 +22,7 @@ def population_gap_fill(current: DataFrame, first_year: int = 2012, last_year: i
     totals = current.filter(is_population_total(spec)).withColumn(
         "year", F.year("period_date"))
     per_year = (totals.groupBy("state", "year")
-                      .agg(F.max(F.struct("period_date", "population")).alias("_v"))
-                      .select("state", "year", F.col("_v.population").alias("value")))
+                      .agg(F.max_by("population", "period_date").alias("value")))
     known = per_year.filter(F.col("value").isNotNull() & (F.col("value") != 0))
     states = known.select("state").distinct()
     grid = states.select("state", F.explode(F.sequence(F.lit(first_year), F.lit(last_year)))

@@ -112,10 +112,10 @@ def state_people(population: DataFrame, year: int | None, spec: RateSpec = DEFAU
         keys = ["state", "year"]
         totals = (totals.filter(is_iso_date("date"))
                         .withColumn("year", F.year(parse_iso_date("date"))))
-    best = totals.groupBy(*keys).agg(
-        F.max(F.struct("row_no", "population")).alias("_best"))
-    return best.select(*keys, scale_units(F.col("_best.population"),
-                                          spec.population_unit).alias("people"))
+    # max_by keeps the latest row's value even when it is null, and runs as a
+    # code-generated hash aggregate with a partial step before the shuffle.
+    best = totals.groupBy(*keys).agg(F.max_by("population", "row_no").alias("_pop"))
+    return best.select(*keys, scale_units(F.col("_pop"), spec.population_unit).alias("people"))
 
 
 def add_rate(totals: DataFrame, people: DataFrame, keys: Sequence[str],

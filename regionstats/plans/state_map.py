@@ -154,8 +154,11 @@ def anchor_inside_feature(shapes: Shapes, aliases: DataFrame, labels: DataFrame)
                          "state", "latitude", "longitude", "doc_id",
                          F.lit(STATE_OBJECT).alias("object_name"), "feature_index")
     inside = geo.point_in_features(pairs, shapes.ring_segments(), "_pid")
-    return pairs.join(inside, "_pid").select("state", "latitude", "longitude", "doc_id",
-                                             "feature_index", "inside")
+    has_xy = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    # A shape without rings contains no point.
+    return pairs.join(inside, "_pid").select(
+        "state", "latitude", "longitude", "doc_id", "feature_index",
+        F.when(has_xy, F.coalesce(F.col("inside"), F.lit(False))).alias("inside"))
 
 
 def neighbour_rate_outliers(shapes: Shapes, banded: DataFrame, low: float = 0.5,
