@@ -497,3 +497,31 @@ UNION ALL
 SELECT 'population_only', state FROM ps
 WHERE state <> 'Veloria' AND state NOT IN (SELECT state FROM fs)
 """
+
+
+def state_rate_trend(panel: DataFrame) -> DataFrame:
+    """Least-squares slope of each state's yearly rate, for a map of rising and falling states.
+
+    One grouped pass of sums per state (partial-aggregated before the shuffle):
+    ``slope_per_year`` is null with fewer than two rated years.
+    """
+    rated = panel.filter(F.col("crimes_per_10k_population").isNotNull())
+    x = F.col("year").cast("double")
+    y = F.col("crimes_per_10k_population")
+    g = rated.groupBy("state").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
+        F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"),
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    n = F.col("n").cast("double")
+    denominator = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when(F.col("n") >= 2, F.try_divide(n * F.col("sxy") - F.col("sx") * F.col("sy"),
+                                                 denominator))
+    return g.select("state", F.col("n").cast("int").alias("n_years"),
+                    F.col("first_year").cast("int").alias("first_year"),
+                    F.col("last_year").cast("int").alias("last_year"),
+                    slope.alias("slope_per_year"),
+                    (F.col("sy") / n).alias("mean_rate"))
+
+
+def state_rate_trend_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return state_rate_trend(rates_all_years_from_tables(spark, tables_dir))

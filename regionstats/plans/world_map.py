@@ -221,6 +221,25 @@ def case_rate_history(snapshot: DataFrame, cuts=PER_CAPITA_CUTS, colours=CASE_CL
                     colour.alias("colour"))
 
 
+def case_weekly_rates(snapshot: DataFrame, days: int = 7, per: float = 100000.0) -> DataFrame:
+    """New confirmed cases over the last ``days`` days per ``per`` people, per country and day.
+
+    The baseline is the country's latest report dated at least ``days`` days
+    earlier, found with a range window over day numbers; the window is per
+    country, so its size is bounded by the calendar. Null without a baseline
+    or a population.
+    """
+    day_no = F.datediff(F.col("report_date"), F.lit("1970-01-01").cast("date"))
+    w = (Window.partitionBy("country").orderBy(day_no)
+               .rangeBetween(Window.unboundedPreceding, -days))
+    base = snapshot.select("country", "report_date", "confirmed", "population",
+                           F.last("confirmed", ignorenulls=True).over(w).alias("_base"))
+    new = F.col("confirmed") - F.col("_base")
+    return base.select("country", "report_date", new.alias("new_confirmed"),
+                       (F.try_divide(new.cast("double"), F.col("population").cast("double"))
+                        * F.lit(per)).alias("rate"))
+
+
 def world_map_layers(shapes: Shapes, reports: DataFrame, gazetteer: DataFrame,
                      day: str = MAP_DAY, view: tuple[float, float] = WORLD_VIEW
                      ) -> dict[str, DataFrame]:
@@ -328,6 +347,10 @@ def case_rate_history_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     return case_rate_history(case_snapshot(Tables(spark, tables_dir).case_reports))
 
 
+def case_weekly_rates_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return case_weekly_rates(case_snapshot(Tables(spark, tables_dir).case_reports))
+
+
 def world_map_layers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, s = _world_inputs(spark, tables_dir)
     return stack_world_layers(world_map_layers(s, t.case_reports, t.gazetteer))
