@@ -4,8 +4,9 @@ Labels start as each node's own id and move to the least id reachable:
 every round takes the least label among a node's neighbours and then jumps
 each label to its own label's label, which halves path lengths, so the
 number of rounds grows with the logarithm of the component diameter. Each
-round is checkpointed to the shared folder, which cuts the lineage and lets
-a lost executor's work be recomputed from the last round only.
+round is written as a Parquet table under the session's shared folder and
+read back, which cuts the lineage (a lost executor's work is recomputed from
+the last round only) in a single job per round.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionstats.session import shared_dir
+from regionstats.session import new_work_dir
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100
@@ -25,39 +26,36 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     whose ends are not both nodes are ignored.
     """
     spark = nodes.sparkSession
-    shared_dir(spark)
-    ids = _cut(nodes.select("id").distinct(), "id")
-    e = _cut(edges.select("src", "dst").filter(F.col("src") != F.col("dst")), "src")
+    work = new_work_dir(spark, "connected_components")
+    rounds = iter(range(1 << 30))
+
+    def cut(df: DataFrame) -> DataFrame:
+        path = f"{work}/step_{next(rounds)}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    ids = nodes.select("id").distinct()
+    e = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
     both_ways = F.explode(F.array(
         F.struct(F.col("src").alias("a"), F.col("dst").alias("b")),
         F.struct(F.col("dst").alias("a"), F.col("src").alias("b"))))
     e = e.select(both_ways.alias("p")).select(F.col("p.a").alias("src"), F.col("p.b").alias("dst"))
     e = (e.join(ids.withColumnRenamed("id", "src"), "src")
           .join(ids.withColumnRenamed("id", "dst"), "dst").distinct())
-    e = _cut(e, "src")
-    labels = _cut(ids.select("id", F.col("id").alias("label")), "id")
+    e = cut(e)
+    labels = ids.select("id", F.col("id").alias("label"))
     for _ in range(max_rounds):
         nbr = (e.join(labels.withColumnRenamed("id", "src"), "src")
                 .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("_nbr")))
         step = labels.join(nbr, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_nbr"), F.col("label"))).alias("label"))
+            "id", F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("_nbr"), F.col("label"))).alias("label"))
         hop = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.id"), "left")
-        new = hop.select(F.col("a.id").alias("id"),
-                         F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                         .alias("label"))
-        new = _cut(new, "id")
-        changed = (new.alias("n").join(labels.alias("o"), "id")
-                      .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new
-        if changed == 0:
+        label = F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
+        new = cut(hop.select(F.col("a.id").alias("id"), label.alias("label"),
+                             (label != F.col("a.old")).alias("changed")))
+        labels = new.select("id", "label")
+        if new.filter("changed").limit(1).count() == 0:
             break
     return labels.select("id", F.col("label").alias("component"))
 
-
-def _cut(df: DataFrame, key: str) -> DataFrame:
-    """Checkpoint ``df`` hash-partitioned on one of its own columns.
-
-    Partitioning on an output column keeps the checkpointed plan's
-    partitioning expressible in its own attributes after joins on renamed keys.
-    """
-    return df.repartition(key).checkpoint(eager=True)
