@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regionstats.plans.rates import regional_rates
+from regionstats.plans.rates import DEFAULT, RateSpec, rate_funnel, regional_rates
 from regionstats.session import new_work_dir
 from regionstats.sources.csv import read_csv, write_csv
 from regionstats.sources.tables import GAZETTEER, Tables
@@ -17,6 +17,17 @@ def write_rate_table(rates: DataFrame, path: str) -> None:
     write_csv(rates.select("state", "total_crimes", "crimes_per_10k_population"), path)
 
 
+def run_rate_job(offences: DataFrame, population: DataFrame, path: str,
+                 spec: RateSpec = DEFAULT) -> DataFrame:
+    """The rate job as scheduled: write the rate table as CSV and report the funnel.
+
+    Returns the rows left after each filter (one aggregate over one scan);
+    the CSV at ``path`` is replaced, and a re-run after a stop leaves one copy.
+    """
+    write_rate_table(regional_rates(offences, population, spec), path)
+    return rate_funnel(offences, spec)
+
+
 def read_rate_table(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, RATE_TABLE_SCHEMA)
 

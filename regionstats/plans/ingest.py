@@ -21,6 +21,12 @@ def run_offence_ingest(raw: DataFrame, table_path: str, quarantine_path: str) ->
     offences.write_quarantine(offences.quarantined_offences(raw), quarantine_path)
 
 
+def run_population_current(raw: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Write the current population table and the rows whose dates do not parse."""
+    population.current_population(raw).write.mode("overwrite").parquet(table_path)
+    population.quarantined_population(raw).write.mode("overwrite").parquet(quarantine_path)
+
+
 def offence_current(raw: DataFrame) -> DataFrame:
     """One current count per offence key from the valid rows."""
     return offences.current_offences(offences.typed_offences(raw))

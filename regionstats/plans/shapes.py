@@ -57,6 +57,17 @@ class Shapes:
                                     F.col("properties")[property_name].alias(alias))
 
 
+def run_boundary_features(docs: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Write the feature table and the documents that are not valid JSON."""
+    bnd.boundary_features(docs).write.mode("overwrite").parquet(table_path)
+    bnd.quarantined_documents(docs).write.mode("overwrite").parquet(quarantine_path)
+
+
+def write_integrity_report(docs: DataFrame, path: str) -> None:
+    """Write one report row per document; failed documents stay with ``valid_json`` false."""
+    boundary_integrity(docs).write.mode("overwrite").parquet(path)
+
+
 def boundary_integrity(docs: DataFrame) -> DataFrame:
     """One report row per document: parse, references, unused arcs, open rings.
 

@@ -93,7 +93,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables of one folder; each property is a fresh scan."""
+    """Lazy access to the tables of one folder; each table is defined once per object."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
