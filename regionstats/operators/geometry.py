@@ -95,6 +95,21 @@ def ring_vertices(features: DataFrame, valid_docs: DataFrame,
                     "lon", "lat")
 
 
+def feature_points(features: DataFrame, valid_docs: DataFrame,
+                   points: DataFrame | None = None) -> DataFrame:
+    """The ring vertices of every feature without their order: key, ``lon``, ``lat``.
+
+    The same points as ``ring_vertices`` (each arc after the first in a ring
+    without its first point) but with no running offsets, which is enough for
+    extents and cheaper.
+    """
+    refs = arc_refs(features).join(arc_lengths(valid_docs), ["doc_id", "arc"], "left")
+    pts = points if points is not None else arc_points(valid_docs)
+    j = refs.join(pts, ["doc_id", "arc"])
+    t = F.when(F.col("reversed"), F.col("n_points") - 1 - F.col("pos")).otherwise(F.col("pos"))
+    return j.filter((F.col("k") == 0) | (t >= 1)).select(*RING_KEY, "lon", "lat")
+
+
 def ring_segments(features: DataFrame, valid_docs: DataFrame,
                   points: DataFrame | None = None) -> DataFrame:
     """Directed edges of every ring: ring key, ``x1, y1, x2, y2`` (lon, lat).
@@ -157,7 +172,11 @@ def feature_centroids(measures: DataFrame) -> DataFrame:
 
 
 def feature_bboxes(vertices: DataFrame) -> DataFrame:
-    """Least and greatest longitude and latitude per feature."""
+    """Least and greatest longitude and latitude per feature.
+
+    Takes ring vertices or the unordered ``feature_points``; both hold the
+    same coordinates.
+    """
     return vertices.groupBy(*FEATURE_KEY).agg(
         F.min("lon").alias("min_lon"), F.min("lat").alias("min_lat"),
         F.max("lon").alias("max_lon"), F.max("lat").alias("max_lat"))

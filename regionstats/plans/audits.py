@@ -35,30 +35,34 @@ def date_text_audit(offence_raw: DataFrame, population_raw: DataFrame) -> DataFr
 def subtotal_consistency(current: DataFrame, spec: RateSpec = DEFAULT) -> DataFrame:
     """Stored subtotals that differ from the sum of the rows they summarise.
 
-    Both levels come from one grouped pass each, partial-aggregated before the
-    shuffle: the stored row and its parts are told apart with conditional sums.
+    Every current row is read once and placed in both levels: at the type
+    level it belongs to the group of its district, at the district level to
+    the group of its type. One aggregate over both levels, partial before
+    the shuffle, tells the stored row from its parts with conditional sums.
     """
-    def level(name: str, marker_col: str, marker: str) -> DataFrame:
-        keys = [k for k in ("office", "state", "district", "category", "type", "period_date")
-                if k != marker_col]
-        is_stored = F.col(marker_col) == F.lit(marker)
-        g = current.groupBy(*keys).agg(
-            F.count_if(is_stored).alias("_n_stored"),
-            F.count_if(~is_stored).alias("_n_parts"),
-            F.coalesce(F.sum(F.when(is_stored, F.col("crimes"))), F.lit(0)).alias("stored"),
-            F.coalesce(F.sum(F.when(~is_stored, F.col("crimes"))), F.lit(0)).alias("parts"))
-        g = g.filter((F.col("_n_stored") > 0) & (F.col("_n_parts") > 0)
-                     & (F.col("stored") != F.col("parts")))
-        return g.select(F.lit(name).alias("level"), "office", "state",
-                        (F.col("district") if marker_col != "district"
-                         else F.lit(None).cast("string")).alias("district"),
-                        "category",
-                        (F.col("type") if marker_col != "type"
-                         else F.lit(None).cast("string")).alias("type"),
-                        "period_date", F.col("stored").cast("long").alias("stored"),
-                        F.col("parts").cast("long").alias("parts"))
-    return level("type", "type", spec.type_total).unionByName(
-        level("district", "district", spec.district_total))
+    none = F.lit(None).cast("string")
+    both = F.explode(F.array(
+        F.struct(F.lit("type").alias("level"), F.col("district").alias("district"),
+                 none.alias("type"), (F.col("type") == F.lit(spec.type_total)).alias("stored")),
+        F.struct(F.lit("district").alias("level"), none.alias("district"),
+                 F.col("type").alias("type"),
+                 (F.col("district") == F.lit(spec.district_total)).alias("stored"))))
+    rows = current.select("office", "state", "category", "period_date", "crimes",
+                          both.alias("l")).select(
+        F.col("l.level").alias("level"), "office", "state", F.col("l.district").alias("district"),
+        "category", F.col("l.type").alias("type"), "period_date", "crimes",
+        F.col("l.stored").alias("is_stored"))
+    is_stored = F.col("is_stored")
+    keys = ["level", "office", "state", "district", "category", "type", "period_date"]
+    g = rows.groupBy(*keys).agg(
+        F.count_if(is_stored).alias("_n_stored"),
+        F.count_if(~is_stored).alias("_n_parts"),
+        F.coalesce(F.sum(F.when(is_stored, F.col("crimes"))), F.lit(0)).cast("long")
+        .alias("stored"),
+        F.coalesce(F.sum(F.when(~is_stored, F.col("crimes"))), F.lit(0)).cast("long")
+        .alias("parts"))
+    return g.filter((F.col("_n_stored") > 0) & (F.col("_n_parts") > 0)
+                    & (F.col("stored") != F.col("parts"))).select(*keys, "stored", "parts")
 
 
 def national_reconciliation(current: DataFrame, spec: RateSpec = DEFAULT) -> DataFrame:

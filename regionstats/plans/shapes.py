@@ -33,6 +33,9 @@ class Shapes:
     def ring_vertices(self) -> DataFrame:
         return geo.ring_vertices(self.features, self.valid)
 
+    def feature_points(self) -> DataFrame:
+        return geo.feature_points(self.features, self.valid)
+
     def ring_segments(self) -> DataFrame:
         return geo.ring_segments(self.features, self.valid)
 
@@ -46,7 +49,7 @@ class Shapes:
         return geo.feature_centroids(self.ring_measures())
 
     def bboxes(self) -> DataFrame:
-        return geo.feature_bboxes(self.ring_vertices())
+        return geo.feature_bboxes(self.feature_points())
 
     def adjacency(self) -> DataFrame:
         return geo.shared_arcs(self.features)

@@ -130,7 +130,10 @@ def world_missing_regions(shapes: Shapes, reports: DataFrame, day: str = MAP_DAY
 
 
 def equal_earth_bounds(vertices: DataFrame) -> tuple[Column, Column, Column, Column]:
-    """Bounds of the Equal Earth projection of a vertex table.
+    """Bounds of the Equal Earth projection of a table of points (``lon``, ``lat``).
+
+    Ring vertices and the unordered points of the arcs the shapes use hold
+    the same coordinates, so the cheaper one serves.
 
     One scalar subquery computes all four bounds; Spark runs it once and
     inlines the result, so no row is crossed with another.
@@ -153,7 +156,8 @@ def world_boundary_vertices(shapes: Shapes, view: tuple[float, float] = WORLD_VI
     v = shapes.ring_vertices()
     names = shapes.named(COUNTRY_NAME_PROPERTY, "name")
     j = v.join(names, list(geo.FEATURE_KEY))
-    umin, umax, vmin, vmax = bounds if bounds is not None else equal_earth_bounds(v)
+    umin, umax, vmin, vmax = bounds if bounds is not None else equal_earth_bounds(
+        shapes.feature_points())
     u, vv = equal_earth_uv("lon", "lat")
     x, y = fit_to_view(u, vv, umin, umax, vmin, vmax, *view)
     return j.select("doc_id", "feature_index", "name", "polygon", "ring", "pos", "lon", "lat",
@@ -163,7 +167,7 @@ def world_boundary_vertices(shapes: Shapes, view: tuple[float, float] = WORLD_VI
 def country_label_points(shapes: Shapes, gazetteer: DataFrame,
                          view: tuple[float, float] = WORLD_VIEW) -> DataFrame:
     """Gazetteer points under the fit of the country vertices (not of the points)."""
-    umin, umax, vmin, vmax = equal_earth_bounds(shapes.ring_vertices())
+    umin, umax, vmin, vmax = equal_earth_bounds(shapes.feature_points())
     u, v = equal_earth_uv("longitude", "latitude")
     x, y = fit_to_view(u, v, umin, umax, vmin, vmax, *view)
     ok = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
@@ -250,7 +254,7 @@ def world_map_layers(shapes: Shapes, reports: DataFrame, gazetteer: DataFrame,
     labels placed with the same fit.
     """
     labelled = labelled_regions(shapes, reports, gazetteer, day=day)
-    bounds = equal_earth_bounds(shapes.ring_vertices())
+    bounds = equal_earth_bounds(shapes.feature_points())
     rings = world_boundary_vertices(shapes, view, bounds)
     umin, umax, vmin, vmax = bounds
     u, v = equal_earth_uv("longitude", "latitude")

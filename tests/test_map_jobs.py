@@ -161,3 +161,14 @@ def test_world_jobs(spark, tables_dir):
     verts = world_map.world_boundary_vertices_from_tables(spark, tables_dir).collect()
     assert verts and all(-1e-9 <= v.x <= 800 + 1e-9 and -1e-9 <= v.y <= 400 + 1e-9
                          for v in verts)
+
+
+def test_extents_from_points_equal_extents_of_rings(spark, tables_dir):
+    from pyspark.sql import functions as F
+    from regionstats.operators.geometry import feature_bboxes
+    sh = shapes.Shapes(spark.read.parquet(f"{tables_dir}/boundary_docs.parquet"))
+    a = {tuple(r) for r in sh.bboxes().collect()}
+    b = {tuple(r) for r in feature_bboxes(sh.ring_vertices()).collect()}
+    assert a == b
+    pts = sh.feature_points().agg(F.count(F.lit(1))).first()[0]
+    assert pts == sh.ring_vertices().count()
