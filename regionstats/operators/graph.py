@@ -34,7 +34,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    ids = nodes.select("id").distinct()
+    ids = cut(nodes.select("id").distinct())
     e = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
     both_ways = F.explode(F.array(
         F.struct(F.col("src").alias("a"), F.col("dst").alias("b")),
