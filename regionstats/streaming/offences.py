@@ -6,13 +6,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from regionstats.plans.rates import DEFAULT, RateSpec, add_rate, qualifying_facts, state_people
 from regionstats.session import new_work_dir
 from regionstats.sources import offences as off
 from regionstats.sources.tables import OFFENCE_COUNTS, table_path
-from regionstats.streaming.common import batch_log_writer, read_log, read_stream, run_to_end
+from regionstats.streaming.common import read_log, read_stream, run_to_end
 
 CURRENT_SCHEMA = ("office string, state string, district string, category string, "
                   "type string, period_date date, crimes bigint, loaded_at timestamp_ntz")
@@ -80,20 +81,29 @@ def start_current(stream: DataFrame, log_path: str, quarantine_path: str, checkp
                   available_now: bool = True) -> list[StreamingQuery]:
     """Merge arriving rows into the current offence table, kept as a batch log.
 
-    Invalid rows go to the quarantine (file sink); valid rows are typed,
-    reduced to one row per key within the batch and logged by batch id.
+    Each micro-batch is read once: invalid rows go to the quarantine and
+    valid rows, typed and reduced to one row per key, to the log, both under
+    the batch's id with overwrite, so a replayed batch replaces its own output.
     """
-    typed = off.typed_offences(stream)
-    q1 = (typed.writeStream
-               .foreachBatch(batch_log_writer(log_path, off.current_offences))
-               .option("checkpointLocation", os.path.join(checkpoint, "current")))
-    bad = off.quarantined_offences(stream)
-    q2 = (bad.writeStream.format("parquet").outputMode("append")
-             .option("path", quarantine_path)
-             .option("checkpointLocation", os.path.join(checkpoint, "quarantine")))
-    if available_now:
-        q1, q2 = q1.trigger(availableNow=True), q2.trigger(availableNow=True)
-    return [q1.start(), q2.start()]
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            off.current_offences(off.typed_offences(batch)).write.mode("overwrite").parquet(
+                os.path.join(log_path, f"batch_id={batch_id}"))
+            off.quarantined_offences(batch).write.mode("overwrite").parquet(
+                os.path.join(quarantine_path, f"batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w
+    return [w.start()]
+
+
+def quarantine_table(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Every quarantined raw row with its reason."""
+    schema = T.StructType(OFFENCE_COUNTS.fields + [T.StructField("reason", T.StringType())])
+    return read_log(spark, quarantine_path, schema).drop("batch_id")
 
 
 def current_table(spark: SparkSession, log_path: str) -> DataFrame:

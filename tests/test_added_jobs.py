@@ -11,6 +11,7 @@ from regionstats.plans import rates, world_map
 
 
 def test_state_rate_trend(spark):
+    # made-up states and rates for the test
     panel = spark.createDataFrame(
         [("A", 2012, 100, 1.0), ("A", 2013, 100, 3.0), ("A", 2014, 100, 4.0),
          ("B", 2012, 5, None), ("B", 2013, 5, 2.0), ("C", 2016, 1, None)],
@@ -25,6 +26,7 @@ def test_state_rate_trend(spark):
 
 def test_case_weekly_rates(spark):
     d = dt.date(2020, 10, 1)
+    # made-up countries and counts for the test
     rows = [("X", d, 10, 1000), ("X", d + dt.timedelta(days=3), 20, 1000),
             ("X", d + dt.timedelta(days=8), 50, 1000), ("X", d + dt.timedelta(days=10), 55, None),
             ("Y", d, 1, 0)]

@@ -59,6 +59,7 @@ def test_display_texts(spark):
 
 
 def test_recode_and_loose_key(spark):
+    # made-up place names for the test
     df = spark.createDataFrame([("KualaX",), ("Other",), (None,)], "n string")
     got = [r.n for r in df.select(names.recode_names("n", {"KualaX": "Kuala X"}).alias("n"))
            .collect()]

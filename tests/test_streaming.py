@@ -68,7 +68,7 @@ def test_current_tables_match_batch_after_replay(spark, data_root):
         run_to_end(q)
     both = so.current_table(spark, log).unionByName(so.current_table(spark, log + "_x"))
     assert _rows(off.current_offences(both)) == want
-    bad = spark.read.parquet(quarantine)
+    bad = so.quarantine_table(spark, quarantine)
     assert bad.count() + off.typed_offences(raw).count() == raw.count()
 
     reports = spark.read.parquet(f"{d}/case_reports.parquet")
