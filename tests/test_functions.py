@@ -89,3 +89,24 @@ def test_equal_earth_control_points(spark):
     for r, p in zip(df.select(u.alias("u"), v.alias("v")).collect(), pts):
         assert r.u == pytest.approx(p[2], abs=1e-5) and r.v == pytest.approx(p[3], abs=1e-5)
     assert not math.isnan(pts[0][2])
+
+
+def test_ordinal_class_and_flags(spark):
+    df = spark.createDataFrame([("b",), ("z",), (None,)], "label string")
+    pos, col = classify.ordinal_class("label", ["a", "b", "c"], ["#1", "#2", "#3"])
+    got = [(r.p, r.c) for r in df.select(pos.alias("p"), col.alias("c")).collect()]
+    assert got == [(1, "#2"), (None, None), (None, None)]
+    flags = [r.f for r in df.select(names.flag_members("label", ["b"]).alias("f")).collect()]
+    assert flags == [1, 0, 0]
+
+
+def test_column_steps(spark):
+    from regionstats.operators import columns
+    # made-up shapes for the test
+    df = spark.createDataFrame([(1, {"NAME": "West"}, 3.0), (2, {"NAME": "East"}, None),
+                                (3, {}, 5.0)], "id int, properties map<string,string>, v double")
+    out = columns.nested_field(df, "properties.NAME", "name")
+    out = columns.derive_columns(out, {"w": F.col("v") * 2, "w2": F.col("w") + 1})
+    out = columns.select_rename(out, {"id": "key", "name": "name", "w2": "value"})
+    rows = columns.sort_by_measure(out, "value", "key").collect()
+    assert [tuple(r) for r in rows] == [(3, None, 11.0), (1, "West", 7.0), (2, "East", None)]
