@@ -6,7 +6,6 @@ import json
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from regionstats.operators import geometry as geo
 from regionstats.plans.shapes import Shapes, boundary_integrity
