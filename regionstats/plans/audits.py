@@ -172,7 +172,7 @@ def distinct_districts_approx_from_tables(spark: SparkSession, tables_dir: str)
     return distinct_districts_approx(Tables(spark, tables_dir).offence_counts)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 DISTINCT_DIMENSION_VALUES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{d}' AS dimension, CAST({d} AS VARCHAR) AS value, count(*) AS n_rows "

@@ -56,7 +56,7 @@ def case_snapshot_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame
     return case_snapshot(Tables(spark, tables_dir).case_reports)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 
 

@@ -333,7 +333,7 @@ def population_coverage_from_tables(spark: SparkSession, tables_dir: str) -> Dat
     return population_coverage(t.offence_counts, t.population_counts)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over views named after the input tables; tests compare the
 # jobs above with them.
 

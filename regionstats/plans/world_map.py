@@ -360,7 +360,7 @@ def world_map_layers_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
     return stack_world_layers(world_map_layers(s, t.case_reports, t.gazetteer))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 CASE_DAILY_CHANGES_SQL = f"""
 SELECT country, report_date,

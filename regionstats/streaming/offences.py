@@ -145,7 +145,7 @@ def offence_stream_current_from_tables(spark: SparkSession, tables_dir: str) ->
     return current_table(spark, log)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 LATE_ROWS_SQL = """
 WITH f AS (

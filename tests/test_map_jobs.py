@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections import defaultdict
 
 import pandas as pd
@@ -11,9 +12,12 @@ import pytest
 from regionstats.plans import population, rates, shapes, state_map, world_map
 
 
-@pytest.fixture(scope="module")
-def tables_dir(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables_dir(request, data_root):
+    path = f"{data_root}/{request.param}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 def _docs(tables_dir):

@@ -61,7 +61,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_duckdb_statement(spark, data_root, folder, name):
     job, sql = CASES[name]
     tables_dir = f"{data_root}/{folder}"
     if not os.path.isdir(tables_dir):
