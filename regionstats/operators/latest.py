@@ -1,31 +1,38 @@
 """Keep one current row per key, where a later version replaces an earlier one.
 
-The winner of each key is found with ``max`` over a struct whose leading
-fields are the ordering, so the reduction is associative: it is computed
-partially before the shuffle, it gives the same result in any arrival order
-or batching, and applying the same rows twice changes nothing.
+The winner of each key is the row that is greatest by the ordering columns,
+compared left to right with nulls lowest; the remaining columns break exact
+ties, so tied rows that are equal collapse to one and the choice never
+depends on arrival order or batching, and applying the same rows twice
+changes nothing.
+
+Version keys are nearly unique (most keys have one row), so a partial
+aggregate before the shuffle would sort every map partition for almost no
+reduction. A ``row_number`` window instead shuffles the rows once on the key
+and sorts them once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                   keep: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the one that is greatest by ``order`` (nulls lowest).
 
-    ``order`` is compared left to right; the remaining kept columns break
-    exact ties deterministically, so tied rows that are equal collapse to one.
+    Returns the key columns followed by ``keep`` (default: every other column).
     """
     keys = list(keys)
     keep = [c for c in (keep if keep is not None else df.columns) if c not in keys]
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    fields = [oc.alias(f"_o{i}") for i, oc in enumerate(order_cols)]
-    fields += [F.col(c).alias(c) for c in keep]
-    best = F.max(F.struct(*fields)).alias("_best")
-    out = df.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col("_best")[c].alias(c) for c in keep])
+    ranking = [c.desc_nulls_last() for c in order_cols]
+    orderable = {f.name for f in df.schema.fields if not isinstance(f.dataType, T.MapType)}
+    ranking += [F.col(c).desc_nulls_last() for c in keep if c in orderable]
+    w = Window.partitionBy(*keys).orderBy(*ranking)
+    ranked = df.select(*keys, *keep, F.row_number().over(w).alias("_rank"))
+    return ranked.filter(F.col("_rank") == 1).select(*keys, *keep)
