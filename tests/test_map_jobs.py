@@ -176,3 +176,15 @@ def test_extents_from_points_equal_extents_of_rings(spark, tables_dir):
     assert a == b
     pts = sh.feature_points().agg(F.count(F.lit(1))).first()[0]
     assert pts == sh.ring_vertices().count()
+
+
+def test_every_ring_closes(spark, tables_dir):
+    from pyspark.sql import functions as F
+    from regionstats.operators.geometry import RING_KEY
+    v = shapes.Shapes(spark.read.parquet(f"{tables_dir}/boundary_docs.parquet")).ring_vertices()
+    ends = v.groupBy(*RING_KEY).agg(
+        F.min_by(F.struct("lon", "lat"), "pos").alias("first"),
+        F.max_by(F.struct("lon", "lat"), "pos").alias("last"),
+        F.count(F.lit(1)).alias("n"), F.max("pos").alias("top"))
+    bad = ends.filter((F.col("first") != F.col("last")) | (F.col("n") != F.col("top") + 1))
+    assert ends.count() > 0 and bad.count() == 0
