@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionstats.functions.classify import (CRIME_BAND_COLOURS, CRIME_BAND_CUTS,
@@ -25,6 +25,7 @@ from regionstats.functions.classify import (CRIME_BAND_COLOURS, CRIME_BAND_CUTS,
 from regionstats.functions.dates import is_iso_date, iso_date_in_year, parse_iso_date
 from regionstats.functions.numbers import rate_per, round_half_even, scale_units
 from regionstats.operators.aggregates import filter_funnel, group_sum, measure_extent
+from regionstats.operators.ordering import global_positions
 from regionstats.sources.tables import Tables
 
 
@@ -168,12 +169,12 @@ def rates_by_category(offences: DataFrame, population: DataFrame,
 def rate_ranking(rates: DataFrame) -> DataFrame:
     """Positions 1..n by rate, highest first, missing last, ties by state.
 
-    The rate table has one row per region, so a single ordered window is cheap.
+    The order is total (states are unique), so positions have no gaps or
+    repeats; they are assigned across range partitions, never in one task.
     """
-    w = Window.orderBy(F.col("crimes_per_10k_population").desc_nulls_last(),
-                       F.col("state").asc())
-    return rates.select(F.row_number().over(w).cast("int").alias("position"),
-                        "state", "total_crimes", "crimes_per_10k_population")
+    order = [F.col("crimes_per_10k_population").desc_nulls_last(), F.col("state").asc()]
+    ranked = global_positions(rates, order)
+    return ranked.select("position", "state", "total_crimes", "crimes_per_10k_population")
 
 
 def rate_extent(rates: DataFrame) -> DataFrame:

@@ -56,3 +56,17 @@ def test_latest_rows_ignore_partitioning(spark, rows, parts):
         if cur is None or key > (cur[0], -1 if cur[1] is None else cur[1]):
             want[k] = (t, v)
     assert a == sorted((k, t, v) for k, (t, v) in want.items())
+
+
+@SETTINGS
+@given(values=st.lists(st.tuples(st.floats(0, 50, allow_nan=False) | st.none(),
+                                 st.text("abcXY ", min_size=1, max_size=4)),
+                       min_size=1, max_size=25, unique_by=lambda t: t[1]))
+def test_global_positions_match_a_sort(spark, values):
+    from pyspark.sql import functions as F
+    from regionstats.operators.ordering import global_positions
+    df = spark.createDataFrame(values, "r double, s string")
+    out = global_positions(df, [F.col("r").desc_nulls_last(), F.col("s").asc()], partitions=3)
+    got = sorted((p, s) for p, s in out.select("position", "s").collect())
+    srt = sorted(values, key=lambda t: (t[0] is None, -(t[0] or 0), t[1].encode()))
+    assert got == [(i + 1, t[1]) for i, t in enumerate(srt)]
