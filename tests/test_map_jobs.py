@@ -188,3 +188,23 @@ def test_every_ring_closes(spark, tables_dir):
         F.count(F.lit(1)).alias("n"), F.max("pos").alias("top"))
     bad = ends.filter((F.col("first") != F.col("last")) | (F.col("n") != F.col("top") + 1))
     assert ends.count() > 0 and bad.count() == 0
+
+
+def test_layer_tables_hold_every_layer(spark, tables_dir):
+    from pyspark.sql import functions as F
+    counts = {r.layer: r.n for r in state_map.state_map_layers_from_tables(spark, tables_dir)
+              .groupBy("layer").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert counts == {
+        "shapes": state_map.banded_regions_from_tables(spark, tables_dir).count(),
+        "rings": state_map.state_boundary_vertices_from_tables(spark, tables_dir).count(),
+        "labels": state_map.state_label_points_from_tables(spark, tables_dir).count(),
+        "legend": 5}
+    world = world_map.world_map_layers_from_tables(spark, tables_dir)
+    per = {r.layer: r.n for r in world.groupBy("layer").agg(F.count(F.lit(1)).alias("n"))
+           .collect()}
+    pc = world_map.per_capita_regions_from_tables(spark, tables_dir)
+    assert per.get("no_data", 0) == pc.filter("note IS NOT NULL").count()
+    assert per.get("classes", 0) == pc.filter("class_index IS NOT NULL").count()
+    assert per["rings"] == world_map.world_boundary_vertices_from_tables(spark, tables_dir).count()
+    placed = world.filter("layer IN ('rings', 'labels')").select("x", "y").collect()
+    assert all(r.x is not None and r.y is not None for r in placed)
