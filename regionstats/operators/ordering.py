@@ -21,9 +21,12 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
                      partitions: int | None = None) -> DataFrame:
     """``df`` with a 1-based ``name`` column following ``order``, which must be total."""
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = new_work_dir(spark, "global_positions")
-    (df.repartitionByRange(n, *order)
+    # Without a stated count, adaptive execution sizes the range partitions
+    # from the data, so a small input does not become many empty files.
+    ranged = (df.repartitionByRange(partitions, *order) if partitions
+              else df.repartitionByRange(*order))
+    (ranged
        .withColumn("_part", F.spark_partition_id())
        .write.parquet(path))
     frozen = spark.read.parquet(path)
