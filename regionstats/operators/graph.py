@@ -1,23 +1,99 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Labels start as each node's own id and move to the least id reachable:
-every round takes the least label among a node's neighbours and then jumps
-each label to its own label's label, which halves path lengths, so the
-number of rounds grows with the logarithm of the component diameter. Each
-round is written as a Parquet table under the session's shared folder and
-read back, which cuts the lineage (a lost executor's work is recomputed from
-the last round only) in a single job per round.
+Every round gives each node the neighbour (or itself) that comes first in a
+random order drawn for that round, and contracts the graph to those chosen
+nodes. The number of linked nodes is expected to fall by a constant factor each
+time, so the number of rounds grows with the logarithm of the graph, also for
+long paths. Rounds go on until no link is left; there is no limit to cut them
+short. Each round is written as a table in the shared folder and read back.
+
+Once at most ``local_links`` links are left, one task joins them with
+union-find, which saves the rounds that small graphs would spend on
+scheduling.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from regionstats.session import Workspace
+
+LOCAL_LINKS = 1_000_000
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The least node of each component, for the nodes of ``(src, dst)`` rows."""
+    parent: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        top = x
+        while parent[top] != top:
+            top = parent[top]
+        while parent[x] != top:
+            parent[x], x = top, parent[x]
+        return top
 
-from regionstats.session import new_work_dir
+    for batch in batches:
+        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            parent.setdefault(a, a)
+            parent.setdefault(b, b)
+            a, b = root(a), root(b)
+            parent[max(a, b)] = min(a, b)
+    nodes = list(parent)
+    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()),
+                                      pa.array([root(x) for x in nodes], pa.int64())],
+                                     names=["id", "root"])
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100
+def component_labels(links: DataFrame, local_links: int = LOCAL_LINKS) -> DataFrame:
+    """``(id, component)`` for every node that has a link to another node.
+
+    ``links`` has columns ``src`` and ``dst`` of one orderable type; a null end
+    or a link of a node to itself counts as no link. ``component`` is the least
+    id of the component.
+    """
+    spark = links.sparkSession
+    work = Workspace(spark, "connected_components")
+    kind = links.schema["src"].dataType
+    left = work.save(links.select("src", "dst").filter("src <> dst").distinct(), "links")
+    rounds: list[DataFrame] = []
+    while count := left.count():
+        if count <= local_links and isinstance(kind, T.LongType):
+            rounds.append(work.save(left.coalesce(1).mapInArrow(_union_find, "id long, root long"),
+                                    "roots"))
+            break
+        order = F.xxhash64(F.lit(len(rounds)), F.col("id"))
+        ends = F.explode(F.array(F.struct(F.col("src").alias("at"), F.col("dst").alias("id")),
+                                 F.struct(F.col("src").alias("at"), F.col("src").alias("id")),
+                                 F.struct(F.col("dst").alias("at"), F.col("src").alias("id")),
+                                 F.struct(F.col("dst").alias("at"), F.col("dst").alias("id"))))
+        first = (left.select(ends.alias("e")).select("e.at", "e.id")
+                 .groupBy("at").agg(F.min(F.struct(order.alias("order"), "id")).alias("first")))
+        chosen = work.save(first.select(F.col("at").alias("id"), F.col("first.id").alias("root")),
+                           "roots")
+        rounds.append(chosen)
+        src, dst = (chosen.select(F.col("id").alias(end), F.col("root").alias(f"_{end}"))
+                    for end in ("src", "dst"))
+        met = left.join(src, "src").join(dst, "dst").filter("_src <> _dst")
+        left = work.save(met.select(F.least("_src", "_dst").alias("src"),
+                                    F.greatest("_src", "_dst").alias("dst")).distinct(), "links")
+    if not rounds:
+        return work.finish(left.select(F.col("src").alias("id"), F.col("src").alias("component")))
+    labels = rounds[-1]
+    for step in reversed(rounds[:-1]):
+        later = labels.select(F.col("id").alias("root"), F.col("root").alias("_later"))
+        labels = work.save(step.join(later, "root", "left").select(
+            "id", F.coalesce("_later", "root").alias("root")), "labels")
+    least = labels.groupBy("root").agg(F.min("id").alias("component"))
+    return work.finish(labels.join(least, "root").select("id", "component"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, local_links: int = LOCAL_LINKS
                          ) -> DataFrame:
     """``(id, component)``: the least node id of each node's component.
 
@@ -25,37 +101,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     of the same (orderable) type, such as a struct of a composite key. Edges
     whose ends are not both nodes are ignored.
     """
-    spark = nodes.sparkSession
-    work = new_work_dir(spark, "connected_components")
-    rounds = iter(range(1 << 30))
-
-    def cut(df: DataFrame) -> DataFrame:
-        path = f"{work}/step_{next(rounds)}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
-    ids = cut(nodes.select("id").distinct())
-    e = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
-    both_ways = F.explode(F.array(
-        F.struct(F.col("src").alias("a"), F.col("dst").alias("b")),
-        F.struct(F.col("dst").alias("a"), F.col("src").alias("b"))))
-    e = e.select(both_ways.alias("p")).select(F.col("p.a").alias("src"), F.col("p.b").alias("dst"))
-    e = (e.join(ids.withColumnRenamed("id", "src"), "src")
-          .join(ids.withColumnRenamed("id", "dst"), "dst").distinct())
-    e = cut(e)
-    labels = ids.select("id", F.col("id").alias("label"))
-    for _ in range(max_rounds):
-        nbr = (e.join(labels.withColumnRenamed("id", "src"), "src")
-                .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("_nbr")))
-        step = labels.join(nbr, "id", "left").select(
-            "id", F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("_nbr"), F.col("label"))).alias("label"))
-        hop = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.id"), "left")
-        label = F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-        new = cut(hop.select(F.col("a.id").alias("id"), label.alias("label"),
-                             (label != F.col("a.old")).alias("changed")))
-        labels = new.select("id", "label")
-        if new.filter("changed").limit(1).count() == 0:
-            break
-    return labels.select("id", F.col("label").alias("component"))
-
+    ids = nodes.select("id").distinct()
+    known = (edges.select("src", "dst").join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+             .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+    labels = component_labels(known, local_links)
+    return ids.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -59,3 +59,41 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder, for one run of one job."""
     return os.path.join(shared_dir(spark), name, uuid.uuid4().hex)
+
+
+class Workspace:
+    """Tables that one run of a job writes to the shared folder and reads back.
+
+    A saved table cuts the lineage: work lost with an executor is redone from
+    the table, not from the start. ``drop`` and ``finish`` remove tables of
+    this run once nothing reads them any more; nothing else is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.path = new_work_dir(spark, name)
+        self._saved: list[str] = []
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        name = f"{len(self._saved)}_{name}"
+        df.write.parquet(f"{self.path}/{name}")
+        self._saved.append(name)
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
+
+    def drop(self) -> None:
+        """Remove every table saved so far."""
+        for name in self._saved:
+            self._remove(name)
+
+    def finish(self, df: DataFrame, name: str = "result") -> DataFrame:
+        """Save the last table of the job and remove those that led to it."""
+        before = list(self._saved)
+        out = self.save(df, name)
+        for old in before:
+            self._remove(old)
+        return out
+
+    def _remove(self, name: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        conf = self.spark._jsc.hadoopConfiguration()
+        path.getFileSystem(conf).delete(path, True)

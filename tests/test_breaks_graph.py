@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regionstats.operators.breaks import approx_quantile_cuts, natural_breaks
-from regionstats.operators.graph import connected_components
+from regionstats.operators.graph import component_labels, connected_components
 
 
 def _brute_breaks(values, k):
@@ -63,3 +63,17 @@ def test_connected_components(spark):
     e = spark.createDataFrame(edges, "src long, dst long")
     got = {r.id: r.component for r in connected_components(n, e).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 10: 10, 11: 10, 12: 12}
+
+
+@pytest.mark.parametrize("local_links", [50, 1_000_000])
+def test_long_path_is_one_component(spark, local_links):
+    ids = list(range(1000))
+    random.Random(4).shuffle(ids)
+    links = spark.createDataFrame(list(zip(ids, ids[1:])) + [(2000, 2001)], "src long, dst long")
+    got = {r.id: r.component for r in component_labels(links, local_links).collect()}
+    assert got == {**{i: 0 for i in range(1000)}, 2000: 2000, 2001: 2000}
+
+
+def test_components_without_links(spark):
+    links = spark.createDataFrame([(1, 1), (None, 2)], "src long, dst long")
+    assert component_labels(links).collect() == []
