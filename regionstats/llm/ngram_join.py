@@ -31,7 +31,7 @@ from regionstats.operators.graph import component_labels
 from regionstats.session import Workspace
 
 ORDER_BITS = 22
-PIECE_BITS = 16
+PIECE_BITS = 18
 FRAGMENTS = 4
 BROADCAST_IDS = 500_000
 
@@ -84,7 +84,7 @@ def _order_levels(docs: DataFrame, width: int) -> np.ndarray:
     summed = (docs.select("text").mapInArrow(count, "piece int, counts binary")
               .repartition(size // piece, "piece").mapInArrow(add, "piece int, levels binary"))
     levels = np.zeros(size, dtype=np.uint8)
-    for row in summed.toLocalIterator():
+    for row in summed.collect():
         levels[row.piece * piece:(row.piece + 1) * piece] = np.frombuffer(row.levels, np.uint8)
     return levels
 

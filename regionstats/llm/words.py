@@ -35,6 +35,8 @@ def _byte_class(separators: list[int]) -> np.ndarray:
 
 #: Everything but the space and the control characters from tab to carriage return.
 SPACED_WORDS = _byte_class([0x20, *range(0x09, 0x0E)])
+#: ASCII letters in lower case.
+ASCII_LETTERS = _byte_class([b for b in range(256) if not 0x61 <= b <= 0x7A])
 #: ASCII letters and digits and every character beyond ASCII.
 LETTER_WORDS = _byte_class([b for b in range(0x80) if not (0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A)])
 
@@ -45,7 +47,7 @@ _LOWER[65:91] += 32
 class Words(NamedTuple):
     """Words of consecutive rows: row ``i`` owns ``hashes[bounds[i]:bounds[i + 1]]``.
 
-    ``starts`` and ``ends`` are byte positions in ``data``, the lower-cased text.
+    ``starts`` and ``ends`` are byte positions in ``data``, the text as it was hashed.
     """
 
     first_row: int
@@ -118,8 +120,12 @@ def column_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_batches(column: pa.Array, word_bytes: np.ndarray = SPACED_WORDS,
-                 slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
-    """Hash the words of a string column, a slice of rows at a time.
+                 slice_bytes: int = SLICE_BYTES, split_after: np.ndarray | None = None,
+                 whole: tuple[bytes, ...] = ()) -> Iterator[Words]:
+    """Hash the words of a string column in lower case, a slice of rows at a time.
+
+    With ``split_after``, a class of bytes, words are also cut between a byte of it and an
+    ASCII byte outside it. A slice that holds one of ``whole`` is neither cut so nor lower-cased.
 
     A slice ends with the row that takes it past ``slice_bytes``, so a very
     long text forms a slice of its own together with the few rows before it.
@@ -131,12 +137,16 @@ def word_batches(column: pa.Array, word_bytes: np.ndarray = SPACED_WORDS,
         stop = min(max(stop, row + 1), rows)
         lo, hi = offsets[row], offsets[stop]
         data = np.zeros(hi - lo + 8, dtype=np.uint8)
-        data[:hi - lo] = _LOWER[raw[lo:hi]]
+        plain = any(x in raw[lo:hi].tobytes() for x in whole)
+        data[:hi - lo] = raw[lo:hi] if plain else _LOWER[raw[lo:hi]]
         inside = word_bytes[data[:hi - lo]]
         local = offsets[row:stop + 1] - lo
         cut = np.zeros(hi - lo + 1, dtype=bool)
         cut[local] = True
         cut[1:-1] |= inside[1:] != inside[:-1]
+        if split_after is not None and not plain:
+            member = split_after[data[:hi - lo]]
+            cut[1:-1] |= member[:-1] & ~member[1:] & (data[1:hi - lo] < 0x80)
         edges = np.flatnonzero(cut)
         starts, ends = edges[:-1], edges[1:]
         keep = inside[starts] if len(starts) else np.zeros(0, dtype=bool)
