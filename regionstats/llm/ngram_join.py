@@ -184,17 +184,19 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
         .withColumn("node", F.monotonically_increasing_id()), "classes")
 
     keys = classes.select("node", "n", F.posexplode("prefix").alias("at", "gram"))
-    one = F.struct("node", "n", "at")
-    shared = (keys.groupBy("gram").agg(F.min(one).alias("first"), F.max("node").alias("last"))
-              .filter("first.node < last").select("gram", "first"))
-    members = work.save(keys.join(shared, "gram"), "members")
-    star = members.alias("m").filter("first.node < node").filter(_may_reach(percent, "first", "m"))
-    tried = work.save(star.select(F.col("first.node").alias("src"), F.col("node").alias("dst"))
-                      .distinct(), "star")
+    # the class where a common n-gram comes first has the fewest n-grams of its own: the centre of its group
+    shared = (keys.groupBy("gram").agg(F.min(F.struct("at", "node", "n")).alias("first"), F.count("*").alias("size"))
+              .filter("size > 1"))
+    star = (F.col("m.node") != F.col("first.node")) & _may_reach(percent, "first", "m")
+    members = work.save(keys.join(shared, "gram").alias("m").select("m.*", star.alias("star"))
+                        .filter("size > 2 or star"), "members")
+    tried = work.save(members.filter("star").select(
+        F.least("node", "first.node").alias("src"), F.greatest("node", "first.node").alias("dst"))
+        .distinct(), "star")
     links = _linked(tried, classes, docs, width, percent, work)
 
     label = component_labels(links).withColumnRenamed("id", "node")
-    placed = work.save(members.join(label, "node", "left").select(
+    placed = work.save(members.filter("size > 2").join(label, "node", "left").select(
         "gram", "node", "n", "at", F.coalesce("component", "node").alias("component")), "placed")
     by_part = placed.groupBy("gram", "component").agg(F.count("*").alias("size"))
     main = (by_part.groupBy("gram").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
