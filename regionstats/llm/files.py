@@ -21,7 +21,7 @@ def new_file(folder: str, ending: str) -> str:
 def open_output(path: str) -> pa.NativeFile:
     system, name = _resolve(path)
     system.create_dir(name.rpartition("/")[0], recursive=True)
-    return system.open_output_stream(name, buffer_size=1 << 20)
+    return system.open_output_stream(name, compression=None, buffer_size=1 << 20)
 
 
 def open_input(path: str) -> pa.NativeFile:
