@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from regionstats.llm.files import new_file, open_input, open_output
 from regionstats.llm.tables import documents
-from regionstats.llm.words import ASCII_LETTERS, word_batches
+from regionstats.llm.words import ASCII_LETTERS, HashSlots, spelled, word_batches
 from regionstats.session import Workspace
 
 END_ID = 2
@@ -76,48 +76,26 @@ class WordEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        """Forget all pieces. Each level holds sorted keys and the slots of their pieces."""
-        self.levels = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))] * 2
+        self.slots = HashSlots()
         self.ids, self.begin = np.zeros(0, self.dtype), np.zeros(1, np.int64)
 
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        """The slot of every key, or -1 where it is not known yet."""
-        out = np.full(len(keys), -1, dtype=np.int64)
-        for known, slot in self.levels:
-            if len(known):
-                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                out = np.where(known[at] == keys, slot[at], out)
-        return out
-
-    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
+    def _learn(self, keys: np.ndarray, pieces: list[str]) -> np.ndarray:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         size = np.fromiter(map(len, found), np.int64, len(found))
-        first = len(self.begin) - 1
         self.begin = np.concatenate((self.begin, self.begin[-1] + np.cumsum(size)))
         self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), self.dtype, int(size.sum()))))
-        self._merge(1, keys, np.arange(first, first + len(keys)))
-        if len(self.levels[1][0]) > 100_000:
-            self._merge(0, *self.levels[1])
-            self.levels[1] = (keys[:0], self.levels[1][1][:0])
-
-    def _merge(self, level: int, keys: np.ndarray, slots: np.ndarray) -> None:
-        keys, slots = (np.concatenate(x) for x in zip(self.levels[level], (keys, slots), strict=True))
-        order = np.argsort(keys, kind="stable")
-        self.levels[level] = (keys[order], slots[order])
+        return self.slots.add(keys)
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of every text of the column; none for a null."""
         for w in word_batches(column, split_after=ASCII_LETTERS, whole=self.special):
             keys, first, at = np.unique(w.hashes, return_index=True, return_inverse=True)
-            if len(self.begin) > CACHED_PIECES:
+            if self.slots.count > CACHED_PIECES:
                 self._clear()
-            slots = self._slots(keys)
+            slots = self.slots.find(keys)
             new = np.flatnonzero(slots < 0)
             if len(new):
-                raw = w.data.tobytes()
-                spans = zip(w.starts[first[new]].tolist(), w.ends[first[new]].tolist(), strict=True)
-                slots[new] = np.arange(len(new)) + len(self.begin) - 1
-                self._learn(keys[new], [raw[a:b].decode("utf-8", "replace") for a, b in spans])
+                slots[new] = self._learn(keys[new], spelled(w, first[new]))
             piece = slots[at]
             begin = self.begin[piece]
             size = self.begin[piece + 1] - begin

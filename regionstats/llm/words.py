@@ -37,6 +37,8 @@ def _byte_class(separators: list[int]) -> np.ndarray:
 SPACED_WORDS = _byte_class([0x20, *range(0x09, 0x0E)])
 #: ASCII letters in lower case.
 ASCII_LETTERS = _byte_class([b for b in range(256) if not 0x61 <= b <= 0x7A])
+#: ASCII letters in lower case and every character beyond ASCII.
+WIDE_LETTERS = _byte_class([b for b in range(0x80) if not 0x61 <= b <= 0x7A])
 #: ASCII letters and digits and every character beyond ASCII.
 LETTER_WORDS = _byte_class([b for b in range(0x80) if not (0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A)])
 
@@ -154,3 +156,45 @@ def word_batches(column: pa.Array, word_bytes: np.ndarray = SPACED_WORDS,
         hashes = _hash_spans(data, starts, ends) if len(starts) else np.zeros(0, dtype=np.uint64)
         yield Words(row, np.searchsorted(starts, local), hashes, data, starts, ends)
         row = stop
+
+
+class HashSlots:
+    """Numbers 64-bit keys in the order they come: a dictionary held in sorted arrays.
+
+    Recent keys are merged into a small level first and from there into a large one.
+    """
+
+    def __init__(self):
+        self.count = 0
+        self._levels = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))] * 2
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of every key, or -1 where it is not known yet."""
+        out = np.full(len(keys), -1, dtype=np.int64)
+        for known, slot in self._levels:
+            if len(known):
+                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                out = np.where(known[at] == keys, slot[at], out)
+        return out
+
+    def add(self, keys: np.ndarray) -> np.ndarray:
+        """Number new, distinct keys."""
+        slots = np.arange(self.count, self.count + len(keys))
+        self.count += len(keys)
+        self._merge(1, keys, slots)
+        if len(self._levels[1][0]) > 100_000:
+            self._merge(0, *self._levels[1])
+            self._levels[1] = (keys[:0], slots[:0])
+        return slots
+
+    def _merge(self, level: int, keys: np.ndarray, slots: np.ndarray) -> None:
+        keys, slots = (np.concatenate(x) for x in zip(self._levels[level], (keys, slots), strict=True))
+        order = np.argsort(keys, kind="stable")
+        self._levels[level] = (keys[order], slots[order])
+
+
+def spelled(w: Words, places: np.ndarray) -> list[str]:
+    """The words at ``places`` as text."""
+    raw = w.data.tobytes()
+    return [raw[a:b].decode("utf-8", "replace")
+            for a, b in zip(w.starts[places].tolist(), w.ends[places].tolist(), strict=True)]
