@@ -123,8 +123,8 @@ def column_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_batches(column: pa.Array, word_bytes: np.ndarray = SPACED_WORDS,
                  slice_bytes: int = SLICE_BYTES, split_after: np.ndarray | None = None,
-                 whole: tuple[bytes, ...] = ()) -> Iterator[Words]:
-    """Hash the words of a string column in lower case, a slice of rows at a time.
+                 whole: tuple[bytes, ...] = (), lower: bool = True) -> Iterator[Words]:
+    """Hash the words of a string column, a slice of rows at a time and in lower case unless told otherwise.
 
     With ``split_after``, a class of bytes, words are also cut between a byte of it and an
     ASCII byte outside it. A slice that holds one of ``whole`` is neither cut so nor lower-cased.
@@ -139,7 +139,7 @@ def word_batches(column: pa.Array, word_bytes: np.ndarray = SPACED_WORDS,
         stop = min(max(stop, row + 1), rows)
         lo, hi = offsets[row], offsets[stop]
         data = np.zeros(hi - lo + 8, dtype=np.uint8)
-        plain = any(x in raw[lo:hi].tobytes() for x in whole)
+        plain = not lower or any(x in raw[lo:hi].tobytes() for x in whole)
         data[:hi - lo] = raw[lo:hi] if plain else _LOWER[raw[lo:hi]]
         inside = word_bytes[data[:hi - lo]]
         local = offsets[row:stop + 1] - lo
