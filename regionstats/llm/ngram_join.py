@@ -229,10 +229,16 @@ def similar_documents_from_tables(spark: SparkSession, tables_dir: str) -> DataF
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near copies: of each group, the row with the least ``doc_id``.
 
-    Rows without words are no copies of each other and all stay. Of rows that repeat a
-    whole document, id included, one stays.
+    Rows without words are no copies of each other and all stay. Of rows that repeat a whole
+    document, id included, one stays.
     """
     groups = similar_documents(docs)
     gone = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti")
-    return kept.dropDuplicates()
+    if gone.count() <= BROADCAST_IDS:
+        gone = F.broadcast(gone)
+    kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    repeated = groups.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("_repeated"))
+    if repeated.isEmpty():
+        return kept
+    same = F.col("doc_id").eqNullSafe(F.col("_repeated"))
+    return kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").dropDuplicates())
