@@ -36,8 +36,8 @@ def _uniform(*parts: Column) -> Column:
 
 def _exponent(sources: DataFrame, repetitions: float, entropy: float | None) -> float:
     """Bisect the exponent over the token counts of the sources."""
-    top = sources.agg(F.max("tokens").alias("most"))
-    scaled = sources.crossJoin(F.broadcast(top)).select((F.col("tokens") / F.col("most")).alias("p"))
+    most = sources.agg(F.max("tokens").alias("most")).first().most
+    scaled = sources.select((F.col("tokens") / F.lit(most)).alias("p"))
     low, high = 0.0, 1.0
     for _ in range(PASSES):
         tried = [low + (high - low) * i / STEPS for i in range(STEPS + 1)]
@@ -80,13 +80,13 @@ def mix_sources(docs: DataFrame, repetitions: float = REPETITIONS, entropy: floa
     sources = work.save(buckets.groupBy("source").agg(F.sum("tokens").alias("tokens")), "sources")
     exponent = _exponent(sources, repetitions, entropy)
 
-    total = sources.agg(F.max("tokens").alias("most"), F.sum("tokens").alias("all"))
-    power = F.pow(F.col("tokens") / F.col("most"), F.lit(exponent))
-    shares = sources.crossJoin(F.broadcast(total)).select(
-        "source", "tokens", power.alias("power"), F.pow(F.col("tokens") / F.col("most"), F.lit(exponent - 1)).alias("readings"))
-    norm = shares.agg(F.sum("power").alias("norm"), F.sum(F.col("tokens") * F.col("readings")).alias("budget"))
-    shares = work.save(shares.crossJoin(F.broadcast(norm)).select(
-        "source", (F.col("power") / F.col("norm")).alias("weight"), "readings", "budget",
+    most = sources.agg(F.max("tokens").alias("most")).first().most
+    scaled = F.col("tokens") / F.lit(most)
+    shares = sources.select("source", "tokens", F.pow(scaled, F.lit(exponent)).alias("power"),
+                            F.pow(scaled, F.lit(exponent - 1)).alias("readings"))
+    sums = shares.agg(F.sum("power").alias("power"), F.sum(F.col("tokens") * F.col("readings")).alias("budget")).first()
+    shares = work.save(shares.select(
+        "source", (F.col("power") / F.lit(sums.power)).alias("weight"), "readings",
         ((F.col("readings") - F.floor("readings")) * F.col("tokens")).alias("rest")), "shares")
 
     # the bucket in which the last reading ends, and the order at which it ends there
@@ -102,7 +102,7 @@ def mix_sources(docs: DataFrame, repetitions: float = REPETITIONS, entropy: floa
             .filter("before < room").groupBy("s").agg(F.max("order").alias("last")))
     plan = work.save(shares.alias("a").join(last.alias("b"), F.col("a.source").eqNullSafe(F.col("b.s")), "left").select(
         F.col("source").alias("_source"), F.col("weight").alias("_weight"), F.col("readings").alias("_readings"),
-        F.ceil(F.col("budget") / block_tokens).alias("_blocks"), F.coalesce("last", F.lit(-1.0)).alias("_last")), "plan")
+        F.lit(math.ceil((sums.budget or 0) / block_tokens)).alias("_blocks"), F.coalesce("last", F.lit(-1.0)).alias("_last")), "plan")
 
     whole = F.floor("_readings").cast("int")
     epochs = F.sequence(F.lit(0), F.when(order <= F.col("_last"), whole).otherwise(whole - 1))
