@@ -129,14 +129,17 @@ def _may_reach(percent: int, left: str, right: str) -> Column:
         room * (100 + percent) >= (n + m) * percent)
 
 
+def _small(df: DataFrame) -> DataFrame:
+    """``df``, a narrow table, broadcast in joins if it has at most ``BROADCAST_IDS`` rows, else joined by shuffle."""
+    return F.broadcast(df) if df.count() <= BROADCAST_IDS else df
+
+
 def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int,
             work: Workspace) -> DataFrame:
     """Those ``(src, dst)`` of ``pairs`` whose sets reach the threshold, counted by fragments."""
     ends = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     wanted = work.save(classes.join(ends, "node").select("node", "doc_id", "n", "signature"), "wanted")
-    ids = wanted.select("doc_id").distinct()
-    if wanted.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = _small(wanted.select("doc_id").distinct())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,13 +157,15 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, p
     texts = docs.select("doc_id", "text").alias("d").join(
         ids.alias("i"), F.col("d.doc_id").eqNullSafe(F.col("i.doc_id")), "left_semi").select("text")
     sets = texts.mapInArrow(cut, "n long, signature long, fragment int, grams array<long>")
-    sets = work.save(sets.join(wanted.select("node", "n", "signature"), ["n", "signature"])
-                     .dropDuplicates(["node", "fragment"]).select("node", "n", "fragment", "grams"), "sets")
+    sets = work.save(sets.join(_small(wanted.select("node", "n", "signature")), ["n", "signature"])
+                     .select("node", "n", "fragment", "grams"), "sets")
     a, b = (sets.select(F.col("node").alias(end), "fragment", F.col("n").alias(f"n_{end}"),
                         F.col("grams").alias(f"grams_{end}")) for end in ("src", "dst"))
     shared = F.size(F.array_intersect("grams_src", "grams_dst")).cast("long")
-    overlap = (pairs.join(a, "src").join(b, ["dst", "fragment"])
-               .groupBy("src", "dst", "n_src", "n_dst").agg(F.sum(shared).alias("overlap")))
+    # a set is there more than once where rows repeat an id and its text
+    overlap = (_small(pairs).join(a, "src").join(b, ["dst", "fragment"])
+               .groupBy("src", "dst", "n_src", "n_dst", "fragment").agg(F.max(shared).alias("part"))
+               .groupBy("src", "dst", "n_src", "n_dst").agg(F.sum("part").alias("overlap")))
     union = F.col("n_src") + F.col("n_dst") - F.col("overlap")
     return work.save(overlap.filter(F.col("overlap") * 100 >= union * percent).select("src", "dst"), "linked")
 
@@ -196,7 +201,7 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     links = _linked(tried, classes, docs, width, percent, work)
 
     label = component_labels(links).withColumnRenamed("id", "node")
-    placed = work.save(members.filter("size > 2").join(label, "node", "left").select(
+    placed = work.save(members.filter("size > 2").join(_small(label), "node", "left").select(
         "gram", "node", "n", "at", F.coalesce("component", "node").alias("component")), "placed")
     by_part = placed.groupBy("gram", "component").agg(F.count("*").alias("size"))
     main = (by_part.groupBy("gram").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
@@ -233,9 +238,7 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     document, id included, one stays.
     """
     groups = similar_documents(docs)
-    gone = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    if gone.count() <= BROADCAST_IDS:
-        gone = F.broadcast(gone)
+    gone = _small(groups.filter("doc_id <> component_id").select("doc_id").distinct())
     kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
     repeated = groups.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("_repeated"))
     if repeated.isEmpty():
