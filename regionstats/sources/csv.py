@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8",
-               "emptyValue": '""', "nullValue": ""}
+COMMON = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8",
+          "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+WRITE_OPTIONS = {**COMMON, "emptyValue": '""', "nullValue": ""}
+#: An empty unquoted field takes the null marker, which no text equals; a quoted one is the empty text.
+READ_OPTIONS = {**COMMON, "emptyValue": "", "nullValue": "\x00", "multiLine": "true"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -20,7 +23,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     Spark's commit protocol only publishes finished output, so a re-run after a
     stop leaves exactly one copy.
     """
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
@@ -31,7 +34,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     inferred and integer columns widened to 64 bits. Only an empty unquoted
     field is missing, plus any ``null_markers`` the caller names.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
+    reader = spark.read.options(**READ_OPTIONS).option("mode", "FAILFAST")
     if null_markers:
         if len(null_markers) > 1:
             raise ValueError("Spark's CSV reader takes one null marker")
@@ -47,7 +50,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
 
 def read_csv_typed(spark: SparkSession, path: str, numeric: dict[str, str]) -> DataFrame:
     """Read every field as text, then cast the listed fields, null where a cast fails."""
-    df = spark.read.options(**CSV_OPTIONS).csv(path)
+    df = spark.read.options(**READ_OPTIONS).csv(path)
     for name, typ in numeric.items():
         df = df.withColumn(name, df[name].try_cast(typ))
     return df

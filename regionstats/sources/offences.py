@@ -47,15 +47,14 @@ def current_offences(typed: DataFrame) -> DataFrame:
                          keep=["crimes", "loaded_at"]).select(*CURRENT_COLUMNS)
 
 
-def write_typed_offences(typed: DataFrame, path: str) -> None:
-    """Write the typed table partitioned by year.
+def write_typed_offences(typed: DataFrame, path: str, load: str = "full") -> None:
+    """Write one load of the typed table, partitioned by load and year.
 
-    Dynamic partition overwrite replaces exactly the years present in this
-    load, so a re-run or a restart after a stop leaves no duplicate rows.
+    A load replaces only what it wrote itself under the same name: running it
+    again leaves one copy and no stale years, and a late batch, which has a name
+    of its own, adds to the years that are there.
     """
-    (typed.write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic")
-          .partitionBy("year").parquet(path))
+    typed.write.mode("overwrite").partitionBy("year").parquet(f"{path}/load={load}")
 
 
 def write_quarantine(quarantine: DataFrame, path: str) -> None:

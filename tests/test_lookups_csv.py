@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regionstats.operators import filters, lookups
+from regionstats.sources.offences import write_typed_offences
 from regionstats.sources.csv import read_csv, write_csv
 
 
@@ -49,3 +50,23 @@ def test_csv_round_trip_keeps_text_and_nulls(spark):
     assert sorted(map(tuple, back.collect())) == sorted(rows)
     inferred = read_csv(spark, path)
     assert inferred.filter(F.col("country") == "NA").count() == 1
+
+
+def test_csv_round_trip_keeps_odd_text(spark):
+    # made-up texts for the test: spaces at the ends, empty text, quotes, backslashes and line breaks
+    rows = [(1, " X "), (2, ""), (3, None), (4, 'a "b" \\ c'), (5, "two\nlines"), (6, "tab\t")]
+    path = tempfile.mkdtemp(prefix="csv-") + "/out"
+    write_csv(spark.createDataFrame(rows, "i int, t string"), path)
+    assert sorted(map(tuple, read_csv(spark, path, "i int, t string").collect())) == rows
+
+
+def test_late_batch_adds_to_its_year(spark):
+    path = tempfile.mkdtemp(prefix="typed-") + "/table"
+    rows = lambda *x: spark.createDataFrame(x, "state string, crimes long, year int")
+    write_typed_offences(rows(("A", 1, 2016), ("A", 2, 2015)), path)
+    write_typed_offences(rows(("B", 3, 2016)), path, "late")
+    write_typed_offences(rows(("B", 3, 2016)), path, "late")
+    read = lambda: sorted((r.state, r.crimes, r.year) for r in spark.read.parquet(path).collect())
+    assert read() == [("A", 1, 2016), ("A", 2, 2015), ("B", 3, 2016)]
+    write_typed_offences(rows(("A", 4, 2016)), path)
+    assert read() == [("A", 4, 2016), ("B", 3, 2016)]
