@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regionstats.plans.rates import ISO_DATE_SQL
+from regionstats.session import new_work_dir
 from regionstats.sources import cases, offences, population
 from regionstats.sources.tables import Tables
 
@@ -15,10 +16,12 @@ def offence_ingest(raw: DataFrame) -> DataFrame:
     return offences.typed_offences(raw)
 
 
-def run_offence_ingest(raw: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write the typed table partitioned by year and the quarantine beside it."""
-    offences.write_typed_offences(offences.typed_offences(raw), table_path)
-    offences.write_quarantine(offences.quarantined_offences(raw), quarantine_path)
+def run_offence_ingest(raw: DataFrame, table_path: str, quarantine_path: str, load: str = "full") -> DataFrame:
+    """Write one load of the typed table, and the rows it leaves out with a reason; return the table."""
+    typed = offences.typed_offences(raw)
+    offences.write_typed_offences(typed, table_path, load)
+    offences.write_quarantine(offences.quarantined_offences(raw), f"{quarantine_path}/load={load}")
+    return raw.sparkSession.read.parquet(table_path).select(*typed.columns)
 
 
 def run_population_current(raw: DataFrame, table_path: str, quarantine_path: str) -> None:
@@ -41,7 +44,8 @@ def case_snapshot(reports: DataFrame) -> DataFrame:
 
 
 def offence_ingest_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return offence_ingest(Tables(spark, tables_dir).offence_counts)
+    work = new_work_dir(spark, "offence_ingest")
+    return run_offence_ingest(Tables(spark, tables_dir).offence_counts, f"{work}/typed", f"{work}/quarantine")
 
 
 def offence_current_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regionstats.operators import filters, lookups
+from regionstats.plans.ingest import run_offence_ingest
 from regionstats.sources.offences import write_typed_offences
 from regionstats.sources.csv import read_csv, write_csv
 
@@ -70,3 +71,16 @@ def test_late_batch_adds_to_its_year(spark):
     assert read() == [("A", 1, 2016), ("A", 2, 2015), ("B", 3, 2016)]
     write_typed_offences(rows(("A", 4, 2016)), path)
     assert read() == [("A", 4, 2016), ("B", 3, 2016)]
+
+
+def test_offence_ingest_writes_table_and_quarantine(spark):
+    columns = ("office string, state string, district string, category string, type string, date string, crimes long, "
+               "loaded_at timestamp_ntz")
+    row = lambda state, date: ("o", state, "d", "fraud", "all", date, 1, None)
+    raw = spark.createDataFrame([row("A", "2016-01-01"), row(None, "2016-01-01"), row("A", "2016/01/01")], columns)
+    path = tempfile.mkdtemp(prefix="ingest-")
+    for load in ("full", "late", "late"):
+        table = run_offence_ingest(raw, f"{path}/typed", f"{path}/quarantine", load)
+    assert [(r.state, r.year) for r in table.collect()] == [("A", 2016)] * 2
+    left_out = spark.read.parquet(f"{path}/quarantine").collect()
+    assert len(left_out) == 4 and all(r.reason for r in left_out)
