@@ -62,9 +62,8 @@ def _order_levels(docs: DataFrame, width: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, dtype=np.int32)
         for batch in batches:
-            part = [g >> np.uint64(64 - ORDER_BITS) for _, g in shingle_sets(batch.column(0), width)]
-            if part:
-                np.add.at(total, np.concatenate(part).astype(np.int64), 1)
+            for _, g in shingle_sets(batch.column(0), width):
+                np.add.at(total, (g >> np.uint64(64 - ORDER_BITS)).astype(np.int64), 1)
         for i in range(size // piece):
             yield pa.RecordBatch.from_pydict(
                 {"piece": pa.array([i], pa.int32()),
