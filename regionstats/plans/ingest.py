@@ -11,11 +11,6 @@ from regionstats.sources import cases, offences, population
 from regionstats.sources.tables import Tables
 
 
-def offence_ingest(raw: DataFrame) -> DataFrame:
-    """Valid offence rows, typed: ``period_date`` and ``year`` added, repeats kept."""
-    return offences.typed_offences(raw)
-
-
 def run_offence_ingest(raw: DataFrame, table_path: str, quarantine_path: str, load: str = "full") -> DataFrame:
     """Write one load of the typed table, and the rows it leaves out with a reason; return the table."""
     typed = offences.typed_offences(raw)
