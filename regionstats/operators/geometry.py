@@ -196,7 +196,7 @@ def point_in_features(points: DataFrame, segments: DataFrame, point_id: str,
     px, py = F.col("_px"), F.col("_py")
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
     straddles = (y1 > py) != (y2 > py)
-    cross_x = (x2 - x1) * (py - y1) / (y2 - y1) + x1
+    cross_x = F.try_divide((x2 - x1) * (py - y1), y2 - y1) + x1
     crossing = straddles & (px < cross_x)
     on_edge = (((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)) == 0) & \
         (px >= F.least(x1, x2)) & (px <= F.greatest(x1, x2)) & \

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from regionstats.plans.rates import DEFAULT, RateSpec, rate_funnel, regional_rates
+from regionstats.functions.dates import iso_date_in_year
+from regionstats.plans.rates import DEFAULT, RateSpec, is_population_total, rate_funnel, regional_rates
 from regionstats.session import new_work_dir
 from regionstats.sources.csv import read_csv, write_csv
-from regionstats.sources.tables import GAZETTEER, Tables
+from regionstats.sources.tables import GAZETTEER, OFFENCE_COUNTS, POPULATION_COUNTS, Tables
 
 RATE_TABLE_SCHEMA = "state string, total_crimes bigint, crimes_per_10k_population double"
 
@@ -19,13 +21,27 @@ def write_rate_table(rates: DataFrame, path: str) -> None:
 
 def run_rate_job(offences: DataFrame, population: DataFrame, path: str,
                  spec: RateSpec = DEFAULT) -> DataFrame:
-    """The rate job as scheduled: write the rate table as CSV and report the funnel.
+    """The rate job as scheduled: write the rate table and its row counts, and return the written table.
 
-    Returns the rows left after each filter (one aggregate over one scan);
-    the CSV at ``path`` is replaced, and a re-run after a stop leaves one copy.
+    Under ``path``, ``rates`` holds the table and ``row_counts`` the offence rows
+    before and after each filter and the population rows kept, both as CSV with a
+    header. Earlier output is replaced; a re-run after a stop leaves one copy.
     """
-    write_rate_table(regional_rates(offences, population, spec), path)
-    return rate_funnel(offences, spec)
+    write_rate_table(regional_rates(offences, population, spec), f"{path}/rates")
+    kept = population.filter(is_population_total(spec) & iso_date_in_year("date", spec.year))
+    funnel = rate_funnel(offences, spec)
+    counts = funnel.select(F.lit("offences").alias("input"), *funnel.columns).unionByName(
+        kept.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("input", F.lit("population")),
+        allowMissingColumns=True)
+    write_csv(counts, f"{path}/row_counts")
+    return read_rate_table(population.sparkSession, f"{path}/rates")
+
+
+def run_rate_job_from_csv(spark: SparkSession, offences_path: str, population_path: str, path: str,
+                          spec: RateSpec = DEFAULT) -> DataFrame:
+    """The rate job on two raw CSV folders with headers, read with declared types."""
+    return run_rate_job(read_csv(spark, offences_path, OFFENCE_COUNTS),
+                        read_csv(spark, population_path, POPULATION_COUNTS), path, spec)
 
 
 def read_rate_table(spark: SparkSession, path: str) -> DataFrame:
@@ -44,6 +60,11 @@ def gazetteer_csv_roundtrip(gazetteer: DataFrame, path: str) -> DataFrame:
     return read_csv(gazetteer.sparkSession, path, GAZETTEER)
 
 
+def regional_rates_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return run_rate_job(t.offence_counts, t.population_counts, new_work_dir(spark, "regional_rates"))
+
+
 def rates_csv_roundtrip_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     rates = regional_rates(t.offence_counts, t.population_counts)

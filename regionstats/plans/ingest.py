@@ -19,10 +19,27 @@ def run_offence_ingest(raw: DataFrame, table_path: str, quarantine_path: str, lo
     return raw.sparkSession.read.parquet(table_path).select(*typed.columns)
 
 
-def run_population_current(raw: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write the current population table and the rows whose dates do not parse."""
+def run_population_current(raw: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Write the current population table and the rows whose dates do not parse; return the table."""
     population.current_population(raw).write.mode("overwrite").parquet(table_path)
     population.quarantined_population(raw).write.mode("overwrite").parquet(quarantine_path)
+    return raw.sparkSession.read.parquet(table_path)
+
+
+def run_offence_merge(raw: DataFrame, path: str, current: DataFrame | None = None) -> DataFrame:
+    """Merge raw rows into the current offence table by key; write it to ``path`` and return it.
+
+    ``path`` must not be the folder ``current`` is read from: the earlier table
+    stays whole until the new one is complete, so a stopped run can start again.
+    """
+    offences.merge_current(current, offences.typed_offences(raw)).write.mode("overwrite").parquet(path)
+    return raw.sparkSession.read.parquet(path)
+
+
+def run_case_merge(reports: DataFrame, path: str, current: DataFrame | None = None) -> DataFrame:
+    """Merge case reports into the snapshot by country and day, in the way of ``run_offence_merge``."""
+    cases.merge_snapshot(current, reports).write.mode("overwrite").parquet(path)
+    return reports.sparkSession.read.parquet(path)
 
 
 def offence_current(raw: DataFrame) -> DataFrame:
@@ -44,15 +61,16 @@ def offence_ingest_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def offence_current_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return offence_current(Tables(spark, tables_dir).offence_counts)
+    return run_offence_merge(Tables(spark, tables_dir).offence_counts, new_work_dir(spark, "offence_current"))
 
 
 def population_current_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return population_current(Tables(spark, tables_dir).population_counts)
+    work = new_work_dir(spark, "population_current")
+    return run_population_current(Tables(spark, tables_dir).population_counts, f"{work}/current", f"{work}/quarantine")
 
 
 def case_snapshot_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return case_snapshot(Tables(spark, tables_dir).case_reports)
+    return run_case_merge(Tables(spark, tables_dir).case_reports, new_work_dir(spark, "case_snapshot"))
 
 
 # ---------------------------------------------------------------- DuckDB statements

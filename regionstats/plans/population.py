@@ -25,8 +25,9 @@ def population_gap_fill(current: DataFrame, first_year: int = 2012, last_year: i
                       .agg(F.max_by("population", "period_date").alias("value")))
     known = per_year.filter(F.col("value").isNotNull() & (F.col("value") != 0))
     states = known.select("state").distinct()
-    grid = states.select("state", F.explode(F.sequence(F.lit(first_year), F.lit(last_year)))
-                         .alias("year"))
+    # Known years outside the range count as neighbours too.
+    grid = (states.select("state", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year"))
+                  .unionByName(known.filter(~F.col("year").between(first_year, last_year)).select("state", "year")))
     g = grid.join(known, ["state", "year"], "left")
     known_year = F.when(F.col("value").isNotNull(), F.col("year"))
     before = Window.partitionBy("state").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
@@ -45,7 +46,7 @@ def population_gap_fill(current: DataFrame, first_year: int = 2012, last_year: i
                .when(F.col("a").isNotNull() & F.col("b").isNotNull(),
                      interp * F.lit(spec.population_unit)))
     filled = F.col("value").isNull() & F.col("a").isNotNull() & F.col("b").isNotNull()
-    return g.select("state", F.col("year").cast("int").alias("year"), people.alias("people"),
+    return g.filter(F.col("year").between(first_year, last_year)).select("state", F.col("year").cast("int").alias("year"), people.alias("people"),
                     filled.alias("filled"))
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regionstats.functions.classify import (CRIME_BAND_COLOURS, CRIME_BAND_CUTS,
@@ -26,6 +26,7 @@ from regionstats.functions.dates import is_iso_date, iso_date_in_year, parse_iso
 from regionstats.functions.numbers import rate_per, round_half_even, scale_units
 from regionstats.operators.aggregates import filter_funnel, group_sum, measure_extent
 from regionstats.operators.ordering import global_positions
+from regionstats.session import Workspace
 from regionstats.sources.tables import Tables
 
 
@@ -186,10 +187,11 @@ def rate_extent(rates: DataFrame) -> DataFrame:
 
 def rate_change_year_over_year(panel: DataFrame) -> DataFrame:
     """Each state-year against the same state's previous year (where it exists)."""
-    prev = panel.select("state", (F.col("year") + 1).alias("year"),
-                        F.col("total_crimes").alias("_prev_total"),
-                        F.col("crimes_per_10k_population").alias("_prev_rate"))
-    j = panel.join(prev, ["state", "year"], "inner")
+    years = Window.partitionBy("state").orderBy("year")
+    j = panel.select("*", F.lag("year").over(years).alias("_prev_year"),
+                     F.lag("total_crimes").over(years).alias("_prev_total"),
+                     F.lag("crimes_per_10k_population").over(years).alias("_prev_rate"))
+    j = j.filter(F.col("_prev_year") == F.col("year") - 1)
     change = F.col("crimes_per_10k_population") - F.col("_prev_rate")
     return j.select(
         "state", "year",
@@ -209,9 +211,9 @@ def banded_rates_history(panel: DataFrame) -> DataFrame:
     _, label, colour = crime_band("crimes_per_10k_population")
     banded = panel.select("state", "year", "crimes_per_10k_population",
                           label.alias("crime_band"), colour.alias("band_colour"))
-    prev = banded.select("state", (F.col("year") + 1).alias("year"),
-                         F.col("crime_band").alias("_prev_band"))
-    j = banded.join(prev, ["state", "year"], "left")
+    years = Window.partitionBy("state").orderBy("year")
+    follows = F.lag("year").over(years) == F.col("year") - 1
+    j = banded.withColumn("_prev_band", F.when(follows, F.lag("crime_band").over(years)))
     return j.select("state", "year", "crimes_per_10k_population", "crime_band",
                     "band_colour",
                     F.when(F.col("crime_band").isNotNull() & F.col("_prev_band").isNotNull(),
@@ -221,19 +223,19 @@ def banded_rates_history(panel: DataFrame) -> DataFrame:
 def national_rate_comparison(offences: DataFrame, population: DataFrame,
                              spec: RateSpec = DEFAULT) -> DataFrame:
     """Each state's rate against the national rate from the national subtotals."""
-    rates = regional_rates(offences, population, spec)
-    national_rows = offences.filter(
-        (F.col("state") == F.lit(spec.national)) & is_state_subtotal(spec)
-        & F.col("category").isin(list(spec.categories))
-        & iso_date_in_year("date", spec.year))
-    national_total = national_rows.agg(
-        F.coalesce(F.sum("crimes"), F.lit(0)).cast("long").alias("t"))
-    national_people = (state_people(population, spec.year, spec)
-                       .filter(F.col("state") == F.lit(spec.national))
-                       .agg(F.max("people").alias("p")))
-    national_rate = round_half_even(rate_per(national_total.scalar(),
-                                             national_people.scalar(), spec.per), 2)
-    out = rates.withColumn("national_rate", national_rate)
+    rows = offences.filter(
+        F.col("state").isNotNull() & is_state_subtotal(spec)
+        & F.col("category").isin(list(spec.categories)) & iso_date_in_year("date", spec.year))
+    totals = group_sum(rows, ["state"], "crimes", "total_crimes")
+    # One row a state: written once, so that the national row is looked up without another scan.
+    rates = Workspace(offences.sparkSession, "national_rate").save(
+        add_rate(totals, state_people(population, spec.year, spec), ["state"], spec), "rates")
+    is_national = F.col("state") == F.lit(spec.national)
+    national_rate = rates.filter(is_national).agg(F.max("crimes_per_10k_population")).scalar()
+    # Without national rows the total is 0, and so is the rate wherever the nation has people.
+    people = state_people(population, spec.year, spec).filter(is_national).agg(F.max("people")).scalar()
+    out = rates.filter(~is_national).withColumn("national_rate", F.coalesce(
+        national_rate, round_half_even(rate_per(F.lit(0), people, spec.per), 2)))
     return out.select(
         "state", "crimes_per_10k_population", "national_rate",
         F.try_divide(F.col("crimes_per_10k_population"), F.col("national_rate"))
@@ -250,6 +252,16 @@ def district_totals(offences: DataFrame, spec: RateSpec = DEFAULT) -> DataFrame:
     return group_sum(facts, ["state", "district"], "crimes", "total_crimes")
 
 
+def district_rates(offences: DataFrame, district_population: DataFrame, spec: RateSpec = DEFAULT) -> DataFrame:
+    """One year's total and rounded rate per (state, district); same-named districts of two states stay apart."""
+    keys = ["state", "district"]
+    latest = (district_population.filter(is_population_total(spec) & iso_date_in_year("date", spec.year))
+              .groupBy(*keys).agg(F.max_by("population", "row_no").alias("_population")))
+    people = latest.select(*keys, scale_units("_population", spec.population_unit).alias("people"))
+    return add_rate(district_totals(offences, spec), people, keys, spec).select(
+        *keys, "total_crimes", "people", "crimes_per_10k_population")
+
+
 def offence_type_mix(offences: DataFrame, spec: RateSpec = DEFAULT) -> DataFrame:
     """Share of each detail type within its category per state, from state subtotals."""
     facts = offences.filter(
@@ -325,6 +337,11 @@ def district_totals_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
     return district_totals(Tables(spark, tables_dir).offence_counts)
 
 
+def district_rates_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return district_rates(t.offence_counts, t.district_population)
+
+
 def offence_type_mix_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offence_type_mix(Tables(spark, tables_dir).offence_counts)
 
@@ -526,3 +543,16 @@ def state_rate_trend(panel: DataFrame) -> DataFrame:
 
 def state_rate_trend_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state_rate_trend(rates_all_years_from_tables(spark, tables_dir))
+
+DISTRICT_RATES_SQL = f"""
+WITH people AS (
+  SELECT state, district, population * 1000.0 AS people, row_number() OVER (
+           PARTITION BY state, district ORDER BY row_no DESC) AS rn
+  FROM district_population
+  WHERE sex = 'both' AND age = 'overall' AND ethnicity = 'overall'
+    AND {ISO_DATE_SQL.format(c='date')} AND year(try_cast(date AS DATE)) = 2016)
+SELECT t.state, t.district, t.total_crimes, people,
+       round_even(total_crimes / nullif(people, 0) * 10000.0 * 100, 0) / 100 AS crimes_per_10k_population
+FROM ({DISTRICT_TOTALS_SQL}) t
+LEFT JOIN people p ON p.rn = 1 AND p.state = t.state AND p.district = t.district
+"""

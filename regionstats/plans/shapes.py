@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionstats.operators import geometry as geo
+from regionstats.session import Workspace, new_work_dir
 from regionstats.sources import boundaries as bnd
 from regionstats.sources.tables import Tables
 
@@ -19,12 +20,16 @@ class Shapes:
 
     ``object_name`` limits the shapes to one object (``adm1`` states or
     ``adm0`` countries); arcs are decoded for the whole document either way.
+    ``reused`` writes the parsed documents to the shared folder once; jobs that
+    need shapes and arcs then read columns instead of parsing the text again.
     """
 
-    def __init__(self, docs: DataFrame, object_name: str | None = None):
+    def __init__(self, docs: DataFrame, object_name: str | None = None, reused: bool = False):
         self.docs = docs
         self.object_name = object_name
         self.valid = bnd.valid_documents(docs)
+        if reused:
+            self.valid = Workspace(docs.sparkSession, "boundaries").save(self.valid, "documents")
         self.features = bnd.features(self.valid, object_name)
 
     def arc_points(self, with_next: bool = False) -> DataFrame:
@@ -60,15 +65,27 @@ class Shapes:
                                     F.col("properties")[property_name].alias(alias))
 
 
-def run_boundary_features(docs: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write the feature table and the documents that are not valid JSON."""
-    bnd.boundary_features(docs).write.mode("overwrite").parquet(table_path)
-    bnd.quarantined_documents(docs).write.mode("overwrite").parquet(quarantine_path)
+def run_boundary_features(docs: DataFrame, path: str) -> DataFrame:
+    """Write the feature table and what it leaves out, replacing earlier output; return the table.
 
-
-def write_integrity_report(docs: DataFrame, path: str) -> None:
-    """Write one report row per document; failed documents stay with ``valid_json`` false."""
+    ``features`` holds the shapes, ``quarantine/documents`` the documents that are
+    not valid JSON and ``quarantine/geometries`` the geometries of other types.
+    """
+    parsed = Workspace(docs.sparkSession, "boundaries").save(bnd.parse_documents(docs).drop("body"), "parsed")
+    valid = bnd.valid_parsed(parsed)
+    outputs = {"features": bnd.features(valid),
+               "quarantine/documents": parsed.filter("NOT valid_json").select(
+                   "doc_id", "path", F.lit("invalid_json").alias("reason")),
+               "quarantine/geometries": bnd.quarantined_features(valid)}
+    for name, table in outputs.items():
+        table.write.mode("overwrite").parquet(f"{path}/{name}")
+    return docs.sparkSession.read.parquet(f"{path}/features")
+
+
+def run_boundary_integrity(docs: DataFrame, path: str) -> DataFrame:
+    """Write one report row per document, failed ones included, and return the written report."""
     boundary_integrity(docs).write.mode("overwrite").parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def boundary_integrity(docs: DataFrame) -> DataFrame:
@@ -78,12 +95,13 @@ def boundary_integrity(docs: DataFrame) -> DataFrame:
     arc references, joined back to the document list, so failed documents
     stay in the report with null counts.
     """
-    parsed = bnd.parse_documents(docs).select(
+    documents = Workspace(docs.sparkSession, "boundaries").save(bnd.parse_documents(docs).drop("body"), "parsed")
+    parsed = documents.select(
         "doc_id", "path", "valid_json",
         F.when(F.col("valid_json"), F.col("topo.transform").isNotNull()).alias("has_transform"),
         F.when(F.col("valid_json"), F.coalesce(F.size("topo.arcs"), F.lit(0)))
         .alias("n_arcs"))
-    valid = bnd.valid_documents(docs)
+    valid = bnd.valid_parsed(documents)
     geoms = bnd.all_geometries(valid).groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("n_features"),
         F.count_if(F.col("g.type").isNull()).alias("n_null_geometries"))
@@ -151,7 +169,7 @@ def _arc_ends(valid: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- from tables
 
 def boundary_features_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bnd.boundary_features(Tables(spark, tables_dir).boundary_docs)
+    return run_boundary_features(Tables(spark, tables_dir).boundary_docs, new_work_dir(spark, "boundary_features"))
 
 
 def arc_points_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,23 +177,23 @@ def arc_points_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ring_vertices_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Shapes(Tables(spark, tables_dir).boundary_docs).ring_vertices()
+    return Shapes(Tables(spark, tables_dir).boundary_docs, reused=True).ring_vertices()
 
 
 def boundary_integrity_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return boundary_integrity(Tables(spark, tables_dir).boundary_docs)
+    return run_boundary_integrity(Tables(spark, tables_dir).boundary_docs, new_work_dir(spark, "boundary_integrity"))
 
 
 def feature_bboxes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Shapes(Tables(spark, tables_dir).boundary_docs).bboxes()
+    return Shapes(Tables(spark, tables_dir).boundary_docs, reused=True).bboxes()
 
 
 def feature_areas_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Shapes(Tables(spark, tables_dir).boundary_docs).areas()
+    return Shapes(Tables(spark, tables_dir).boundary_docs, reused=True).areas()
 
 
 def feature_centroids_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Shapes(Tables(spark, tables_dir).boundary_docs).centroids()
+    return Shapes(Tables(spark, tables_dir).boundary_docs, reused=True).centroids()
 
 
 def region_adjacency_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

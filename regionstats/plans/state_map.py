@@ -20,6 +20,7 @@ from regionstats.operators.graph import connected_components
 from regionstats.operators.lookups import lookup_fields
 from regionstats.plans.rates import DEFAULT, RateSpec, crime_band, regional_rates, state_people
 from regionstats.plans.shapes import Shapes
+from regionstats.session import Workspace
 from regionstats.sources.tables import Tables
 
 STATE_OBJECT = "adm1"
@@ -70,12 +71,11 @@ def banded_regions(shapes: Shapes, aliases: DataFrame, rates: DataFrame) -> Data
 
 def band_counts(banded: DataFrame) -> DataFrame:
     """Shapes per band in legend order, plus shapes without a band: five rows."""
-    spark = banded.sparkSession
-    legend = spark.createDataFrame(
-        [(i, lab, col) for i, (lab, col) in enumerate(zip(CRIME_BAND_LABELS,
-                                                          CRIME_BAND_COLOURS))]
-        + [(len(CRIME_BAND_LABELS), None, None)],
-        "band_order int, crime_band string, band_colour string")
+    entries = [*zip(CRIME_BAND_LABELS, CRIME_BAND_COLOURS, strict=True), (None, None)]
+    legend = banded.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("band_order"), F.lit(label).cast("string").alias("crime_band"),
+                 F.lit(colour).cast("string").alias("band_colour"))
+        for i, (label, colour) in enumerate(entries)])))
     counts = banded.groupBy(F.col("crime_band").alias("_band")).agg(
         F.count(F.lit(1)).alias("n_shapes"))
     j = legend.join(counts, legend["crime_band"].eqNullSafe(counts["_band"]), "left")
@@ -147,13 +147,15 @@ def label_positions_with_fallback(shapes: Shapes, aliases: DataFrame, labels: Da
 def anchor_inside_feature(shapes: Shapes, aliases: DataFrame, labels: DataFrame) -> DataFrame:
     """Whether each label anchor lies inside the shape(s) of the state it names."""
     resolved = resolved_shapes(shapes, aliases)
-    lab = labels.select(F.monotonically_increasing_id().alias("_label_id"), "state",
-                        "latitude", "longitude")
+    # Repeated labels are counted, tested once and then repeated again.
+    lab = labels.groupBy("state", "latitude", "longitude").agg(F.count(F.lit(1)).cast("int").alias("_times"))
     pairs = lab.join(resolved.select("doc_id", "feature_index", "state"), "state")
-    pairs = pairs.select(F.struct("_label_id", "doc_id", "feature_index").alias("_pid"),
-                         "state", "latitude", "longitude", "doc_id",
-                         F.lit(STATE_OBJECT).alias("object_name"), "feature_index")
+    point = F.struct("state", F.coalesce(F.to_json(F.struct("latitude", "longitude")), F.lit("")).alias("at"),
+                     "doc_id", "feature_index")
+    pairs = pairs.select(point.alias("_pid"), "state", "latitude", "longitude", "doc_id",
+                         F.lit(STATE_OBJECT).alias("object_name"), "feature_index", "_times")
     inside = geo.point_in_features(pairs, shapes.ring_segments(), "_pid")
+    pairs = pairs.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
     has_xy = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     # A shape without rings contains no point.
     return pairs.join(inside, "_pid").select(
@@ -235,7 +237,7 @@ def name_near_matches(shapes: Shapes, aliases: DataFrame, offences: DataFrame,
     Candidates meet by an equi-join on the loose key, never by comparing all pairs.
     """
     resolved = resolved_shapes(shapes, aliases).filter(F.col("state").isNotNull())
-    states = known_states(offences)
+    states = Workspace(offences.sparkSession, "near_matches").save(known_states(offences), "states")
     shapes_unmatched = resolved.join(states, "state", "left_anti")
     states_unmatched = (states.filter(F.col("state") != F.lit(spec.national))
                         .join(resolved.select("state"), "state", "left_anti"))
@@ -303,9 +305,9 @@ def write_layers(layers: dict[str, DataFrame], path: str) -> None:
 
 # ---------------------------------------------------------------- from tables
 
-def _state_inputs(spark: SparkSession, tables_dir: str):
+def _state_inputs(spark: SparkSession, tables_dir: str, reused: bool = False):
     t = Tables(spark, tables_dir)
-    return t, Shapes(t.boundary_docs, STATE_OBJECT)
+    return t, Shapes(t.boundary_docs, STATE_OBJECT, reused)
 
 
 def _banded(t: Tables, shapes: Shapes) -> DataFrame:
@@ -330,7 +332,7 @@ def band_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_regions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, s = _state_inputs(spark, tables_dir)
-    rates = regional_rates(t.offence_counts, t.population_counts)
+    rates = Workspace(spark, "missing_regions").save(regional_rates(t.offence_counts, t.population_counts), "rates")
     return missing_regions(banded_regions(s, t.name_aliases, rates), rates)
 
 
@@ -339,7 +341,7 @@ def state_label_points_from_tables(spark: SparkSession, tables_dir: str) -> Data
 
 
 def state_boundary_vertices_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, s = _state_inputs(spark, tables_dir)
+    _, s = _state_inputs(spark, tables_dir, reused=True)
     return state_boundary_vertices(s)
 
 
@@ -350,27 +352,27 @@ def label_gaps_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_positions_with_fallback_from_tables(spark: SparkSession, tables_dir: str
                                               ) -> DataFrame:
-    t, s = _state_inputs(spark, tables_dir)
+    t, s = _state_inputs(spark, tables_dir, reused=True)
     return label_positions_with_fallback(s, t.name_aliases, t.label_anchors)
 
 
 def anchor_inside_feature_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t, s = _state_inputs(spark, tables_dir)
+    t, s = _state_inputs(spark, tables_dir, reused=True)
     return anchor_inside_feature(s, t.name_aliases, t.label_anchors)
 
 
 def neighbour_rate_outliers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t, s = _state_inputs(spark, tables_dir)
+    t, s = _state_inputs(spark, tables_dir, reused=True)
     return neighbour_rate_outliers(s, _banded(t, s))
 
 
 def population_density_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t, s = _state_inputs(spark, tables_dir)
+    t, s = _state_inputs(spark, tables_dir, reused=True)
     return population_density(s, t.name_aliases, t.population_counts)
 
 
 def no_data_clusters_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t, s = _state_inputs(spark, tables_dir)
+    t, s = _state_inputs(spark, tables_dir, reused=True)
     return no_data_clusters(s, _banded(t, s))
 
 
@@ -385,6 +387,6 @@ def name_near_matches_from_tables(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def state_map_layers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t, s = _state_inputs(spark, tables_dir)
+    t, s = _state_inputs(spark, tables_dir, reused=True)
     return stack_state_layers(state_map_layers(s, t.name_aliases, t.offence_counts,
                                                t.population_counts, t.label_anchors))

@@ -228,14 +228,14 @@ def case_rate_history(snapshot: DataFrame, cuts=PER_CAPITA_CUTS, colours=CASE_CL
 def case_weekly_rates(snapshot: DataFrame, days: int = 7, per: float = 100000.0) -> DataFrame:
     """New confirmed cases over the last ``days`` days per ``per`` people, per country and day.
 
-    The baseline is the country's latest report dated at least ``days`` days
-    earlier, found with a range window over day numbers; the window is per
-    country, so its size is bounded by the calendar. Null without a baseline
-    or a population.
+    The baseline is the country's latest report dated ``days`` to twice ``days``
+    days earlier: an older one would count a longer time as one week. The window
+    is per country, so its size is bounded by the calendar. Null without a
+    baseline or a population.
     """
     day_no = F.datediff(F.col("report_date"), F.lit("1970-01-01").cast("date"))
     w = (Window.partitionBy("country").orderBy(day_no)
-               .rangeBetween(Window.unboundedPreceding, -days))
+               .rangeBetween(-2 * days, -days))
     base = snapshot.select("country", "report_date", "confirmed", "population",
                            F.last("confirmed", ignorenulls=True).over(w).alias("_base"))
     new = F.col("confirmed") - F.col("_base")
@@ -298,9 +298,9 @@ def stack_world_layers(layers: dict[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- from tables
 
-def _world_inputs(spark: SparkSession, tables_dir: str):
+def _world_inputs(spark: SparkSession, tables_dir: str, reused: bool = False):
     t = Tables(spark, tables_dir)
-    return t, Shapes(t.boundary_docs, COUNTRY_OBJECT)
+    return t, Shapes(t.boundary_docs, COUNTRY_OBJECT, reused)
 
 
 def log_scaled_regions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,12 +329,12 @@ def world_missing_regions_from_tables(spark: SparkSession, tables_dir: str) -> D
 
 
 def world_boundary_vertices_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, s = _world_inputs(spark, tables_dir)
+    _, s = _world_inputs(spark, tables_dir, reused=True)
     return world_boundary_vertices(s)
 
 
 def country_label_points_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t, s = _world_inputs(spark, tables_dir)
+    t, s = _world_inputs(spark, tables_dir, reused=True)
     return country_label_points(s, t.gazetteer)
 
 
@@ -356,7 +356,7 @@ def case_weekly_rates_from_tables(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def world_map_layers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t, s = _world_inputs(spark, tables_dir)
+    t, s = _world_inputs(spark, tables_dir, reused=True)
     return stack_world_layers(world_map_layers(s, t.case_reports, t.gazetteer))
 
 

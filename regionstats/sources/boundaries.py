@@ -51,7 +51,12 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
 
 def valid_documents(docs: DataFrame) -> DataFrame:
     """``(doc_id, arcs, scale, translate, objects)`` of every valid document."""
-    p = parse_documents(docs).filter("valid_json")
+    return valid_parsed(parse_documents(docs))
+
+
+def valid_parsed(parsed: DataFrame) -> DataFrame:
+    """The parts of every valid document of a table that ``parse_documents`` gave."""
+    p = parsed.filter("valid_json")
     return p.select("doc_id", F.col("topo.arcs").alias("arcs"),
                     F.col("topo.transform.scale").alias("scale"),
                     F.col("topo.transform.translate").alias("translate"),

@@ -33,6 +33,12 @@ POPULATION_COUNTS = T.StructType([
     T.StructField("population", T.DoubleType()),
 ])
 
+DISTRICT_POPULATION = T.StructType([
+    *POPULATION_COUNTS.fields[:2],
+    T.StructField("district", T.StringType()),
+    *POPULATION_COUNTS.fields[2:],
+])
+
 BOUNDARY_DOCS = T.StructType([
     T.StructField("doc_id", T.LongType()),
     T.StructField("path", T.StringType()),
@@ -71,6 +77,7 @@ GAZETTEER = T.StructType([
 SCHEMAS: dict[str, T.StructType] = {
     "offence_counts": OFFENCE_COUNTS,
     "population_counts": POPULATION_COUNTS,
+    "district_population": DISTRICT_POPULATION,
     "boundary_docs": BOUNDARY_DOCS,
     "name_aliases": NAME_ALIASES,
     "label_anchors": LABEL_ANCHORS,
@@ -110,6 +117,10 @@ class Tables:
     def population_counts(self) -> DataFrame:
         return self.read("population_counts")
 
+    @cached_property
+    def district_population(self) -> DataFrame:
+        return self.read("district_population")
+
     @cached_property
     def boundary_docs(self) -> DataFrame:
         return self.read("boundary_docs")

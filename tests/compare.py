@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("offence_counts", "population_counts", "boundary_docs", "name_aliases",
-          "label_anchors", "case_reports", "gazetteer")
+          "label_anchors", "case_reports", "gazetteer", "district_population")
 
 
 def duck_rows(sql: str, tables_dir: str) -> list[tuple]:

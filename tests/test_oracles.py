@@ -6,11 +6,16 @@ import os
 
 import pytest
 
-from regionstats.plans import audits, exports, ingest, rates, world_map
+from regionstats.plans import audits, exports, ingest, offence_series, rates, world_map
 from regionstats.streaming import offences as stream_offences
 from tests.compare import assert_same
 
 CASES = {
+    "regional_rates_written": (exports.regional_rates_from_tables, rates.REGIONAL_RATES_SQL),
+    "district_rates": (rates.district_rates_from_tables, rates.DISTRICT_RATES_SQL),
+    "rebuilt_subtotals": (offence_series.rebuilt_subtotals_from_tables, offence_series.REBUILT_SUBTOTALS_SQL),
+    "offence_vintages": (offence_series.offence_vintages_from_tables, offence_series.OFFENCE_VINTAGES_SQL),
+    "offence_outliers": (offence_series.offence_outliers_from_tables, offence_series.OFFENCE_OUTLIERS_SQL),
     "regional_rates": (rates.regional_rates_from_tables, rates.REGIONAL_RATES_SQL),
     "filter_funnel": (rates.filter_funnel_from_tables, rates.FILTER_FUNNEL_SQL),
     "rate_ranking": (rates.rate_ranking_from_tables, rates.RATE_RANKING_SQL),
