@@ -7,6 +7,8 @@ import re
 import pytest
 
 from regionstats.plans import audits, rates, shapes, state_map, world_map
+from regionstats.sources import boundaries
+from regionstats.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -28,7 +30,7 @@ def test_funnel_scans_once(spark, data_root):
 
 
 def test_documents_parsed_once_per_branch(spark, data_root):
-    plan = _plan(shapes.boundary_features_from_tables(spark, f"{data_root}/sf0.01"))
+    plan = _plan(boundaries.boundary_features(Tables(spark, f"{data_root}/sf0.01").boundary_docs))
     assert plan.count("from_json(StructField(type,") == 1
 
 
@@ -39,3 +41,14 @@ def test_documents_parsed_once_per_branch(spark, data_root):
 def test_no_python_in_plans(spark, data_root, job):
     plan = _plan(job(spark, f"{data_root}/sf0.01"))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("job", [shapes.ring_vertices_from_tables, state_map.state_boundary_vertices_from_tables])
+def test_rings_read_parsed_documents(spark, data_root, job):
+    plan = _plan(job(spark, f"{data_root}/sf0.001"))
+    assert "boundary_docs.parquet" not in plan and "from_json(StructField(type," not in plan
+
+
+@pytest.mark.parametrize("job", [rates.rate_change_year_over_year_from_tables, rates.banded_rates_history_from_tables])
+def test_yearly_changes_read_the_facts_once(spark, data_root, job):
+    assert len(re.findall(r"^Location: .*offence_counts", _plan(job(spark, f"{data_root}/sf0.001")), re.M)) == 1
