@@ -230,13 +230,13 @@ def similar_documents_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     return similar_documents(documents(spark, tables_dir))
 
 
-def one_of_each_group(docs: DataFrame) -> DataFrame:
+def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near copies: of each group, the row with the least ``doc_id``.
 
-    Rows without words are no copies of each other and all stay. Of rows that repeat a whole
+    Near copies share ``percent`` hundredths of their ``width``-word n-grams, or are linked by such. Rows without words are no copies of each other and all stay. Of rows that repeat a whole
     document, id included, one stays.
     """
-    groups = similar_documents(docs)
+    groups = similar_documents(docs, width, percent)
     gone = _small(groups.filter("doc_id <> component_id").select("doc_id").distinct())
     kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
     repeated = groups.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("_repeated"))
