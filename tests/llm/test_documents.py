@@ -44,16 +44,16 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def plain_groups(rows):
+def plain_groups(rows, width=3, percent=90):
     """Set sizes and least reachable ids by comparing all pairs."""
     sets = []
     for _, text in rows:
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
-        sets.append({tuple(w[i:i + 3]) for i in range(max(len(w) - 2, 1))} if w else set())
+        sets.append({tuple(w[i:i + width]) for i in range(max(len(w) - width + 1, 1))} if w else set())
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and sets[j] and 100 * len(a & sets[j]) >= 90 * len(a | sets[j]):
+            if a and sets[j] and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
                 old, new = group[i], group[j]
                 group = [new if g == old else g for g in group]
     least = {}
@@ -71,10 +71,12 @@ def test_ngram_join_equals_all_pairs(docs, empty):
 
 
 def test_one_document_of_each_group_stays(docs):
+    """Near copies here share 80% of their five-word n-grams."""
     kept = ngram_join.one_of_each_group(docs)
     ids = [r.doc_id for r in kept.collect()]
     assert kept.columns == docs.columns
-    groups = plain_groups(made_up_texts())
+    groups = plain_groups(made_up_texts(), 5, 80)
+    assert groups != plain_groups(made_up_texts(), 5, 90)
     assert set(ids) - {None} == {i for i, _, c in groups if i == c and i >= 0}
     assert ids.count(907) == 1
 
