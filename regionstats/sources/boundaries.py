@@ -9,7 +9,7 @@ a Polygon is wrapped as a MultiPolygon of one polygon.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,23 +30,34 @@ TOPOLOGY = T.StructType([
         T.StructField("type", T.StringType()),
         T.StructField("geometries", T.ArrayType(GEOMETRY)),
     ]))),
-    T.StructField("_corrupt_record", T.StringType()),
 ])
 
 ARCS_TYPE = "array<array<array<bigint>>>"
 SUPPORTED_TYPES = ("Polygon", "MultiPolygon")
 
 
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is one JSON value and nothing else; false for null.
+
+    Spark's parser stops after the first value. The text is therefore parsed as the only
+    element of an array and as the only value of an object: whatever may follow a value in
+    both is white space.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+    value = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "map<string,string>", strict)
+    return F.coalesce((F.size(element) == 1) & (F.size(value) == 1), F.lit(False))
+
+
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``topo`` (the parsed document) and ``valid_json`` to each document row."""
-    topo = F.from_json(F.col(body), TOPOLOGY,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    """Add ``topo`` (the parsed document) and ``valid_json`` to each document row.
+
+    Parts of a valid document that are not of the declared type are null in ``topo``.
+    """
+    parsed = F.struct(F.from_json(F.col(body), TOPOLOGY).alias("topo"), is_json(F.col(body)).alias("valid_json"))
     # Parsing inside a generator evaluates it once per document: filters on the
     # parsed value cannot be pushed below the generator and re-parse the text.
-    out = docs.select("*", F.inline(F.array(F.struct(topo.alias("topo")))))
-    valid = (F.col(body).isNotNull() & F.col("topo").isNotNull()
-             & F.col("topo._corrupt_record").isNull())
-    return out.withColumn("valid_json", F.coalesce(valid, F.lit(False)))
+    return docs.select("*", F.inline(F.array(parsed)))
 
 
 def valid_documents(docs: DataFrame) -> DataFrame:

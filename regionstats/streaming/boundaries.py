@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from regionstats.operators.latest import latest_by_key
-from regionstats.session import new_work_dir
+from regionstats.session import Workspace, new_work_dir
 from regionstats.sources import boundaries as bnd
 from regionstats.sources.tables import BOUNDARY_DOCS, table_path
 from regionstats.streaming.common import read_log, read_stream, run_to_end
@@ -22,19 +22,13 @@ def start_features(stream: DataFrame, features_path: str, quarantine_path: str,
                    checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Parse each batch once; write its features and its quarantine by batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = bnd.parse_documents(batch).persist()
-        try:
-            valid = parsed.filter("valid_json").select(
-                "doc_id", F.col("topo.arcs").alias("arcs"),
-                F.col("topo.transform.scale").alias("scale"),
-                F.col("topo.transform.translate").alias("translate"),
-                F.col("topo.objects").alias("objects"))
-            bnd.features(valid).write.mode("overwrite").parquet(
-                os.path.join(features_path, f"batch_id={batch_id}"))
-            parsed.filter(~F.col("valid_json")).select("doc_id", "path").write.mode(
-                "overwrite").parquet(os.path.join(quarantine_path, f"batch_id={batch_id}"))
-        finally:
-            parsed.unpersist()
+        work = Workspace(batch.sparkSession, "boundary_batches")
+        parsed = work.save(bnd.parse_documents(batch).drop("body"), "parsed")
+        bnd.features(bnd.valid_parsed(parsed)).write.mode("overwrite").parquet(
+            os.path.join(features_path, f"batch_id={batch_id}"))
+        parsed.filter(~F.col("valid_json")).select("doc_id", "path").write.mode(
+            "overwrite").parquet(os.path.join(quarantine_path, f"batch_id={batch_id}"))
+        work.drop()
 
     w = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w

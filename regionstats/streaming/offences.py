@@ -13,7 +13,7 @@ from regionstats.plans.rates import DEFAULT, RateSpec, add_rate, qualifying_fact
 from regionstats.session import new_work_dir
 from regionstats.sources import offences as off
 from regionstats.sources.tables import OFFENCE_COUNTS, table_path
-from regionstats.streaming.common import read_log, read_stream, run_to_end
+from regionstats.streaming.common import COMPACT_EVERY, log_batch, read_log, read_stream, reduced_log, run_to_end
 
 CURRENT_SCHEMA = ("office string, state string, district string, category string, "
                   "type string, period_date date, crimes bigint, loaded_at timestamp_ntz")
@@ -78,22 +78,17 @@ def start_late_rows(stream: DataFrame, totals_path: str, late_path: str, checkpo
 
 
 def start_current(stream: DataFrame, log_path: str, quarantine_path: str, checkpoint: str,
-                  available_now: bool = True) -> list[StreamingQuery]:
-    """Merge arriving rows into the current offence table, kept as a batch log.
+                  available_now: bool = True, compact_every: int = COMPACT_EVERY) -> list[StreamingQuery]:
+    """Merge arriving rows into the current offence table, kept as a compacted batch log.
 
-    Each micro-batch is read once: invalid rows go to the quarantine and
-    valid rows, typed and reduced to one row per key, to the log, both under
-    the batch's id with overwrite, so a replayed batch replaces its own output.
+    Of each micro-batch, invalid rows go to the quarantine and valid rows, typed and reduced
+    to one row per key, to the log, both under the batch's id with overwrite, so a replayed
+    batch replaces its own output.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            off.current_offences(off.typed_offences(batch)).write.mode("overwrite").parquet(
-                os.path.join(log_path, f"batch_id={batch_id}"))
-            off.quarantined_offences(batch).write.mode("overwrite").parquet(
-                os.path.join(quarantine_path, f"batch_id={batch_id}"))
-        finally:
-            batch.unpersist()
+        log_batch(off.typed_offences(batch), batch_id, log_path, CURRENT_SCHEMA, off.current_offences, compact_every)
+        off.quarantined_offences(batch).write.mode("overwrite").parquet(
+            os.path.join(quarantine_path, f"batch_id={batch_id}"))
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
@@ -108,7 +103,7 @@ def quarantine_table(spark: SparkSession, quarantine_path: str) -> DataFrame:
 
 def current_table(spark: SparkSession, log_path: str) -> DataFrame:
     """The current offence table: the newest-arrival reduction over the whole log."""
-    return off.current_offences(read_log(spark, log_path, CURRENT_SCHEMA).drop("batch_id"))
+    return reduced_log(spark, log_path, CURRENT_SCHEMA, off.current_offences)
 
 
 # ---------------------------------------------------------------- from tables

@@ -157,3 +157,14 @@ def test_real_documents_decode_like_plain_json(spark, data_root):
     got = {(r.doc_id, r.arc, r.pos): (r.lon, r.lat) for r in Shapes(docs).arc_points().collect()}
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(want[k], abs=1e-9) for k in want)
+
+
+def test_json_check_is_exact(spark):
+    """One JSON value of any type passes, anything before or after it does not."""
+    good = ["{}", ' {"a":1} \n', "[1]", '"x"', "null", '{"arcs":"none","objects":3}', '"]}"', '{"a":{"b":[1,{}]}}']
+    # deliberately broken texts, made up for this test
+    bad = [None, "", " ", "{", "{'a':1}", '{"a":NaN}', '{"a":1} x', "{} {}", "{}] x", "{}} x", "{},{}", "1],[2",
+           '{},"value":1', "[1,]", "01", "-Infinity", '"a\nb"', "tru"]
+    docs = spark.createDataFrame([(i, "p", t) for i, t in enumerate(good + bad)], "doc_id long, path string, body string")
+    got = {r.doc_id for r in bnd.parse_documents(docs).filter("valid_json").collect()}
+    assert got == set(range(len(good)))

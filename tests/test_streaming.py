@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from regionstats.plans import rates
 from regionstats.sources import offences as off
 from regionstats.sources.cases import case_snapshot
@@ -98,3 +100,44 @@ def test_boundary_stream_keeps_one_copy(spark, data_root):
     got = sb.feature_table(spark, feats)
     cols = ["doc_id", "object_name", "feature_index", "geometry_type"]
     assert _rows(got.select(*cols)) == _rows(boundary_features(docs).select(*cols))
+
+
+def test_compacted_logs_survive_stop_and_restart(spark, data_root):
+    """Four batches, a stop after two and a compaction every second one: the same rows as the batch jobs."""
+    d = f"{data_root}/sf0.001"
+    offences = spark.read.parquet(f"{d}/offence_counts.parquet")
+    # made up for this test: assaults reported again long after their year was closed
+    again = offences.filter("district = 'All' AND type = 'all' AND category = 'assault'")
+    offences = offences.unionByName(again.withColumn("loaded_at", F.expr("TIMESTAMP_NTZ '2099-01-01 00:00:00'")))
+    reports = spark.read.parquet(f"{d}/case_reports.parquet")
+    work = tempfile.mkdtemp(prefix="stream-")
+
+    def path(name):
+        return os.path.join(work, name)
+
+    for half in offences.randomSplit([0.5, 0.5], seed=3):
+        half.repartition(2).write.mode("append").parquet(path("offences"))
+        for q in so.start_current(read_stream(spark, path("offences"), OFFENCE_COUNTS, 1), path("log"),
+                                  path("bad"), path("ckpt"), compact_every=2):
+            run_to_end(q)
+        for q in so.start_late_rows(read_stream(spark, path("offences"), OFFENCE_COUNTS, 1), path("totals"),
+                                    path("late"), path("late_ckpt")):
+            run_to_end(q)
+    assert {"upto=1", "upto=3", "batch_id=3"} <= set(os.listdir(path("log")))
+    want = _rows(off.current_offences(off.typed_offences(offences)))
+    assert _rows(so.current_table(spark, path("log"))) == want
+    assert so.quarantine_table(spark, path("bad")).count() == off.quarantined_offences(offences).count()
+    # the reduced log alone holds the table: readers need no batch before it
+    assert _rows(spark.read.schema(so.CURRENT_SCHEMA).parquet(path("log/upto=3"))) == want
+
+    totals = spark.read.parquet(path("totals"))
+    late = spark.read.parquet(path("late"))
+    assert _rows(late.groupBy("state", late.year.cast("int")).count()) == _rows(
+        totals.filter("n_late > 0").select("state", "year", "n_late"))
+    assert late.count() > 0
+
+    for half in reports.randomSplit([0.5, 0.5], seed=3):
+        half.repartition(2).write.mode("append").parquet(path("reports"))
+        run_to_end(sc.start_snapshot(read_stream(spark, path("reports"), CASE_REPORTS, 1), path("cases"),
+                                     path("case_ckpt"), compact_every=3))
+    assert _rows(sc.snapshot_table(spark, path("cases"))) == _rows(case_snapshot(reports))
