@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import os
 from collections import defaultdict
 
@@ -208,3 +209,86 @@ def test_layer_tables_hold_every_layer(spark, tables_dir):
     assert per["rings"] == world_map.world_boundary_vertices_from_tables(spark, tables_dir).count()
     placed = world.filter("layer IN ('rings', 'labels')").select("x", "y").collect()
     assert all(r.x is not None and r.y is not None for r in placed)
+
+
+def _known(value):
+    return None if value is None or pd.isna(value) else value
+
+
+def test_states_without_rates_or_labels(spark, tables_dir):
+    aliases = dict(pd.read_parquet(f"{tables_dir}/name_aliases.parquet")[["alias", "name"]].itertuples(index=False))
+    names = [(g.get("properties") or {}).get("NAME_1") for _, _, g in _geoms(_docs(tables_dir), "adm1")]
+    shapes_states = {aliases.get(n, n) for n in names} - {None}
+    rate = {r.state: r.crimes_per_10k_population for r in rates.regional_rates_from_tables(spark, tables_dir).collect()}
+    got = [tuple(r) for r in state_map.missing_regions_from_tables(spark, tables_dir).collect()]
+    assert sorted(got) == sorted([("no_data", s) for s in shapes_states if rate.get(s) is None]
+                                 + [("no_shape", s) for s in rate if s not in shapes_states])
+
+    labels = pd.read_parquet(f"{tables_dir}/label_anchors.parquet")
+    usable = set(labels.dropna(subset=["latitude", "longitude"]).state)
+    got = [tuple(r) for r in state_map.label_gaps_from_tables(spark, tables_dir).filter("name IS NOT NULL").collect()]
+    assert sorted(got) == sorted([("shape_without_label", s) for s in shapes_states - usable]
+                                 + [("label_without_shape", s) for s in set(labels.state.dropna()) - shapes_states])
+
+
+def test_country_figures_and_labels(spark, tables_dir):
+    names = {(d, i): (g.get("properties") or {}).get("NAME") for d, i, g in _geoms(_docs(tables_dir), "adm0")}
+    rep = pd.read_parquet(f"{tables_dir}/case_reports.parquet")
+    day = rep[rep.report_date.astype(str) == "2020-10-10"].sort_values("received_at")
+    snap = {r.country: r for r in day.groupby("country").tail(1).itertuples()}
+    active = {n: _known(snap[n].active) if n in snap else None for n in names.values()}
+
+    got = {(r.doc_id, r.feature_index): r for r in world_map.log_scaled_regions_from_tables(spark, tables_dir).collect()}
+    assert got.keys() == names.keys()
+    logs = {n: math.log(a + 0.1) for n, a in active.items() if a is not None and a + 0.1 > 0}
+    lo, hi = min(logs.values()), max(logs.values())
+    for k, n in names.items():
+        want = (logs[n] - lo) / (hi - lo) if n in logs and hi > lo else None
+        assert (got[k].name, got[k].active, got[k].log_position) == (n, active[n], pytest.approx(want, abs=1e-12))
+
+    got = [tuple(r) for r in world_map.world_missing_regions_from_tables(spark, tables_dir).collect()]
+    assert sorted(got) == sorted([("no_data", n) for n in active if n is not None and active[n] is None]
+                                 + [("no_shape", c) for c in snap if c not in active])
+
+    places = {}
+    for p in pd.read_parquet(f"{tables_dir}/gazetteer.parquet").itertuples():
+        if _known(p.name) and _known(p.country) and (p.name not in places or p.country < places[p.name][0]):
+            places[p.name] = (p.country, _known(p.latitude), _known(p.longitude))
+    rated = {(r.doc_id, r.feature_index): r for r in world_map.per_capita_regions_from_tables(spark, tables_dir).collect()}
+    labelled = {(r.doc_id, r.feature_index): r for r in world_map.labelled_regions_from_tables(spark, tables_dir).collect()}
+    assert rated.keys() == labelled.keys() == names.keys()
+    for k, n in names.items():
+        confirmed, people = (_known(snap[n].confirmed), _known(snap[n].population)) if n in snap else (None, None)
+        want = confirmed / people * 10000 if confirmed is not None and people else None
+        index = None if want is None else sum(want >= c for c in (1, 10, 100))
+        for r in (rated[k], labelled[k]):
+            assert (r.rate, r.class_index) == (pytest.approx(want), index)
+            assert r.note == (f"Data is not available in {n}" if want is None and n is not None else None)
+        assert (labelled[k].latitude, labelled[k].longitude) == places.get(n, (None, None, None))[1:]
+        assert labelled[k].label_visible == int((n or "").startswith("Republic of "))
+
+
+def _equal_earth(lon, lat):
+    a1, a2, a3, a4 = 1.340264, -0.081106, 0.000893, 0.003796
+    t = math.asin(math.sqrt(3) / 2 * math.sin(math.radians(lat)))
+    u = 2 * math.sqrt(3) * math.radians(lon) * math.cos(t) / (3 * (9 * a4 * t**8 + 7 * a3 * t**6 + 3 * a2 * t**2 + a1))
+    return u, t * (a4 * t**8 + a3 * t**6 + a2 * t**2 + a1)
+
+
+def test_place_labels_share_the_projection_of_shapes(spark, tables_dir):
+    """Two far vertices give the scale and offset of the map; every place must follow them."""
+    points = [(*_equal_earth(v.lon, v.lat), v.x, v.y)
+              for v in world_map.world_boundary_vertices_from_tables(spark, tables_dir).collect()]
+    fit = []
+    for axis in (0, 1):
+        a, b = min(points, key=lambda p: p[axis]), max(points, key=lambda p: p[axis])
+        scale = (b[axis + 2] - a[axis + 2]) / (b[axis] - a[axis])
+        fit.append((scale, a[axis + 2] - scale * a[axis]))
+    got = world_map.country_label_points_from_tables(spark, tables_dir).collect()
+    assert len(got) == len(pd.read_parquet(f"{tables_dir}/gazetteer.parquet"))
+    for r in got:
+        if r.latitude is None or r.longitude is None:
+            assert r.x is None and r.y is None
+        else:
+            want = [k * p + c for (k, c), p in zip(fit, _equal_earth(r.longitude, r.latitude), strict=True)]
+            assert [r.x, r.y] == pytest.approx(want, abs=1e-6)
