@@ -4,6 +4,8 @@ For every block of the page the density is its characters per tag, adjusted by
 how much of it is link text. The block whose children have the largest sum of
 densities is the core of the content. The least density on the path from there
 to the body is the threshold at which blocks beside the path also belong to it.
+An article or main element around the core is kept whole; in it, the threshold
+only holds for blocks that are mostly links.
 
 Parts that are never main text by their tag, role or class (menus, headers,
 footers, sidebars, notices, adverts, forms, scripts, reader comments) are left
@@ -164,8 +166,8 @@ def density(block: Block, link_share: float) -> float:
     return block.chars / tags * math.log(max(ratio, 1.0) + 1) / math.log(base + 1)
 
 
-def content_blocks(root: Block) -> set[int]:
-    """Identities of the topmost blocks of the main content."""
+def content_blocks(root: Block) -> tuple[set[int], set[int]]:
+    """Identities of the topmost blocks of the main content, and of blocks in them that are no part of it."""
     blocks = _walk(root)
     for block in reversed(blocks):
         if block.parent:
@@ -178,17 +180,20 @@ def content_blocks(root: Block) -> set[int]:
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(dense[id(b)] for b in path)
-    chosen = {id(core)}
-    for below, block in zip(path, path[1:], strict=False):
-        if below.tag in ("article", "main"):
-            break
-        chosen.update(id(c) for c in block.children if c is not below and (
-            dense[id(c)] >= threshold or c.tag in HEADINGS))
-    return chosen
-
-
-def _texts(root: Block, chosen: set[int]) -> list[str]:
-    """Texts of the blocks inside the chosen ones, in page order."""
+    whole = max((i for i, b in enumerate(path) if b.tag in ("article", "main")), default=0)
+    chosen, dropped = {id(path[whole])}, set()
+    for i, (below, block) in enumerate(zip(path, path[1:], strict=False)):
+        for c in block.children:
+            belongs = c is below or dense[id(c)] >= threshold or c.tag in HEADINGS
+            if i >= whole and belongs and c is not below:
+                chosen.add(id(c))
+            elif i < whole and not belongs and 2 * c.link_chars > c.chars:
+                dropped.add(id(c))
+    return chosen, dropped
+
+
+def _texts(root: Block, chosen: set[int], dropped: set[int]) -> list[str]:
+    """Texts of the blocks inside the chosen ones, without the dropped ones, in page order."""
     out: list[str] = []
     parts: list[str] = []
 
@@ -207,7 +212,8 @@ def _texts(root: Block, chosen: set[int]) -> list[str]:
             stack.pop()
         elif isinstance(part, Block):
             flush()
-            stack.append((part, inside or id(part) in chosen, iter(part.texts)))
+            if id(part) not in dropped:
+                stack.append((part, inside or id(part) in chosen, iter(part.texts)))
         elif inside:
             parts.append(part)
     return out
@@ -218,7 +224,7 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     root = parse(page)
-    return "\n".join(_texts(root, content_blocks(root)))
+    return "\n".join(_texts(root, *content_blocks(root)))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

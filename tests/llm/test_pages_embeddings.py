@@ -59,6 +59,16 @@ def test_main_text():
     assert page_text.main_text("<div>" * 3000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize(("long", "short"), [((8, 600), (8, 300)), ((5, 500), (3, 150))])
+@pytest.mark.parametrize("group", ["section", "div"])
+def test_all_sections_of_an_article_stay(group, long, short):
+    parts = [[f"{name}{i} ".ljust(size, "x") for i in range(n)] for name, (n, size) in (("long", long), ("short", short))]
+    sections = "".join(f"<{group}><h2>Part</h2>{''.join(f'<p>{t}</p>' for t in part)}</{group}>" for part in parts)
+    links = "<ul>" + "<li><a href=/x>Another page</a></li>" * 5 + "</ul>"
+    page = f"<body><article><h1>Title</h1>{sections}{links}</article><div>Imprint</div></body>"
+    assert page_text.main_text(page).split("\n") == ["Title", "Part", *parts[0], "Part", *parts[1]]
+
+
 def test_page_rows_stay(spark):
     rows = [(1, "u", PAGE), (1, "u", PAGE), (2, None, None)]
     got = page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
