@@ -9,7 +9,7 @@ only holds for blocks that are mostly links.
 
 Parts that are never main text by their tag, role or class (menus, headers,
 footers, sidebars, notices, adverts, forms, scripts, reader comments) are left
-out before densities are computed.
+out before densities are computed, unless they wrap the main text.
 """
 
 from __future__ import annotations
@@ -40,14 +40,15 @@ SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
             "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 LEFT_OUT = frozenset("head nav footer aside form button select dialog menu search svg object audio video canvas".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-LEFT_OUT_ROLES = re.compile(r"""\brole\s*=\s*["']?(navigation|banner|contentinfo|complementary|search|dialog|alert)\b|"""
-                            r"""\bhidden\b(?!\s*=\s*["']?until)|\baria-hidden\s*=\s*["']?true""", re.I)
+LEFT_OUT_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert".split())
 #: Words of a class or id that mark a part beside the main text.
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted "
     "promotion related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
-NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Words that make a name tell what is around or missing, as in "has-sidebar" and "no-comments".
+ABOUT_OTHERS = frozenset("has no with without".split())
+ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW_TEXT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S | re.I)
@@ -56,10 +57,10 @@ TOKEN = re.compile(
 class Block:
     """A block element with what it and everything in it add up to."""
 
-    __slots__ = ("children", "chars", "link_chars", "link_tags", "parent", "tag", "tags", "texts")
+    __slots__ = ("beside", "children", "chars", "link_chars", "link_tags", "parent", "tag", "tags", "texts")
 
-    def __init__(self, tag: str, parent: Block | None):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: Block | None, beside: bool = False):
+        self.tag, self.parent, self.beside = tag, parent, beside
         self.children: list[Block] = []
         self.texts: list[str | Block] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
@@ -70,20 +71,24 @@ def _is_left_out(tag: str, attributes: str, inside_article: bool) -> bool:
         return True
     if not attributes or tag in ("body", "html", "article", "main"):
         return False
-    if LEFT_OUT_ROLES.search(attributes):
+    values: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value).strip().lower())
+    if (values.get("hidden", "until-found") != "until-found" or values.get("aria-hidden") == "true"
+            or LEFT_OUT_ROLES.intersection(values.get("role", "").split()[:1])):
         return True
-    return any(LEFT_OUT_NAMES.intersection(re.split(r"[^a-z]+", "".join(m).lower()))
-               for m in NAMES.findall(attributes))
+    names = (set(re.split(r"[^a-z]+", name)) for key in ("class", "id") for name in values.get(key, "").split())
+    return any(words & LEFT_OUT_NAMES and not words & ABOUT_OTHERS for words in names)
 
 
 def parse(page: str) -> Block:
     """The tree of blocks, without the parts that are never main text."""
     root = Block("body", None)
-    at, open_tags, links, skip = root, [], 0, 0
+    at, open_tags, links = root, [], 0
     position = 0
 
     def text(raw: str) -> None:
-        if raw and not skip:
+        if raw:
             words = html.unescape(raw)
             at.texts.append(words)
             size = len("".join(words.split()))
@@ -91,9 +96,8 @@ def parse(page: str) -> Block:
             at.link_chars += size * (links > 0)
 
     def close(index: int) -> None:
-        nonlocal at, links, skip
-        for tag, block, left_out in reversed(open_tags[index:]):
-            skip -= left_out
+        nonlocal at, links
+        for tag, block in reversed(open_tags[index:]):
             links -= tag == "a"
             if block:
                 at = block.parent
@@ -125,24 +129,23 @@ def parse(page: str) -> Block:
             close(i)
         if tag in SIBLINGS and (i := last(*SIBLINGS[tag])) >= 0:
             close(i)
-        if not skip:
-            at.tags += 1
-            at.link_tags += tag == "a"
-            if tag == "br":
-                at.texts.append(" ")
+        at.tags += 1
+        at.link_tags += tag == "a"
+        if tag == "br":
+            at.texts.append(" ")
         if tag in VOID or attributes.endswith("/") and tag not in BLOCKS and tag != "a":
             continue
         left_out = _is_left_out(tag, attributes, last({"article", "main"}) >= 0)
         block = None
-        if tag in BLOCKS and not skip and not left_out:
-            block = Block(tag, at)
+        if tag in BLOCKS or left_out:
+            block = Block(tag, at, left_out)
             at.children.append(block)
             at.texts.append(block)
             at = block
-        open_tags.append((tag, block, left_out))
-        skip += left_out
+        open_tags.append((tag, block))
         links += tag == "a"
     text(page[position:])
+    _leave_out(root)
     return root
 
 
@@ -155,6 +158,41 @@ def _walk(root: Block) -> list[Block]:
     return out
 
 
+def _leave_out(root: Block) -> None:
+    """Take the parts beside the main text out of the tree, but none that wraps the main text.
+
+    That is one around a main element, around the longest article if all articles are in such parts
+    and no more text is outside them, or, on pages without either, a form or named part with most of
+    the unlinked text. An article elsewhere tells that a longer part, such as comments, is none.
+    """
+    blocks = _walk(root)
+    plain = {id(b): b.chars - b.link_chars for b in blocks}
+    inside: dict[int, bool] = {}
+    outside = 0
+    for b in blocks:
+        inside[id(b)] = b.beside or b.parent is not None and inside[id(b.parent)]
+        outside += 0 if inside[id(b)] else plain[id(b)]
+    for b in reversed(blocks):
+        if b.parent:
+            plain[id(b.parent)] += plain[id(b)]
+    articles = [b for b in blocks if b.tag in ("article", "main") and plain[id(b)]]
+    wrapped = [b for b in articles if b.tag == "main"]
+    if not wrapped and articles and all(inside[id(b)] for b in articles):
+        longest = max(articles, key=lambda b: plain[id(b)])
+        wrapped = [longest] if plain[id(longest)] >= outside else []
+    if not wrapped and all(inside[id(b)] for b in articles):
+        wrapped = [b for b in blocks if b.beside and (b.tag == "form" or b.tag not in LEFT_OUT | {"header"})
+                   and 2 * plain[id(b)] > plain[id(root)]]
+    around = {id(b) for b in wrapped}
+    for b in reversed(blocks):
+        if id(b) in around:
+            b.beside = False
+            around.add(id(b.parent))
+    for b in {id(b.parent): b.parent for b in blocks if b.beside}.values():
+        b.children = [c for c in b.children if not c.beside]
+        b.texts = [t for t in b.texts if isinstance(t, str) or not t.beside]
+
+
 def density(block: Block, link_share: float) -> float:
     """Characters per tag, scaled by a logarithm whose base grows with link text."""
     if not block.chars:

@@ -69,6 +69,25 @@ def test_all_sections_of_an_article_stay(group, long, short):
     assert page_text.main_text(page).split("\n") == ["Title", "Part", *parts[0], "Part", *parts[1]]
 
 
+@pytest.mark.parametrize("wrapper", [
+    'div class="overflow-hidden"', 'div style="overflow:hidden"', 'div aria-hidden="false"', 'div class="content-sidebar-wrap"',
+    "div class=has-sidebar", 'div id="no-comments"', "form action=/", "div hidden", "section role=dialog"])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_parts_around_the_main_text_stay(wrapper, inner):
+    page = (f"<body><nav><a href=/>Home</a></nav><{wrapper}><{inner}><p>First paragraph of the text.</p><p>Second one.</p></{inner}>"
+            f"<div class=sidebar>More to read</div></{wrapper.split()[0]}><footer>Imprint</footer>")
+    assert page_text.main_text(page) == "First paragraph of the text.\nSecond one."
+
+
+def test_parts_beside_the_main_text_go():
+    article = "<article><p>A short text.</p></article>"
+    for part in ("div hidden", "div aria-hidden=true", "div role=alert", 'div class="post comments"', "form", "aside"):
+        page = f"<body>{article}<{part}><p>{'Longer than the article. ' * 20}</p></{part.split()[0]}>"
+        assert page_text.main_text(page) == "A short text."
+    teaser = "<div><p>The text of a page without an article.</p></div><div class=related><article>Read this</article></div>"
+    assert page_text.main_text(teaser) == "The text of a page without an article."
+
+
 def test_page_rows_stay(spark):
     rows = [(1, "u", PAGE), (1, "u", PAGE), (2, None, None)]
     got = page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
