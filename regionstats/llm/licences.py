@@ -5,7 +5,8 @@ MinHash values over five-word shingles; each value is a band of its own, and one
 equal band makes a template a candidate. With ``BANDS`` bands, a window that holds
 just one shingle of a template among ``WINDOW - 4`` still meets it with a probability
 of more than 0.9999. The share of the template's shingles that stand near the window
-then decides.
+then decides. A template of fewer than five words is one shingle of its own length,
+looked for among the runs of that length.
 
 A window without any shingle of a template can't share a band with one, so bands are
 computed only for the others.
@@ -19,22 +20,40 @@ from pyspark.sql import functions as F
 from regionstats.llm.tables import documents
 
 SHINGLE, WINDOW, STEP, BANDS, CONTAINMENT = 5, 16, 8, 128, 0.8
-#: Wording of common licence notices by SPDX identifier.
+#: Wording of common licence notices by SPDX identifier, and of the notice that reserves all rights.
 TEMPLATES = {
+    "AGPL": ["licensed under the GNU Affero General Public License",
+             "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
+    "All-Rights-Reserved": ["All rights reserved"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0",
+                     "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0",
+                        "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0",
+                        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0",
+                     "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0",
+                     "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC0-1.0": ["CC0 1.0", "Licensed under CC0", "Released under CC0",
+                "has waived all copyright and related or neighboring rights to"],
     "GPL": ["licensed under the GNU General Public License",
             "under the terms of the GNU General Public License as published by the Free Software Foundation"],
     "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted"],
+    "LGPL": ["licensed under the GNU Lesser General Public License",
+             "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+             "under the terms of the GNU Library General Public License as published by the Free Software Foundation"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files"],
     "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
+    "Unlicense": ["Released under the Unlicense", "Licensed under the Unlicense",
+                  "This is free and unencumbered software released into the public domain"],
 }
 
 
@@ -47,11 +66,11 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _shingles(words: Column) -> Column:
-    """Hashes of all runs of five words, by place; none in a shorter text."""
-    return F.when(F.size(words) >= SHINGLE, F.transform(
-        F.sequence(F.lit(1), F.size(words) - (SHINGLE - 1)),
-        lambda i: F.xxhash64(*[F.get(words, i + (k - 1)) for k in range(SHINGLE)]))).otherwise(F.array().cast("array<long>"))
+def _shingles(words: Column, width: int = SHINGLE) -> Column:
+    """Hashes of all runs of ``width`` words, by place; none in a shorter text."""
+    return F.when(F.size(words) >= width, F.transform(
+        F.sequence(F.lit(1), F.size(words) - (width - 1)),
+        lambda i: F.xxhash64(*[F.get(words, i + (k - 1)) for k in range(width)]))).otherwise(F.array().cast("array<long>"))
 
 
 def _bands(shingles: Column) -> Column:
@@ -60,11 +79,14 @@ def _bands(shingles: Column) -> Column:
 
 
 def template_table(spark: SparkSession, templates: dict[str, list[str]]) -> DataFrame:
-    """``(licence, template, wording)``: distinct shingles of each template."""
+    """``(licence, template, width, wording)``: distinct shingles of each template and their number of words."""
     rows = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(i).alias("template"), F.lit(text).alias("text"))
                      for name, texts in sorted(templates.items()) for i, text in enumerate(texts)])
-    return spark.range(1).select(F.inline(rows)).select(
-        "licence", "template", F.array_distinct(_shingles(_words(F.col("text")))).alias("wording")).filter(F.size("wording") > 0)
+    words = F.col("words")
+    wording = F.coalesce(*[F.when(F.size(words) >= width, _shingles(words, width)) for width in range(SHINGLE, 0, -1)])
+    return (spark.range(1).select(F.inline(rows)).withColumn("words", _words(F.col("text"))).filter(F.size(words) > 0)
+            .select("licence", "template", F.least(F.size(words), F.lit(SHINGLE)).alias("width"),
+                    F.array_distinct(wording).alias("wording")))
 
 
 def licence_notices(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
@@ -73,15 +95,16 @@ def licence_notices(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES
 
     ``notices`` counts the templates found, ``first_word`` is the place of the earliest shared shingle
     (from 0) and ``containment`` the largest share of a template's shingles. Words are runs of ASCII
-    letters and digits in lower case. Null, empty and short texts have no notice. Rows that repeat a
-    ``doc_id`` are reported together. Templates of fewer than five words find nothing.
+    letters and digits in lower case. Null and empty texts have no notice. Rows that repeat a
+    ``doc_id`` are reported together.
     """
     known = template_table(docs.sparkSession, templates)
-    wording = [r.s for r in known.select(F.explode("wording").alias("s")).distinct().collect()]
+    runs = known.select("width", F.explode("wording").alias("s")).distinct().collect()
+    wording, widths = [r.s for r in runs], sorted({r.width for r in runs})
     hit = F.filter(F.transform("shingles", lambda s, i: F.struct(i.alias("at"), s.alias("shingle"))),
                    lambda x: x.shingle.isin(wording))
     found = (docs.select("doc_id", _once(_words(F.col("text"))).alias("words"))
-             .select("doc_id", _once(_shingles(F.col("words"))).alias("shingles"))
+             .select("doc_id", F.explode(F.array(*[_shingles(F.col("words"), w) for w in widths])).alias("shingles"))
              .filter(F.exists("shingles", lambda s: s.isin(wording)))
              .select("doc_id", "shingles", _once(hit).alias("hits")))
     # windows start at every STEP-th word; those that hold a hit

@@ -181,6 +181,19 @@ def test_licence_notices(spark, docs, empty):
     assert licences.licence_notices(empty).collect() == []
 
 
+def test_each_licence_is_told_from_the_others(spark):
+    notices = [(name, text) for name, texts in licences.TEMPLATES.items() for text in texts]
+    notices += [("All-Rights-Reserved", "All rights reserved."), ("CC0-1.0", "CC0 1.0 Universal"),
+                ("LGPL", "you can redistribute it under the terms of the GNU Lesser General Public License as published by the "
+                         "Free Software Foundation; either version 2.1"),
+                ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."), ("AGPL", "Licensed under the GNU Affero General Public License v3"),
+                ("Unlicense", "This is free and unencumbered software released into the public domain.")]
+    filler = " ".join(f"word{i}" for i in range(21))
+    rows = [(2 * i + k, f"{filler} {text} {filler}" if k else text) for i, (_, text) in enumerate(notices) for k in (0, 1)]
+    got = licences.licence_notices(spark.createDataFrame([*rows, (-1, "all rights"), (-2, "reserved all rights")], "doc_id long, text string"))
+    assert sorted((r.doc_id, r.licence) for r in got.collect()) == [(i, notices[i // 2][0]) for i, _ in rows]
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer files")
 def test_languages_of_held_out_documents(spark, data_root, docs):
     table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
