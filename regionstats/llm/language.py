@@ -26,7 +26,7 @@ from regionstats.llm.tables import documents
 from regionstats.llm.words import WIDE_LETTERS, HashSlots, combine, mix, spelled, word_batches
 
 UNKNOWN = "und"
-#: At most so many labelled texts of a language are learned from, each of at most so many characters.
+#: At most so many labelled texts of a language are learned from, and so many characters of each.
 TRAINING_ROWS = 200
 TRAINING_CHARS = 20_000
 ROUNDS = 3
@@ -226,16 +226,16 @@ def train(docs: DataFrame, vocabulary_file: str, rows: int = TRAINING_ROWS) -> L
     """Fit a model to a bounded sample of the documents that have ``lang`` and are not held out.
 
     The sample takes up to ``rows`` documents of each language, in an order that depends on their
-    ids alone; texts of more than ``TRAINING_CHARS`` characters are not taken.
+    ids alone; of a longer text, the first ``TRAINING_CHARS`` characters are taken.
     """
-    usable = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= TRAINING_CHARS)
+    usable = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()
                          & ~F.coalesce(held_out(F.col("doc_id")), F.lit(True)))
     order = F.xxhash64(F.lit("language"), "doc_id")
     share = usable.groupBy("lang").agg(F.count("*").alias("n"))
     # twice the wanted share by hash first, so that only few texts are sorted
     picked = (usable.join(F.broadcast(share), "lang")
               .filter(F.pmod(order, F.lit(1_000_003)) * F.col("n") <= 2 * rows * 1_000_003)
-              .select("lang", "text", order.alias("order")))
+              .select("lang", F.substring("text", 1, TRAINING_CHARS).alias("text"), order.alias("order")))
     sample = [(r.lang, r.text) for r in picked.groupBy("lang").agg(
         F.slice(F.sort_array(F.collect_list(F.struct("order", "text"))), 1, rows).alias("rows"))
         .select("lang", F.explode("rows.text").alias("text")).collect()]
@@ -283,8 +283,14 @@ def predict_languages(docs: DataFrame, vocabulary_file: str | None = None) -> Da
 
 
 def in_a_known_language(docs: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
-    """The rows of ``docs`` whose text has a language, with all their columns."""
+    """The rows of ``docs`` whose text has a language, with all their columns.
+
+    Null texts and those without a letter have none. Where no row tells its language, every
+    text with a letter stays.
+    """
     model = train(docs, _vocabulary(vocabulary_file))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return _with_language(docs, model).filter(F.col("_lang") != UNKNOWN).drop("_lang", "_score")
 
 

@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from regionstats.llm import decontamination, language, licences, mixing, ngram_join, quality, token_files
 
@@ -203,6 +204,18 @@ def test_languages_of_held_out_documents(spark, data_root, docs):
     assert odd[900].lang_pred == odd[901].lang_pred == "und" and odd[900].score == 0
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer files")
+def test_languages_of_long_and_unlabelled_texts(spark):
+    texts = {"en": "the river and the stone were blue in the light of the morning ", "de": "der Wald und das Haus waren nicht weit von hier "}
+    rows = [(i, texts[lang] * (500 if lang == "de" else 5), lang) for i in range(40) for lang in [("en", "de")[i % 2]]]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert all(r.lang_pred == ("en", "de")[r.doc_id % 2] for r in language.predict_languages(labelled).collect())
+    rest = spark.createDataFrame([(100, None, None), (101, "12 + 3", None), (102, "один", None)], labelled.schema)
+    for docs in (labelled.withColumn("lang", F.lit(None).cast("string")), labelled.filter("lang = 'de'"), labelled):
+        kept = language.in_a_known_language(docs.unionByName(rest))
+        assert sorted(r.doc_id for r in kept.collect()) == sorted([r.doc_id for r in docs.collect()] + [102])
+
+
 def test_lattice_sums_all_segmentations():
     pieces = language.piece_table(["a", "b", "ab", "▁", "▁a"])
     rng = np.random.default_rng(1)
