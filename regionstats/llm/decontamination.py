@@ -109,14 +109,14 @@ def search_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
     ``_spans`` holds first and last places of runs of hit words in turn. Words are runs of
     ASCII letters and digits and of all characters beyond ASCII, in lower case. Items
-    without words or without an id are not searched.
+    without words are not searched; those without an id mark words, but add nothing to ``_items``.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string")).dropna()
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string")).dropna(subset="text")
     parts = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // (6 * part_words)) or 1
     out = docs.withColumns({"_spans": F.array().cast("array<long>"), "_items": F.array().cast("array<string>")})
     place = docs.columns.index("text")
     for part in range(parts):
-        rows = items.filter(F.pmod(F.xxhash64("item"), F.lit(parts)) == part).collect()
+        rows = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
         names = np.array([r.item for r in rows], dtype=object)
         shared = docs.sparkSession.sparkContext.broadcast((names, _tables([r.text for r in rows], window)))
 
@@ -134,7 +134,8 @@ def search_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                                 own = row == r
                                 last = np.unique(ends[own]) - w.bounds[r]
                                 spans[w.first_row + r] += np.stack((last - n + 1, last), 1).ravel().tolist()
-                                found[w.first_row + r] += names[np.unique(p.owner[which[own]])].tolist()
+                                items = names[np.unique(p.owner[which[own]])].tolist()
+                                found[w.first_row + r] += [item for item in items if item is not None]
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[:-2], pa.array(spans, pa.list_(pa.int64())),
                      pa.array(found, pa.list_(pa.string()))], schema=batch.schema)
@@ -180,7 +181,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no passage of the benchmark, with their columns."""
     clean = search_items(docs.withColumn("text", F.col("text").cast("string")), benchmark)
-    return clean.filter(F.size("_items") == 0).drop("_spans", "_items")
+    return clean.filter(F.size("_spans") == 0).drop("_spans", "_items")
 
 
 def contamination_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

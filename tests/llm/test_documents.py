@@ -122,14 +122,14 @@ def test_benchmark_search_equals_brute_force(spark, docs, empty, part_words):
     windows: dict[tuple, set] = {}
     for i, t in items:
         w = split(t)
-        for k in range(max(len(w) - 9, 1) if w and i is not None else 0):
-            windows.setdefault(tuple(w[k:k + 10]), set()).add(str(i))
+        for k in range(max(len(w) - 9, 1) if w else 0):
+            windows.setdefault(tuple(w[k:k + 10]), set()).update([] if i is None else [str(i)])
     want = []
     for i, t in made_up_texts():
         w, hit, found = split(t), set(), set()
         for n in {len(x) for x in windows}:
             for k in range(len(w) - n + 1):
-                if own := windows.get(tuple(w[k:k + n])):
+                if (own := windows.get(tuple(w[k:k + n]))) is not None:
                     hit.update(range(k, k + n))
                     found |= own
         want.append((-1 if i is None else i, len(w), len(hit), len(found)))
@@ -146,6 +146,8 @@ def test_benchmark_search_equals_brute_force(spark, docs, empty, part_words):
         assert clean == {hashlib.sha256(b"").hexdigest()}
         assert decontamination.contamination(empty, benchmark).collect() == []
         assert decontamination.without_contaminated(docs, benchmark).columns == docs.columns
+        unnamed = benchmark.filter("item_id is null")
+        assert decontamination.without_contaminated(docs, unnamed).filter(F.lower("text").contains(long[0].lower() + " ")).isEmpty()
 
 
 def test_mix_keeps_all_and_meets_the_limit(spark, empty):
