@@ -7,7 +7,9 @@ group are equal. Texts are only ever compared byte by byte, never by a digest.
 Most texts are alone after the first digit, so later rounds move only the rest of
 copies and of texts that begin alike. Digits grow eightfold, which keeps the number
 of rounds logarithmic in the length of the longest copy. A group's size is counted
-before the shuffle, so a text with very many copies is one row from each task.
+before the shuffle, so a text with very many copies is one row from each task. Texts
+meet the sizes of their groups by a hash join, which moves every text once and sorts none;
+adaptive execution splits a group that is much larger than others.
 """
 
 from __future__ import annotations
@@ -59,7 +61,7 @@ def exact_copies(docs: DataFrame, first_digit: int = FIRST_DIGIT) -> DataFrame:
         groups = work.save(groups.withColumn("next", F.monotonically_increasing_id()), "groups")
         goes_on = F.octet_length("digit") == width
         rest = F.when(F.col("next").isNotNull() & goes_on, F.substring("bytes", width + 1, WHOLE))
-        split = work.save(cut.join(groups, ["group", "digit"], "left").select(
+        split = work.save(cut.join(groups.hint("shuffle_hash"), ["group", "digit"], "left").select(
             "row", "next", "size", F.monotonically_increasing_id().alias("place"), rest.alias("bytes")), "rows")
         rounds.append(split.filter("bytes IS NULL").select(
             "row", F.when(F.col("next").isNotNull(), F.struct(F.lit(width).alias("width"), "next")).alias("group"),
