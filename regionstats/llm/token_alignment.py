@@ -1,7 +1,7 @@
 """Alignment of two tokenizers over the same texts, by the places where tokens end.
 
 The ends of both token lists are sorted byte offsets. Each end of the shorter list is sought in the longer
-one by galloping: steps that double from the last place found, then binary search within the last step.
+one by galloping: steps that double, then binary search within the last step.
 Ends found in both lists cut the text into groups; the ranks of two neighbouring ends give the tokens of the
 other list that overlap the token between them.
 
@@ -18,10 +18,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -43,52 +42,125 @@ _SOLID[[*range(0x09, 0x0E), *range(0x1C, 0x21)]] = False
 SPACE_MIDDLES = (0xC2, 0x9A, 0x80, 0x81)
 
 
-def gallop(short: list[int], long: list[int]) -> list[int]:
-    """For every value of ``short``, how many values of ``long`` are less; both lists ascend."""
-    ranks, at, size = [], 0, len(long)
-    for x in short:
-        low = high = at
-        step = 1
-        while high < size and long[high] < x:
-            low = high + 1
-            high += step
-            step *= 2
-        at = bisect_left(long, x, low, min(high, size))
-        ranks.append(at)
-    return ranks
+def gallop(values: np.ndarray, into: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """For every value, the first place from ``start`` on where ``into``, which ascends, is not less.
+
+    Steps from ``start`` double until they pass the value; binary search goes on within the last step. All values
+    take their steps together. The last place of ``into`` is the last answer.
+    """
+    low, high, step = start.copy(), start.copy(), 1
+    live = np.flatnonzero(into[high] < values)
+    while len(live):
+        low[live] = high[live] + 1
+        high[live] = np.minimum(high[live] + step, len(into) - 1)
+        live = live[into[high[live]] < values[live]]
+        step *= 2
+    live = np.flatnonzero(low < high)
+    while len(live):
+        middle = (low[live] + high[live]) // 2
+        less = into[middle] < values[live]
+        low[live[less]], high[live[~less]] = middle[less] + 1, middle[~less]
+        live = live[low[live] < high[live]]
+    return low
+
+
+class Strings(NamedTuple):
+    """Byte strings by number."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, strings: list[bytes]) -> Strings:
+        sizes = np.fromiter(map(len, strings), np.int64, len(strings))
+        return cls(np.frombuffer(b"".join(strings), np.uint8), np.cumsum(sizes) - sizes, sizes)
+
+    def joined(self, numbers: np.ndarray) -> np.ndarray:
+        """The bytes of those strings, one after another."""
+        sizes = self.sizes[numbers]
+        return self.data[np.arange(sizes.sum()) + np.repeat(self.starts[numbers] - (np.cumsum(sizes) - sizes), sizes)]
+
+
+def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sums of ``values`` between neighbouring ``bounds``."""
+    return np.diff(np.concatenate(([0], np.cumsum(values)))[bounds])
+
+
+class Tokens(NamedTuple):
+    """Token ids of some pieces of text: piece ``i`` has ``ids[bounds[i]:bounds[i + 1]]``."""
+
+    ids: np.ndarray
+    bounds: np.ndarray
+    strings: Strings
+
+    @classmethod
+    def of(cls, lists: list[list[int]], strings: Strings) -> Tokens:
+        bounds = np.concatenate(([0], np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)))))
+        return cls(np.fromiter(chain.from_iterable(lists), np.int64, int(bounds[-1])), bounds, strings)
+
+    def give_back(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Whether the tokens of each piece have its bytes."""
+        sizes = _sums(self.strings.sizes[self.ids], self.bounds)
+        same = sizes == np.diff(offsets)
+        differ = self.strings.joined(self.ids[np.repeat(same, np.diff(self.bounds))]) != data[np.repeat(same, np.diff(offsets))]
+        same[np.repeat(np.flatnonzero(same), sizes[same])[differ]] = False
+        return same
+
+    def without(self, bad: np.ndarray) -> Tokens:
+        """The same with no tokens in the ``bad`` pieces."""
+        n = np.diff(self.bounds)
+        return Tokens(self.ids[~np.repeat(bad, n)], np.concatenate(([0], np.cumsum(np.where(bad, 0, n)))), self.strings)
 
 
 class Aligned(NamedTuple):
-    """``links`` are all pairs of overlapping tokens, by place; ``groups`` ends of groups, exclusive, in both lists."""
+    """Links of overlapping tokens and ends of groups, for pieces of text in turn.
+
+    Piece ``i`` has ``pairs[bounds[i]:bounds[i + 1]]``, each ``a << 32 | b``, ``n_groups[i]`` and ``groups[i]``.
+    """
 
-    links: list[tuple[int, int]]
-    groups: list[tuple[int, int]]
+    pairs: np.ndarray
+    bounds: np.ndarray
+    n_groups: np.ndarray
+    groups: list[bytes]
 
 
-def align(ends_a: list[int], ends_b: list[int]) -> Aligned:
-    """Align two token lists of the same bytes by the offsets where their tokens end."""
-    turned = len(ends_a) > len(ends_b)
-    short, long = (ends_b, ends_a) if turned else (ends_a, ends_b)
-    links, groups, first = [], [], 0
-    for i, rank in enumerate(gallop(short, long)):
-        links += [(i, k) for k in range(first, rank + 1)]
-        first = rank
-        if long[rank] == short[i]:
-            first = rank + 1
-            groups.append((i + 1, first))
-    if turned:
-        links, groups = [(b, a) for a, b in links], [(b, a) for a, b in groups]
-    return Aligned(links, groups)
+@lru_cache(maxsize=1)
+def _numbers(size: int) -> Strings:
+    """Numbers below ``size`` as text, with a comma."""
+    return Strings.of([b"%d," % i for i in range(size)])
 
 
-class Piece(NamedTuple):
-    """A piece of text as both tokenizers see it: ``pairs`` holds ``a << 32 | b`` of every link."""
+def align(a: Tokens, b: Tokens) -> Aligned:
+    """Align two token lists of the same pieces of text by the places where their tokens end.
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    pairs: list[int]
+    In ``groups`` each group ends with a semicolon.
+    """
+    short, long = (b, a) if len(a.ids) > len(b.ids) else (a, b)
+    ends, all_ends = (np.cumsum(x.strings.sizes[x.ids]) for x in (short, long))
+    rank = gallop(ends, all_ends, np.repeat(long.bounds[:-1], np.diff(short.bounds)))
+    common = all_ends[rank] == ends if len(ends) else np.zeros(0, dtype=bool)
+
+    first = np.concatenate(([0], (rank + common)[:-1]))[:len(rank)]
+    n = rank - first + 1
+    i = np.repeat(np.arange(len(rank)), n)
+    k = np.arange(n.sum()) + np.repeat(first - (np.cumsum(n) - n), n)
+    i, k = (k, i) if short is b else (i, k)
+
+    group = np.cumsum(common) - common
+    all_groups = np.searchsorted(rank[common], np.arange(len(long.ids)))
+    group_a, group_b = (all_groups, group) if short is b else (group, all_groups)
+    side = np.concatenate((2 * group_a, 2 * group_b + 1))
+    order = np.argsort(side, kind="stable")
+    numbers, side = np.concatenate((a.ids, b.ids))[order], side[order]
+    names = _numbers(max(len(a.strings.sizes), len(b.strings.sizes)))
+    text, ends = names.joined(numbers), np.cumsum(names.sizes[numbers])
+    last = np.flatnonzero(np.diff(side, append=-1))
+    text[ends[last] - 1] = np.where(side[last] % 2, ord(";"), ord("|"))
+    cuts = np.concatenate(([0], ends))[a.bounds + b.bounds].tolist()
+    text = text.tobytes()
+    return Aligned(a.ids[i] << 32 | b.ids[k], np.concatenate(([0], np.cumsum(n)))[short.bounds],
+                   _sums(common, short.bounds), [text[x:y] for x, y in pairwise(cuts)])
 
 
 class Tokenizers:
@@ -105,32 +177,20 @@ class Tokenizers:
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         letters = {chr(x): x for x in printable}
         letters |= {chr(0x100 + i): x for i, x in enumerate(x for x in range(256) if x not in letters.values())}
-        size = self.a.get_vocab_size()
-        names = [self.a.id_to_token(i) or "" for i in range(size)]
-        self.bytes_a = [bytes(letters[c] for c in name) if all(c in letters for c in name) else name.encode()
-                        for name in names]
+        names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
+        self.strings_a = Strings.of([bytes(letters[c] for c in name) if all(c in letters for c in name) else name.encode()
+                                     for name in names])
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.bytes_b = [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p)
-                        else p.replace("▁", " ").encode() for p in pieces]
+        self.strings_b = Strings.of([bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p)
+                                     else p.replace("▁", " ").encode() for p in pieces])
         self.space = self.b.piece_to_id("▁")
 
-    def pieces(self, texts: list[str]) -> Iterator[Piece | None]:
-        """Every text, which starts with a space, aligned; None where the tokens don't give back its bytes."""
-        found_a = self.a.encode_batch_fast(texts, add_special_tokens=False)
+    def encode(self, texts: list[str]) -> tuple[Tokens, Tokens]:
+        """Both tokenizers' ids of texts that start with a space."""
+        a = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
         # the tokenizer adds the first space by itself, but none to an empty text
-        found_b = self.b.encode([t[1:] for t in texts], num_threads=1)
-        for text, a, b in zip(texts, found_a, found_b, strict=True):
-            a, b = a.ids, b or [self.space]
-            parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-            if not b"".join(parts_a) == b"".join(parts_b) == text.encode():
-                yield None
-                continue
-            found = align(*(np.cumsum([len(p) for p in parts]).tolist() for parts in (parts_a, parts_b)))
-            groups, i, k = [], 0, 0
-            for next_i, next_k in found.groups:
-                groups.append(f"{','.join(map(str, a[i:next_i]))}|{','.join(map(str, b[k:next_k]))}")
-                i, k = next_i, next_k
-            yield Piece(len(a), len(b), len(groups), ";".join(groups), [a[x] << 32 | b[y] for x, y in found.links])
+        b = [ids or [self.space] for ids in self.b.encode([t[1:] for t in texts], num_threads=1)]
+        return Tokens.of(a, self.strings_a), Tokens.of(b, self.strings_b)
 
 
 @lru_cache(maxsize=1)
@@ -157,11 +217,6 @@ def cut_texts(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     return np.searchsorted(starts, offsets), pieces.dictionary_encode()
 
 
-def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Sums of ``values`` between neighbouring ``bounds``."""
-    return np.diff(np.concatenate(([0], np.cumsum(values)))[bounds])
-
-
 def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int32()))
 
@@ -179,28 +234,29 @@ SCHEMA = f"slice long, doc_id long, {DOCUMENT}, place int, pair long, n_docs lon
 def _describe(ids: pa.Array, texts: pa.Array, number: int, tokenizers: Tokenizers, hashed: bool) -> Iterator[pa.RecordBatch]:
     """Rows of a slice: one for each document, then one for each distinct pair of linked ids."""
     bounds, coded = cut_texts(texts)
-    known = list(tokenizers.pieces(coded.dictionary.to_pylist()))
     code, rows = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), len(texts)
-    bad = np.array([p is None for p in known], dtype=bool)
+    a, b = tokenizers.encode(coded.dictionary.to_pylist())
+    offsets, data = column_buffers(coded.dictionary)
+    data, offsets = data[offsets[0]:offsets[-1]], offsets - offsets[0]
+    bad = ~(a.give_back(data, offsets) & b.give_back(data, offsets))
+    a, b = a.without(bad), b.without(bad)
+    known = align(a, b)
     whole = _sums(bad[code], bounds) == 0
-    empty = Piece(0, 0, 0, "", [])
-    known = [p or empty for p in known]
-    counts = [np.where(whole, _sums(np.array([n(p) for p in known], dtype=np.int64)[code], bounds), 0)
-              for n in (lambda p: p.n_a, lambda p: p.n_b, lambda p: p.n_groups, lambda p: len(p.pairs))]
-    strings, groups = np.array([p.groups for p in known], dtype=object), []
-    for ok, a, b in zip(whole.tolist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-        text = ";".join(strings[code[a:b]]) if ok else ""
-        groups.append(hashlib.sha256(text.encode()).hexdigest() if hashed and text else text)
+    sizes = np.diff(known.bounds)
+    counts = [np.where(whole, _sums(n[code], bounds), 0)
+              for n in (np.diff(a.bounds), np.diff(b.bounds), known.n_groups, sizes)]
+    strings, groups = np.array(known.groups, dtype=object), []
+    for ok, first, end in zip(whole.tolist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+        text = b"".join(strings[code[first:end]])[:-1] if ok else b""
+        groups.append(hashlib.sha256(text).hexdigest() if hashed and text else text.decode())
 
     # links of each document: distinct pieces first, then the pairs in them
     owner = np.repeat(np.arange(rows), np.diff(bounds))
     good = whole[owner]
-    owner, piece, times = _merged(owner[good], code[good], np.ones(int(good.sum())), len(known) or 1)
-    sizes = np.fromiter((len(p.pairs) for p in known), np.int64, len(known))
-    pairs, slot = np.unique(np.fromiter(chain.from_iterable(p.pairs for p in known), np.int64, int(sizes.sum())),
-                            return_inverse=True)
+    owner, piece, times = _merged(owner[good], code[good], np.ones(int(good.sum())), len(sizes) or 1)
+    pairs, slot = np.unique(known.pairs, return_inverse=True)
     n = sizes[piece]
-    first = (np.cumsum(sizes) - sizes)[piece] - (np.cumsum(n) - n)
+    first = known.bounds[piece] - (np.cumsum(n) - n)
     owner, place, times = _merged(np.repeat(owner, n), slot[np.arange(n.sum()) + np.repeat(first, n)],
                                   np.repeat(times, n), len(pairs) or 1)
     ends = np.searchsorted(owner, np.arange(rows + 1))

@@ -135,7 +135,9 @@ def test_galloping_gives_ranks():
     for _ in range(300):
         long = sorted(rnd.sample(range(400), rnd.randrange(1, 200)))
         short = sorted(rnd.sample(range(long[-1] + 1), min(rnd.randrange(1, 9), long[-1] + 1)))
-        assert token_alignment.gallop(short, long) == [bisect_left(long, x) for x in short]
+        ranks = [bisect_left(long, x) for x in short]
+        start = [rnd.randrange(rank + 1) for rank in ranks]
+        assert token_alignment.gallop(*map(np.array, (short, long, start))).tolist() == ranks
 
 
 def mixed_texts() -> list[tuple[int | None, str | None]]:
