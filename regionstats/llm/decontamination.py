@@ -14,12 +14,13 @@ over the same rows, so no limit is set on its number of items.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionstats.llm.tables import documents, read_table
@@ -103,6 +104,31 @@ def _occurrences(w: Words, p: Passages) -> tuple[np.ndarray, np.ndarray]:
     return ends, which
 
 
+def _searcher(shared: Broadcast) -> Callable[[Column], Column]:
+    """Spans of hit words in a text, and the ids of the items found, for one part of the benchmark."""
+
+    def search(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        names, tables = shared.value
+        for texts in parts:
+            spans, found = ([[] for _ in range(len(texts))] for _ in range(2))
+            for w in word_batches(texts, LETTER_WORDS):
+                for p in tables:
+                    ends, which = _occurrences(w, p)
+                    if len(ends):
+                        n = p.words.shape[1]
+                        row = np.searchsorted(w.bounds, ends, side="right") - 1
+                        for r in np.unique(row):
+                            own = row == r
+                            last = np.unique(ends[own]) - w.bounds[r]
+                            spans[w.first_row + r] += np.stack((last - n + 1, last), 1).ravel().tolist()
+                            items = names[np.unique(p.owner[which[own]])].tolist()
+                            found[w.first_row + r] += [item for item in items if item is not None]
+            yield pa.StructArray.from_arrays(
+                [pa.array(spans, pa.list_(pa.int64())), pa.array(found, pa.list_(pa.string()))], ["spans", "items"])
+
+    return F.arrow_udf(search, "spans array<long>, items array<string>")
+
+
 def search_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                  part_words: int = PART_WORDS) -> DataFrame:
     """``docs`` with two more columns: ``_spans``, places of hit words, and ``_items``, ids of items found.
@@ -113,35 +139,15 @@ def search_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string")).dropna(subset="text")
     parts = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // (6 * part_words)) or 1
-    out = docs.withColumns({"_spans": F.array().cast("array<long>"), "_items": F.array().cast("array<string>")})
-    place = docs.columns.index("text")
+    found = []
     for part in range(parts):
         rows = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
         names = np.array([r.item for r in rows], dtype=object)
         shared = docs.sparkSession.sparkContext.broadcast((names, _tables([r.text for r in rows], window)))
 
-        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            names, tables = shared.value
-            for batch in batches:
-                spans, found = (batch.column(i).to_pylist() for i in (-2, -1))
-                for w in word_batches(batch.column(place), LETTER_WORDS):
-                    for p in tables:
-                        ends, which = _occurrences(w, p)
-                        if len(ends):
-                            n = p.words.shape[1]
-                            row = np.searchsorted(w.bounds, ends, side="right") - 1
-                            for r in np.unique(row):
-                                own = row == r
-                                last = np.unique(ends[own]) - w.bounds[r]
-                                spans[w.first_row + r] += np.stack((last - n + 1, last), 1).ravel().tolist()
-                                items = names[np.unique(p.owner[which[own]])].tolist()
-                                found[w.first_row + r] += [item for item in items if item is not None]
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:-2], pa.array(spans, pa.list_(pa.int64())),
-                     pa.array(found, pa.list_(pa.string()))], schema=batch.schema)
-
-        out = out.mapInArrow(search, out.schema)
-    return out
+        found.append(_searcher(shared)(F.col("text").cast("string")))
+    return docs.withColumn("_found", F.array(*found)).withColumns(
+        {"_spans": F.flatten("_found.spans"), "_items": F.flatten("_found.items")}).drop("_found")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -180,8 +186,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no passage of the benchmark, with their columns."""
-    clean = search_items(docs.withColumn("text", F.col("text").cast("string")), benchmark)
-    return clean.filter(F.size("_spans") == 0).drop("_spans", "_items")
+    found = search_items(docs.select(F.struct("*").alias("row"), "text"), benchmark)
+    return found.filter(F.size("_spans") == 0).select("row.*")
 
 
 def contamination_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

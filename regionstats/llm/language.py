@@ -12,27 +12,32 @@ task keeps the values of the words that it has met.
 from __future__ import annotations
 
 import os
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionstats.llm.tables import documents
+from regionstats.llm.tables import documents, spread_passages
 from regionstats.llm.words import WIDE_LETTERS, HashSlots, combine, mix, spelled, word_batches
 
 UNKNOWN = "und"
-#: At most so many labelled texts of a language are learned from, and so many characters of each.
+#: At most so many labelled texts of a language are learned from, and so many passages of so many characters of each.
 TRAINING_ROWS = 200
-TRAINING_CHARS = 20_000
+PASSAGES, PASSAGE_CHARS = 20, 1_000
 ROUNDS = 3
 LONGEST_PIECE = 8
 CACHED_WORDS = 1_000_000
 WORD_START = "▁"
+#: Letters without a piece of their own share one with the others of their block of 128 characters.
+BLOCK_BITS = 7
+BLOCKS = 0x110000 >> BLOCK_BITS
+LETTERS = regex.compile(r"[\p{L}\p{M}]+")
+LONGEST_WORD = 40
 
 
 class Pieces(NamedTuple):
@@ -43,7 +48,7 @@ class Pieces(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """``scores[i]`` has the probability of piece ``i`` in every language; the last row is that of any other letter."""
+    """``scores[i]`` has the probability of piece ``i`` in every language; the last ``BLOCKS`` rows are those of other letters."""
 
     languages: list[str]
     pieces: Pieces
@@ -92,7 +97,7 @@ def read_pieces(vocabulary_file: str) -> Pieces:
 
 
 def lattice(words: list[str], pieces: Pieces) -> Lattice:
-    """The lattice of ``words``; a letter that is no piece of its own counts as the unknown one."""
+    """The lattice of ``words``; a letter that is no piece of its own counts as that of its block."""
     sizes, first, runs = _runs([WORD_START + w for w in words])
     owner = np.repeat(np.arange(len(words)), sizes)
     place = np.arange(len(owner)) - first[owner]
@@ -103,7 +108,8 @@ def lattice(words: list[str], pieces: Pieces) -> Lattice:
         piece = np.searchsorted(pieces.hashes, run[at])
         known = pieces.hashes[np.minimum(piece, len(pieces.hashes) - 1)] == run[at]
         if k == 1:
-            piece = np.where(known, piece, len(pieces.hashes))
+            # runs of one letter are the letters themselves
+            piece = np.where(known, piece, len(pieces.hashes) + (run[at] >> np.uint64(BLOCK_BITS)).astype(np.int64))
         else:
             at, piece = at[known], piece[known]
         found.append((owner[at], place[at], place[at] + k, piece))
@@ -143,6 +149,11 @@ def _expected_counts(x: Lattice, scores: np.ndarray, counts: np.ndarray) -> np.n
     return out
 
 
+def _letter_runs(word: str) -> list[str]:
+    """The runs of letters and their marks in ``word``, in lower case; long ones are cut, which bounds the lattice."""
+    return [run[i:i + LONGEST_WORD] for run in LETTERS.findall(word.lower()) for i in range(0, len(run), LONGEST_WORD)]
+
+
 def fit(texts: list[tuple[str, str]], pieces: Pieces, rounds: int = ROUNDS) -> LanguageModel:
     """Fit piece probabilities to ``(language, text)`` rows."""
     languages = sorted({lang for lang, _ in texts})
@@ -151,14 +162,15 @@ def fit(texts: list[tuple[str, str]], pieces: Pieces, rounds: int = ROUNDS) -> L
         k = languages.index(lang)
         for w in word_batches(pa.array([text], pa.string()), WIDE_LETTERS):
             for word in spelled(w, np.arange(len(w.hashes))):
-                if len(word) <= 40 and word.isalpha():
-                    seen.setdefault(word.lower(), Counter())[k] += 1
+                for run in _letter_runs(word):
+                    seen.setdefault(run, Counter())[k] += 1
     words = sorted(seen)
     counts = np.zeros((len(words), len(languages)))
     for i, word in enumerate(words):
         for k, n in seen[word].items():
             counts[i, k] = n
-    scores = np.full((len(pieces.hashes) + 1, len(languages)), 1 / (len(pieces.hashes) + 1))
+    rows = len(pieces.hashes) + BLOCKS
+    scores = np.full((rows, len(languages)), 1 / rows)
     parts = [(lattice(words[i:i + 20_000], pieces), counts[i:i + 20_000]) for i in range(0, len(words), 20_000)]
     for _ in range(rounds if words else 0):
         expected = sum(_expected_counts(x, scores, c) for x, c in parts) + 0.01
@@ -179,11 +191,9 @@ class LanguageScorer:
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> np.ndarray:
         """Log-probabilities of each word, and a last column that tells whether it has a letter."""
-        letters = [any(map(str.isalpha, w)) for w in words]
-        # a very long word is scored as several, which bounds the lattice
-        cut = [(i, w[a:a + 40].lower()) for i, w in enumerate(words) if letters[i] for a in range(0, len(w), 40)]
         values = np.zeros((len(words), self.values.shape[1]))
-        values[:, -1] = letters
+        values[:, -1] = [any(map(str.isalpha, w)) for w in words]
+        cut = [(i, run) for i, w in enumerate(words) for run in _letter_runs(w)]
         for lo in range(0, len(cut), 20_000):
             part = cut[lo:lo + 20_000]
             x = lattice([w for _, w in part], self.model.pieces)
@@ -226,7 +236,7 @@ def train(docs: DataFrame, vocabulary_file: str, rows: int = TRAINING_ROWS) -> L
     """Fit a model to a bounded sample of the documents that have ``lang`` and are not held out.
 
     The sample takes up to ``rows`` documents of each language, in an order that depends on their
-    ids alone; of a longer text, the first ``TRAINING_CHARS`` characters are taken.
+    ids alone; of a long text, passages from all its parts are taken.
     """
     usable = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()
                          & ~F.coalesce(held_out(F.col("doc_id")), F.lit(True)))
@@ -235,7 +245,7 @@ def train(docs: DataFrame, vocabulary_file: str, rows: int = TRAINING_ROWS) -> L
     # twice the wanted share by hash first, so that only few texts are sorted
     picked = (usable.join(F.broadcast(share), "lang")
               .filter(F.pmod(order, F.lit(1_000_003)) * F.col("n") <= 2 * rows * 1_000_003)
-              .select("lang", F.substring("text", 1, TRAINING_CHARS).alias("text"), order.alias("order")))
+              .select("lang", spread_passages("text", PASSAGES, PASSAGE_CHARS).alias("text"), order.alias("order")))
     sample = [(r.lang, r.text) for r in picked.groupBy("lang").agg(
         F.slice(F.sort_array(F.collect_list(F.struct("order", "text"))), 1, rows).alias("rows"))
         .select("lang", F.explode("rows.text").alias("text")).collect()]
@@ -246,27 +256,17 @@ def _vocabulary(path: str | None) -> str:
     return path or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
 
 
-_SCORERS: dict[int, LanguageScorer] = {}
-
-
-def _with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with the columns ``_lang`` and ``_score`` for its column ``text``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    key = zlib.crc32(model.scores.tobytes())
-    place = docs.columns.index("text")
-    schema = docs.withColumns({"_lang": F.lit("").cast("string"), "_score": F.lit(0.0)}).schema
+def _language(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
+    """Language of ``text`` and its score. Only texts go to Python; words are remembered for one task."""
+    shared = spark.sparkContext.broadcast(model)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if key not in _SCORERS:
-            _SCORERS.clear()
-            _SCORERS[key] = LanguageScorer(shared.value)
-        for batch in batches:
-            names, scores = _SCORERS[key].score(batch.column(place))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                names=[*batch.schema.names, "_lang", "_score"])
+    def predict(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scorer = LanguageScorer(shared.value)
+        for texts in parts:
+            names, scores = scorer.score(texts)
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return docs.mapInArrow(predict, schema)
+    return F.arrow_udf(predict, "lang string, score double")(text.cast("string"))
 
 
 def predict_languages(docs: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
@@ -276,10 +276,9 @@ def predict_languages(docs: DataFrame, vocabulary_file: str | None = None) -> Da
     sees the text alone. ``lang_pred`` is ``und`` with score 0 where the text is null or has no letter.
     """
     model = train(docs, _vocabulary(vocabulary_file))
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return _with_language(rows, model).select(
-        "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
-        F.col("_lang").alias("lang_pred"), F.col("_score").alias("score"))
+    rows = docs.select(F.col("doc_id").cast("long"), _language(F.col("text"), model, docs.sparkSession).alias("found"))
+    return rows.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
+                       F.col("found.lang").alias("lang_pred"), "found.score")
 
 
 def in_a_known_language(docs: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
@@ -291,7 +290,7 @@ def in_a_known_language(docs: DataFrame, vocabulary_file: str | None = None) ->
     model = train(docs, _vocabulary(vocabulary_file))
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    return _with_language(docs, model).filter(F.col("_lang") != UNKNOWN).drop("_lang", "_score")
+    return docs.filter(_language(F.col("text"), model, docs.sparkSession).getField("lang") != UNKNOWN)
 
 
 def predict_languages_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

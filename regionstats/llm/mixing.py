@@ -122,5 +122,10 @@ def source_mix_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as often as the mix reads them, with their columns."""
-    return mix_sources(docs).select(*docs.columns)
+    """The rows of ``docs`` as often as the mix reads them, with their columns, in the order of the mix.
+
+    Files written from the result hold the mix in order of their names and rows.
+    """
+    rows = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("row"))
+    order = ("_block", "_place")
+    return mix_sources(rows).repartitionByRange(*order).sortWithinPartitions(*order).select("row.*")

@@ -18,7 +18,7 @@ only keeps common n-grams out of the prefixes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -169,17 +169,8 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, p
     return work.save(overlap.filter(F.col("overlap") * 100 >= union * percent).select("src", "dst"), "linked")
 
 
-def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
-
-    Words are runs of characters other than ASCII white space, after lower-casing A to Z.
-    Two rows link when their sets of ``width``-word n-grams have a Jaccard index of at
-    least ``percent`` hundredths; ``component_id`` is the least ``doc_id`` that links reach.
-    A row with fewer words is one n-gram. A null text or one without words has
-    ``n_shingles`` 0 and links with nothing. Rows that repeat a ``doc_id`` count as rows of
-    their own, each with its own text; null ids stay and never name a component unless no
-    other id is in it. Other columns are ignored.
-    """
+def _groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``(doc_id, n, signature, group, component_id)`` of every row: size and signature of its set, and its group."""
     work = Workspace(docs.sparkSession, "ngram_join")
     rows = work.save(_sets_with_prefix(docs, width, percent), "rows")
     classes = work.save(
@@ -221,8 +212,23 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     named = known.select("n", "signature", group.alias("group")).join(least, "group")
     return work.finish(
         rows.select("doc_id", "n", "signature").join(named, ["n", "signature"], "left")
-        .select("doc_id", F.col("n").alias("n_shingles"),
-                F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+        .select("doc_id", "n", "signature", "group", "component_id"))
+
+
+def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
+
+    Words are runs of characters other than ASCII white space, after lower-casing A to Z.
+    Two rows link when their sets of ``width``-word n-grams have a Jaccard index of at
+    least ``percent`` hundredths; ``component_id`` is the least ``doc_id`` that links reach.
+    A row with fewer words is one n-gram. A null text or one without words has
+    ``n_shingles`` 0 and links with nothing. Rows that repeat a ``doc_id`` count as rows of
+    their own, each with its own text; null ids stay and never name a component unless no
+    other id is in it. Other columns are ignored.
+    """
+    return _groups(docs, width, percent).select(
+        "doc_id", F.col("n").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def similar_documents_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,17 +236,40 @@ def similar_documents_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     return similar_documents(documents(spark, tables_dir))
 
 
+def _set_keys(width: int) -> Callable[[Column], Column]:
+    """Size and signature of a text's set, as ``_groups`` gives them."""
+
+    def describe(texts: pa.Array) -> pa.Array:
+        n, signature = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.uint64)
+        for row, g in shingle_sets(texts, width):
+            n[row], signature[row] = len(g), mix(g).sum(dtype=np.uint64)
+        return pa.StructArray.from_arrays([pa.array(n), pa.array(signature.view(np.int64))], ["n", "signature"])
+
+    return F.arrow_udf(describe, "n long, signature long")
+
+
 def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without near copies: of each group, the row with the least ``doc_id``.
+    """The rows of ``docs`` without near copies: of each group, the row with the least ``doc_id``, null ids last.
 
-    Near copies share ``percent`` hundredths of their ``width``-word n-grams, or are linked by such. Rows without words are no copies of each other and all stay. Of rows that repeat a whole
-    document, id included, one stays.
+    Near copies share ``percent`` hundredths of their ``width``-word n-grams, or are linked by such. Rows are
+    judged by their own text, also where they share an id or have none. Rows without words are no copies of each
+    other and all stay. Of rows that repeat both an id and a set of n-grams, one stays.
     """
-    groups = similar_documents(docs, width, percent)
-    gone = _small(groups.filter("doc_id <> component_id").select("doc_id").distinct())
-    kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
-    repeated = groups.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("_repeated"))
-    if repeated.isEmpty():
-        return kept
-    same = F.col("doc_id").eqNullSafe(F.col("_repeated"))
-    return kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").dropDuplicates())
+    groups = _groups(docs, width, percent)
+    own = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "n", "signature")
+    firsts = groups.filter("n > 0").groupBy("group").agg(F.min(own).alias("first"))
+    gone = groups.join(firsts, "group").filter(own != F.col("first")).select("doc_id", "n", "signature").distinct()
+    gone = Workspace(docs.sparkSession, "ngram_join").save(gone, "gone")
+    # an id of one row names that row
+    shared = groups.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("_shared"))
+    if shared.isEmpty():
+        return docs.join(_small(gone.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+    of_shared = F.col("doc_id").eqNullSafe(F.col("_shared"))
+    single = docs.join(shared, of_shared, "left_anti")
+    single = single.join(_small(gone.select("doc_id").filter("doc_id IS NOT NULL")), "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.join(shared, of_shared, "left_semi").select(
+        F.struct(*docs.columns).alias("row"), _set_keys(width)(F.col("text").cast("string")).alias("set"))
+    left = rows.alias("r").join(gone.alias("g"), F.col("r.row.doc_id").eqNullSafe(F.col("g.doc_id")) & (
+        F.col("r.set.n") == F.col("g.n")) & (F.col("r.set.signature") == F.col("g.signature")), "left_anti")
+    one = left.filter("set.n > 0").groupBy("row.doc_id", "set").agg(F.min("row").alias("row")).select("row.*")
+    return single.unionByName(one).unionByName(left.filter("set.n = 0").select("row.*"))

@@ -1,7 +1,7 @@
 """Text quality by attention-based multiple-instance learning.
 
 A document is a bag of passages. Each passage is encoded from features of its
-writing (kinds of characters, punctuation, repetition), a gated attention layer
+writing (kinds of characters, punctuation, repetition) and its words, a gated attention layer
 weighs the passages, and the weighted mean of their encodings is scored. Only
 documents have labels: the attention learns by itself which passages decide.
 """
@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionstats.llm.tables import documents, read_table
+from regionstats.llm.tables import documents, read_table, spread_passages
 from regionstats.llm.words import SPACED_WORDS, word_batches
 
 PASSAGE_WORDS = 64
-#: At most so many labelled documents are learned from, each of at most so many characters.
+#: At most so many labelled documents are learned from, and so many passages of so many characters of each.
 TRAINING_ROWS = 3000
-TRAINING_CHARS = 30_000
+TRAINING_PASSAGES, PASSAGE_CHARS = 30, 1_000
 HIDDEN, ATTENTION, EPOCHS = 16, 8, 60
 CUT = 0.3
 #: Kinds of bytes whose shares describe a passage.
@@ -31,7 +31,9 @@ KINDS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789
 _KIND_OF = np.full(256, len(KINDS), dtype=np.int64)
 for _k, _chars in enumerate(KINDS):
     _KIND_OF[list(_chars.encode())] = _k
-FEATURES = len(KINDS) + 9
+#: Words are counted by hash in so many places.
+WORD_BITS = 6
+FEATURES = len(KINDS) + 9 + (1 << WORD_BITS)
 
 
 class Passages(NamedTuple):
@@ -80,6 +82,8 @@ def passages(column: pa.Array) -> Iterator[Passages]:
             x[:, at + 5] = np.add.reduceat(((length == 1) & (tail > 2)).astype(float), first) / n
             x[:, at + 6] = np.minimum(n, PASSAGE_WORDS) / PASSAGE_WORDS
             x[:, at + 7] = 1
+            word = owner << WORD_BITS | (w.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+            x[:, at + 8:] = np.bincount(word, minlength=len(size) << WORD_BITS).reshape(len(size), -1) / n[:, None]
             out[full] = x
         yield Passages(out, bounds)
 
@@ -168,14 +172,15 @@ def held_out(doc_id: Column) -> Column:
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
     """Fit a model to a bounded sample of the labelled documents that are not held out.
 
-    The sample takes up to ``rows`` documents, in an order that depends on their ids alone; texts of
-    more than ``TRAINING_CHARS`` characters are not taken. The order is drawn over the labels, so
-    texts are read for the sample only.
+    The sample takes up to ``rows`` documents, in an order that depends on their ids alone; of a long text,
+    passages from all its parts are taken. The order is drawn over the labels, so texts are read for the
+    sample only.
     """
     usable = (labels.filter(F.col("quality").isNotNull() & ~F.coalesce(held_out(F.col("doc_id")), F.lit(True)))
               .groupBy("doc_id").agg(F.max("quality").alias("quality")))
     chosen = usable.orderBy(F.xxhash64(F.lit("quality"), "doc_id"), "doc_id").limit(rows)
-    sample = (docs.select("doc_id", "text").filter(F.length("text") <= TRAINING_CHARS)
+    texts = spread_passages("text", TRAINING_PASSAGES, PASSAGE_CHARS)
+    sample = (docs.filter(F.col("text").isNotNull()).select("doc_id", texts.alias("text"))
               .join(F.broadcast(chosen), "doc_id").orderBy("doc_id").collect())
     return fit([r.text for r in sample], [int(r.quality > 0) for r in sample])
 

@@ -24,7 +24,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regionstats.llm.files import new_file, open_input, open_output
@@ -113,12 +113,13 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
-def write_token_files(docs: DataFrame, tokenizer_file: str, work: Workspace, end_id: int = END_ID) -> DataFrame:
+def write_token_files(docs: DataFrame, tokenizer_file: str, work: Workspace, end_id: int = END_ID,
+                      order: Column | None = None) -> DataFrame:
     """Write every text as a record and return the index.
 
     ``(doc_id, file, offset, start, n_tokens, width)``: ``start`` counts the ids of all
-    records before this one, ``width`` the bytes of an id. Records stand in ascending order
-    of ``doc_id``, null ids first; rows that repeat an id each have a record. A null or empty
+    records before this one, ``width`` the bytes of an id. Records stand in ascending ``order``,
+    ``doc_id`` by default, nulls first; rows that repeat an id each have a record. A null or empty
     text is a record with ``end_id`` alone.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -143,18 +144,19 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, work: Workspace, end
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array([path] * batch.num_rows), pa.array(offsets, pa.int64()),
                      pa.array(starts, pa.int64()), pa.array(sizes, pa.int64()),
-                     pa.array([len(end)] * batch.num_rows, pa.int32())],
-                    names=["doc_id", "file", "offset", "start", "n_tokens", "width"])
+                     pa.array([len(end)] * batch.num_rows, pa.int32()), batch.column(2)],
+                    names=["doc_id", "file", "offset", "start", "n_tokens", "width", "order"])
         finally:
             if out:
                 out.close()
 
-    ordered = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-               .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
+    order = F.col("doc_id").cast("long") if order is None else order
+    ordered = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), order.alias("order"))
+               .repartitionByRange("order").sortWithinPartitions("order"))
+    kind = ordered.schema["order"].dataType.simpleString()
     parts = work.save(ordered.mapInArrow(
-        write, "doc_id long, file string, offset long, start long, n_tokens long, width int"), "parts")
-    files = parts.groupBy("file").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-                                      F.sum("n_tokens").alias("total"))
+        write, f"doc_id long, file string, offset long, start long, n_tokens long, width int, order {kind}"), "parts")
+    files = parts.groupBy("file").agg(F.max("order").alias("last"), F.sum("n_tokens").alias("total"))
     before = Window.orderBy(F.col("last").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
     return work.save(parts.join(files, "file").select(
@@ -204,10 +206,11 @@ def record_digests(index: DataFrame) -> DataFrame:
     return index.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def token_records(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = END_ID) -> DataFrame:
+def token_records(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = END_ID,
+                  order: Column | None = None) -> DataFrame:
     """Write the documents as token records and report what the files hold, a row for each document."""
     path = tokenizer_file or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
-    return record_digests(write_token_files(docs, path, Workspace(docs.sparkSession, "token_files"), end_id))
+    return record_digests(write_token_files(docs, path, Workspace(docs.sparkSession, "token_files"), end_id, order))
 
 
 def token_records_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

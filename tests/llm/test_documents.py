@@ -112,6 +112,14 @@ def test_damaged_record_is_noticed(tmp_path):
         token_files.read_record(pa.OSFile(str(tmp_path / "bad")), 0)
 
 
+def test_near_copies_go_by_row_not_by_id(spark):
+    a, unique = (" ".join(f"{x}{i}" for i in range(30)) for x in "au")
+    rows = [(1, a), (5, a), (5, unique), (None, a), (None, unique + " more"), (None, "alone"), (8, "b c"), (8, "b c"), (9, None), (9, "")]
+    kept = ngram_join.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, a), (5, unique), (None, "alone"), (8, "b c"), (9, None), (9, "")], key=str)
+
+
 @pytest.mark.parametrize("part_words", [2_000_000, 20])
 def test_benchmark_search_equals_brute_force(spark, docs, empty, part_words):
     texts = [t for _, t in made_up_texts() if t]
@@ -141,7 +149,7 @@ def test_benchmark_search_equals_brute_force(spark, docs, empty, part_words):
         report = decontamination.contamination(docs, benchmark).collect()
         assert sorted((-1 if r.doc_id is None else r.doc_id, r.n_words, r.n_hit, r.n_items) for r in report) == sorted(want)
         both = next(r for r in report if r.n_items > 1)
-        assert len(both.items_sha256) == 64 and both.contaminated
+        assert both.items_sha256 == hashlib.sha256(b"1,10,2").hexdigest() and both.contaminated
         clean = {r.items_sha256 for r in report if not r.contaminated}
         assert clean == {hashlib.sha256(b"").hexdigest()}
         assert decontamination.contamination(empty, benchmark).collect() == []
@@ -168,6 +176,19 @@ def test_mix_keeps_all_and_meets_the_limit(spark, empty):
     assert mixing.mix_sources(empty).collect() == []
 
 
+def test_files_of_a_mix_keep_its_order(spark, tmp_path):
+    """Also with input columns named like those of the mix."""
+    rows = [(i, f"w{i} b c", "ab"[i % 9 == 0], "x", 7) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _weight string, _block int")
+    mixing.mixed(docs).write.parquet(str(tmp_path / "mix"))
+    written = spark.read.parquet(str(tmp_path / "mix"))
+    assert written.columns == docs.columns
+    records = token_files.token_records(written, TOKENIZER, order=F.struct("_metadata.file_name", "_metadata.row_index"))
+    ids = [r.doc_id for r in records.orderBy("start").collect()]
+    want = mixing.mix_sources(docs.drop("_weight", "_block")).orderBy("_block", "_place")
+    assert ids == [r.doc_id for r in want.collect()] and ids != sorted(ids)
+
+
 def test_entropy_target(spark):
     rows = [(i, "a b c", None, "ab"[i % 8 == 0], None, 1, "g") for i in range(800)]
     got = {r.source: r._weight for r in mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), entropy=0.6).collect()}
@@ -218,17 +239,35 @@ def test_languages_of_long_and_unlabelled_texts(spark):
         assert sorted(r.doc_id for r in kept.collect()) == sorted([r.doc_id for r in docs.collect()] + [102])
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer files")
+def test_languages_of_many_scripts(spark):
+    """Sentences made up for the test; the last word of each is left to tell them apart."""
+    texts = {"hi": "यह एक छोटी कहानी है। लड़का नदी के पास रहता था।", "th": "นี่คือเรื่องสั้น เด็กชายอาศัยอยู่ใกล้แม่น้ำ", "zh": "这是一个很短的故事。男孩住在河边，每天都去学校。",
+             "ja": "これは短い話です。少年は川の近くに住んでいました。", "ta": "இது ஒரு சிறிய கதை. சிறுவன் ஆற்றின் அருகே வாழ்ந்தான்.", "ru": "Это короткая история. Мальчик жил у реки.",
+             "en": "This is a short story. The boy lived near the river."}
+    rows = [(i, text[i % 5:], lang) for i, (lang, text) in enumerate(sorted(texts.items()) * 12)]
+    got = language.predict_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {i: lang for i, _, lang in rows}
+
+
+def test_quality_learns_from_long_texts(spark):
+    rows = [(i, ("a calm and clear account of the river " if i % 2 else "buy now cheap pills click here ") * 1500) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, quality int")
+    assert all(r.predicted == r.doc_id % 2 for r in quality.predict_quality(docs, labels).collect())
+
+
 def test_lattice_sums_all_segmentations():
     pieces = language.piece_table(["a", "b", "ab", "▁", "▁a"])
     rng = np.random.default_rng(1)
-    scores = rng.random((len(pieces.hashes) + 1, 2))
+    scores = rng.random((len(pieces.hashes) + language.BLOCKS, 2))
     x = language.lattice(["ab", "ba", "q"], pieces)
     by_text = {}
     for text in ("a", "b", "ab", "▁", "▁a"):
         one = language.piece_table([text]).hashes[0]
         by_text[text] = scores[np.flatnonzero(pieces.hashes == one)[0]]
     s = by_text
-    want = [s["▁"] * s["a"] * s["b"] + s["▁a"] * s["b"] + s["▁"] * s["ab"], s["▁"] * s["b"] * s["a"], s["▁"] * scores[-1]]
+    want = [s["▁"] * s["a"] * s["b"] + s["▁a"] * s["b"] + s["▁"] * s["ab"], s["▁"] * s["b"] * s["a"], s["▁"] * scores[len(pieces.hashes)]]
     assert np.allclose(language._forward(x, scores)[np.arange(3), x.size], want)
 
 
