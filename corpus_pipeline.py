@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regionstats.llm.decontamination import without_contaminated
 from regionstats.llm.language import in_a_known_language
@@ -14,28 +15,28 @@ from regionstats.session import Workspace
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose text has a language."""
+    """Documents whose text has a language; null texts and those without a letter have none."""
     return in_a_known_language(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies. Rows are judged by their text, also where ids are null or repeated."""
     return one_of_each_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
+    """Documents without a passage of the benchmark; those without words stay."""
     return without_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the weight of their source asks for, at least once."""
+    """Documents as often as the weight of their source asks for, at least once, in a new order; a null source is one too."""
     return mixed(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token files of the corpus; returns position, size and checksum of each record."""
-    return token_records(docs)
+    """Token files of the corpus in the order in which ``docs`` was written; position, size and checksum of each record."""
+    return token_records(docs, order=F.struct("_metadata.file_name", "_metadata.row_index"))
 
 
 STAGES = [
