@@ -23,6 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regionstats.llm.memory import frees_memory
 from regionstats.llm.tables import documents, read_table
 from regionstats.llm.words import LETTER_WORDS, Words, combine, word_batches
 
@@ -107,6 +108,7 @@ def _occurrences(w: Words, p: Passages) -> tuple[np.ndarray, np.ndarray]:
 def _searcher(shared: Broadcast) -> Callable[[Column], Column]:
     """Spans of hit words in a text, and the ids of the items found, for one part of the benchmark."""
 
+    @frees_memory
     def search(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names, tables = shared.value
         for texts in parts:
@@ -160,6 +162,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     """
     place = 1
 
+    @frees_memory
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_words = np.concatenate([np.diff(w.bounds) for w in word_batches(batch.column(place), LETTER_WORDS)]

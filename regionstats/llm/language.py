@@ -22,6 +22,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regionstats.llm.memory import frees_memory
 from regionstats.llm.tables import documents, spread_passages
 from regionstats.llm.words import WIDE_LETTERS, HashSlots, combine, mix, spelled, word_batches
 
@@ -260,6 +261,7 @@ def _language(text: Column, model: LanguageModel, spark: SparkSession) -> Column
     """Language of ``text`` and its score. Only texts go to Python; words are remembered for one task."""
     shared = spark.sparkContext.broadcast(model)
 
+    @frees_memory
     def predict(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = LanguageScorer(shared.value)
         for texts in parts:

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regionstats.llm.memory import frees_memory
 from regionstats.llm.tables import documents
 from regionstats.llm.words import SPACED_WORDS, combine, mix, word_batches
 from regionstats.operators.graph import component_labels
@@ -59,6 +60,7 @@ def _order_levels(docs: DataFrame, width: int) -> np.ndarray:
     """
     size, piece = 1 << ORDER_BITS, 1 << PIECE_BITS
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, dtype=np.int32)
         for batch in batches:
@@ -92,6 +94,7 @@ def _sets_with_prefix(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``(doc_id, n, signature, prefix)`` of every row; the prefix is in the global order."""
     levels = docs.sparkSession.sparkContext.broadcast(_order_levels(docs, width))
 
+    @frees_memory
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.zeros(batch.num_rows, dtype=np.int64)
@@ -140,6 +143,7 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, p
     wanted = work.save(classes.join(ends, "node").select("node", "doc_id", "n", "signature"), "wanted")
     ids = _small(wanted.select("doc_id").distinct())
 
+    @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, g in shingle_sets(batch.column(0), width):

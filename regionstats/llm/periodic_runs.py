@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regionstats.llm.memory import frees_memory
 from regionstats.llm.words import SPACED_WORDS, combine, word_batches
 
 #: 15 * 2**27 + 1 has transforms of up to 2**27 numbers; 31 generates all its residues.
@@ -165,6 +166,7 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
     one without words has no runs and an empty ``collapsed``. Rows that repeat an id are treated one by one.
     """
 
+    @frees_memory
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for w in word_batches(batch.column(1), SPACED_WORDS, lower=False):

@@ -30,11 +30,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from regionstats.llm.memory import frees_memory
 from regionstats.llm.tables import documents
 from regionstats.llm.words import column_buffers
 from regionstats.session import Workspace
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 #: Bytes that end a character which is not white space, if the byte before is none of ``SPACE_MIDDLES``.
 _SOLID = np.ones(256, dtype=bool)
 _SOLID[[*range(0x09, 0x0E), *range(0x1C, 0x21)]] = False
@@ -287,6 +288,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, pieces_file: str, hashed
     with open(byte_level_file, encoding="utf-8") as a, open(pieces_file, "rb") as b:
         files = spark.sparkContext.broadcast((a.read(), b.read()))
 
+    @frees_memory
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers, number = _tokenizers(*files.value), TaskContext.get().partitionId() << 32
         for batch in batches:
