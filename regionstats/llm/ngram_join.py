@@ -173,8 +173,16 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, p
     return work.save(overlap.filter(F.col("overlap") * 100 >= union * percent).select("src", "dst"), "linked")
 
 
+def _own() -> Column:
+    """What orders the rows of a group: the id, nulls last, then the set."""
+    return F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "n", "signature")
+
+
 def _groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``(doc_id, n, signature, group, component_id)`` of every row: size and signature of its set, and its group."""
+    """``(doc_id, n, signature, component_id, first)`` of every row: size and signature of its set, and its group.
+
+    ``first`` describes the row that comes first in the group.
+    """
     work = Workspace(docs.sparkSession, "ngram_join")
     rows = work.save(_sets_with_prefix(docs, width, percent), "rows")
     classes = work.save(
@@ -212,11 +220,11 @@ def _groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     label = component_labels(links).withColumnRenamed("id", "node")
     known = classes.select("node", "n", "signature", "doc_id").join(label, "node", "left")
     group = F.coalesce("component", "node")
-    least = known.groupBy(group.alias("group")).agg(F.min("doc_id").alias("component_id"))
+    least = known.groupBy(group.alias("group")).agg(F.min("doc_id").alias("component_id"), F.min(_own()).alias("first"))
     named = known.select("n", "signature", group.alias("group")).join(least, "group")
     return work.finish(
         rows.select("doc_id", "n", "signature").join(named, ["n", "signature"], "left")
-        .select("doc_id", "n", "signature", "group", "component_id"))
+        .select("doc_id", "n", "signature", "component_id", "first"))
 
 
 def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
@@ -260,9 +268,7 @@ def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     other and all stay. Of rows that repeat both an id and a set of n-grams, one stays.
     """
     groups = _groups(docs, width, percent)
-    own = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "n", "signature")
-    firsts = groups.filter("n > 0").groupBy("group").agg(F.min(own).alias("first"))
-    gone = groups.join(firsts, "group").filter(own != F.col("first")).select("doc_id", "n", "signature").distinct()
+    gone = groups.filter((F.col("n") > 0) & (_own() != F.col("first"))).select("doc_id", "n", "signature").distinct()
     gone = Workspace(docs.sparkSession, "ngram_join").save(gone, "gone")
     # an id of one row names that row
     shared = groups.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("_shared"))
