@@ -1,15 +1,15 @@
 """Licence notices in texts: MinHash retrieval and exact verification, in SQL functions only.
 
-Texts are read in overlapping windows of words. Windows and licence templates get
-MinHash values over five-word shingles; each value is a band of its own, and one
-equal band makes a template a candidate. With ``BANDS`` bands, a window that holds
-just one shingle of a template among ``WINDOW - 4`` still meets it with a probability
-of more than 0.9999. The share of the template's shingles that stand near the window
-then decides. A template of fewer than five words is one shingle of its own length,
-looked for among the runs of that length.
-
-A window without any shingle of a template can't share a band with one, so bands are
-computed only for the others.
+Texts are read in overlapping windows of shingles, runs of five words. Every shingle is
+hashed once; the leading ``BAND_BITS`` bits of the hash name its band, and the smallest hash
+in a band is the band's value. A template and a window that share a value are a candidate.
+A shared shingle is hidden only where another one of the window or template has a smaller
+hash in the same band: with ``WINDOW`` shingles and 2**20 bands, a template of a single
+shingle is met with a probability of more than 0.9999, a longer one nearly always.
+The share of the template's shingles that stand near the window then decides.
+
+A template of fewer than five words is one shingle of its own length, looked for among the
+runs of that length.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from regionstats.llm.tables import documents
 
-SHINGLE, WINDOW, STEP, BANDS, CONTAINMENT = 5, 16, 8, 128, 0.8
+SHINGLE, WINDOW, STEP, BAND_BITS, CONTAINMENT = 5, 64, 48, 20, 0.8
 #: Wording of common licence notices by SPDX identifier, and of the notice that reserves all rights.
 TEMPLATES = {
     "AGPL": ["licensed under the GNU Affero General Public License",
@@ -73,9 +73,12 @@ def _shingles(words: Column, width: int = SHINGLE) -> Column:
         lambda i: F.xxhash64(*[F.get(words, i + (k - 1)) for k in range(width)]))).otherwise(F.array().cast("array<long>"))
 
 
-def _bands(shingles: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda band: F.struct(
-        band.alias("band"), F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, band))).alias("least")))
+def _band_values(rows: DataFrame, shingles: str) -> DataFrame:
+    """``rows`` once for each band that has a shingle, with the smallest hash in it as ``least``."""
+    hashes = rows.withColumn("_sorted", _once(F.sort_array(shingles))).select("*", F.posexplode("_sorted").alias("_at", "least"))
+    before = F.get("_sorted", F.col("_at") - 1)
+    smallest = (F.col("_at") == 0) | (F.shiftright(before, 64 - BAND_BITS) != F.shiftright("least", 64 - BAND_BITS))
+    return hashes.filter(smallest).drop("_sorted", "_at")
 
 
 def template_table(spark: SparkSession, templates: dict[str, list[str]]) -> DataFrame:
@@ -93,37 +96,32 @@ def licence_notices(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES
                     containment: float = CONTAINMENT) -> DataFrame:
     """``(doc_id, licence, notices, first_word, containment)``, a row for each licence that a document names.
 
-    ``notices`` counts the templates found, ``first_word`` is the place of the earliest shared shingle
-    (from 0) and ``containment`` the largest share of a template's shingles. Words are runs of ASCII
-    letters and digits in lower case. Null and empty texts have no notice. Rows that repeat a
-    ``doc_id`` are reported together.
+    ``notices`` counts the templates found, ``first_word`` is the place of the earliest shingle (from 0)
+    that a found notice shares with its template and ``containment`` the largest share of a template's
+    shingles. Words are runs of ASCII letters and digits in lower case. Null and empty texts have no
+    notice. Rows that repeat a ``doc_id`` are reported together.
     """
     known = template_table(docs.sparkSession, templates)
-    runs = known.select("width", F.explode("wording").alias("s")).distinct().collect()
-    wording, widths = [r.s for r in runs], sorted({r.width for r in runs})
-    hit = F.filter(F.transform("shingles", lambda s, i: F.struct(i.alias("at"), s.alias("shingle"))),
-                   lambda x: x.shingle.isin(wording))
-    found = (docs.select("doc_id", _once(_words(F.col("text"))).alias("words"))
-             .select("doc_id", F.explode(F.array(*[_shingles(F.col("words"), w) for w in widths])).alias("shingles"))
-             .filter(F.exists("shingles", lambda s: s.isin(wording)))
-             .select("doc_id", "shingles", _once(hit).alias("hits")))
-    # windows start at every STEP-th word; those that hold a hit
-    per_window = WINDOW - SHINGLE + 1
-    starts = F.array_distinct(F.flatten(F.transform("hits", lambda x: F.sequence(
-        F.greatest(F.ceil((x.at - (per_window - 1)) / STEP), F.lit(0)).cast("int"), F.floor(x.at / STEP).cast("int")))))
-    windows = found.select("doc_id", "hits", "shingles", F.explode(starts).alias("window")).select(
-        "doc_id", "hits", (F.col("window") * STEP).alias("start"),
-        _once(F.slice("shingles", F.col("window") * STEP + 1, F.lit(per_window))).alias("inside"))
-    bands = windows.select("doc_id", "hits", "start", F.inline(_bands(F.col("inside"))))
-    signatures = known.select("licence", "template", "wording", F.inline(_bands(F.col("wording"))))
-    near = F.array_distinct(F.transform(F.filter("hits", lambda x: x.at.between(
-        F.col("start") - F.size("wording"), F.col("start") + per_window + F.size("wording"))), lambda x: x.shingle))
-    shared = F.array_intersect("wording", near)
-    share = F.size(shared) / F.size("wording")
-    first = F.array_min(F.transform(F.filter("hits", lambda x: F.array_contains(F.col("wording"), x.shingle)), lambda x: x.at))
-    return (bands.join(F.broadcast(signatures), ["band", "least"])
+    sizes = known.agg(F.collect_set("width").alias("widths"), F.max(F.size("wording")).alias("longest")).first()
+    if not sizes.widths:
+        return known.select(F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "licence", F.lit(0).cast("long").alias("notices"),
+                            F.lit(0).alias("first_word"), F.lit(0.0).alias("containment"))
+    margin = F.lit(sizes.longest)
+    texts = (docs.select("doc_id", _once(_words(F.col("text"))).alias("words"))
+             .select("doc_id", F.explode(F.array(*[_shingles(F.col("words"), w) for w in sorted(sizes.widths)])).alias("shingles"))
+             .filter(F.size("shingles") > 0))
+    # a window and as many shingles on either side as the longest template has
+    windows = (texts.select("doc_id", "shingles", F.explode(F.sequence(F.lit(0), F.size("shingles") - 1, F.lit(STEP))).alias("start"))
+               .withColumn("from", F.greatest(F.col("start") - margin, F.lit(0)))
+               .select("doc_id", "start", "from", _once(F.slice("shingles", F.col("start") + 1, F.lit(WINDOW))).alias("inside"),
+                       F.slice("shingles", F.col("from") + 1, margin * 2 + WINDOW).alias("around")))
+    met = _band_values(windows, "inside").join(F.broadcast(_band_values(known, "wording")), "least")
+    shared = met.select("doc_id", "licence", "template", "wording", "from", "around",
+                        F.array_intersect("wording", "around").alias("shared"))
+    share = F.size("shared") / F.size("wording")
+    first = F.col("from") + F.array_min(F.transform("shared", lambda s: F.array_position("around", s))).cast("int") - 1
+    return (shared.filter(share >= containment)
             .select("doc_id", "licence", "template", share.alias("share"), first.alias("first"))
-            .filter(F.col("share") >= containment)
             .groupBy("doc_id", "licence").agg(F.countDistinct("template").alias("notices"),
                                               F.min("first").alias("first_word"), F.max("share").alias("containment")))
 

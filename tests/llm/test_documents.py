@@ -218,6 +218,37 @@ def test_each_licence_is_told_from_the_others(spark):
     assert sorted((r.doc_id, r.licence) for r in got.collect()) == [(i, notices[i // 2][0]) for i, _ in rows]
 
 
+def test_licence_bands_retrieve_all_that_plain_search_finds(spark):
+    """Notices with words changed, cut off or repeated in short texts, against containment computed for all templates."""
+    rnd = random.Random(11)
+    templates = [(name, re.findall("[a-z0-9]+", text.lower())) for name, texts in licences.TEMPLATES.items() for text in texts]
+
+    def runs(words: list[str], width: int) -> set[tuple[str, ...]]:
+        return {tuple(words[i:i + width]) for i in range(len(words) - width + 1)}
+
+    rows, want = [], {}
+    for i in range(400):
+        words = [f"w{rnd.randrange(99)}" for _ in range(rnd.randrange(20))] + list(rnd.choice(templates)[1]) + ["end"] * rnd.randrange(9)
+        if rnd.random() < 0.5:
+            words[rnd.randrange(len(words))] = "changed"
+        rows.append((i, " ".join(words)))
+        for name, template in templates:
+            width = min(len(template), 5)
+            share = len(runs(template, width) & runs(words, width)) / len(runs(template, width))
+            if share >= 0.8:
+                want[i, name] = max(share, want.get((i, name), 0))
+    got = {(r.doc_id, r.licence): r.containment for r in licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(want) > 200 and got == want
+
+
+def test_licence_notices_far_into_long_texts(spark):
+    filler = " ".join(f"word{i}" for i in range(40_000))
+    text = f"{filler} released under the MIT license {filler}"
+    docs = spark.createDataFrame([(1, text), (1, text), (2, filler)], "doc_id long, text string")
+    assert [tuple(r) for r in licences.licence_notices(docs).collect()] == [(1, "MIT", 1, 40_000, 1.0)]
+    assert licences.licence_notices(docs, {"none": ["?"]}).collect() == []
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer files")
 def test_languages_of_held_out_documents(spark, data_root, docs):
     table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
