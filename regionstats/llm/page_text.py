@@ -5,7 +5,10 @@ how much of it is link text. The block whose children have the largest sum of
 densities is the core of the content. The least density on the path from there
 to the body is the threshold at which blocks beside the path also belong to it.
 An article or main element around the core is kept whole; in it, the threshold
-only holds for blocks that are mostly links.
+only holds for blocks that are mostly links. On pages without one, parts built like
+the core (the same element, and text blocks at least ``ALIKE`` times as long on
+average) are further sections of the same article, and plain text beside the core
+in the element that holds it introduces or ends it.
 
 Parts that are never main text by their tag, role or class (menus, headers,
 footers, sidebars, notices, adverts, forms, scripts, reader comments) are left
@@ -40,6 +43,10 @@ SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
             "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 LEFT_OUT = frozenset("head nav footer aside form button select dialog menu search svg object audio video canvas".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that hold running text of an article rather than group parts of a page.
+RUNNING_TEXT = frozenset("blockquote dl figure ol p pre table ul".split())
+#: Least average length of the text blocks of a further section, as a share of that in the core.
+ALIKE = 0.25
 LEFT_OUT_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert".split())
 #: Words of a class or id that mark a part beside the main text.
 LEFT_OUT_NAMES = frozenset(
@@ -204,6 +211,18 @@ def density(block: Block, link_share: float) -> float:
     return block.chars / tags * math.log(max(ratio, 1.0) + 1) / math.log(base + 1)
 
 
+def _text_lengths(blocks: list[Block]) -> dict[int, float]:
+    """Average unlinked characters of the innermost text blocks in each block, without headings."""
+    total = {id(b): (0, 0) for b in blocks}
+    for b in reversed(blocks):
+        if not b.children and b.chars and b.tag not in HEADINGS:
+            total[id(b)] = (b.chars - b.link_chars, 1)
+        if b.parent:
+            chars, count = total[id(b.parent)]
+            total[id(b.parent)] = (chars + total[id(b)][0], count + total[id(b)][1])
+    return {key: chars / max(count, 1) for key, (chars, count) in total.items()}
+
+
 def content_blocks(root: Block) -> tuple[set[int], set[int]]:
     """Identities of the topmost blocks of the main content, and of blocks in them that are no part of it."""
     blocks = _walk(root)
@@ -220,9 +239,19 @@ def content_blocks(root: Block) -> tuple[set[int], set[int]]:
     threshold = min(dense[id(b)] for b in path)
     whole = max((i for i, b in enumerate(path) if b.tag in ("article", "main")), default=0)
     chosen, dropped = {id(path[whole])}, set()
+    lengths = {} if whole else _text_lengths(blocks)
+
+    def continues(c: Block, below: Block) -> bool:
+        """Whether a part beside ``below``, which holds the core, is more of an article that no element marks."""
+        if whole or path[0].tag in ("article", "main") or 2 * c.link_chars > c.chars:
+            return False
+        if c.tag in RUNNING_TEXT:
+            return below is core and c.parent is not root
+        return c.tag == below.tag and 0 < ALIKE * lengths[id(core)] <= lengths[id(c)]
+
     for i, (below, block) in enumerate(zip(path, path[1:], strict=False)):
         for c in block.children:
-            belongs = c is below or dense[id(c)] >= threshold or c.tag in HEADINGS
+            belongs = c is below or dense[id(c)] >= threshold or c.tag in HEADINGS or continues(c, below)
             if i >= whole and belongs and c is not below:
                 chosen.add(id(c))
             elif i < whole and not belongs and 2 * c.link_chars > c.chars:

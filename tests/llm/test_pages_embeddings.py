@@ -69,6 +69,25 @@ def test_all_sections_of_an_article_stay(group, long, short):
     assert page_text.main_text(page).split("\n") == ["Title", "Part", *parts[0], "Part", *parts[1]]
 
 
+@pytest.mark.parametrize(("long", "short"), [((8, 600), (8, 300)), ((5, 500), (3, 150))])
+@pytest.mark.parametrize("group", ["section", "div"])
+@pytest.mark.parametrize("page", ["<body><div>{}</div>{}</body>", "<body>{}{}</body>", "<body><div><div>{}</div></div>{}</body>"])
+def test_all_sections_stay_without_an_article_element(page, group, long, short):
+    parts = [[f"{name}{i} ".ljust(size, "x") for i in range(n)] for name, (n, size) in (("long", long), ("short", short))]
+    sections = "".join(f"<{group}><h2>Part</h2>{''.join(f'<p>{t}</p>' for t in part)}</{group}>" for part in parts)
+    links = "<div><ul>" + "<li><a href=/x>Another page</a></li>" * 5 + "</ul></div>"
+    beside = links + "<div><p>Buy two, get one free!</p></div><div class=ad><p>" + "Buy this. " * 50 + "</p></div><div>Imprint</div>"
+    got = page_text.main_text(page.format(f"<h1>Title</h1>{sections}", beside)).split("\n")
+    assert got == ["Title", "Part", *parts[0], "Part", *parts[1]]
+
+
+def test_short_introduction_beside_the_core_stays():
+    text = "".join(f"<p>{'A long paragraph of the article. ' * 20}</p>" for _ in range(6))
+    page = f"<body><div><h1>Title</h1><p>In short.</p><div>{text}</div><p>By the editors.</p></div><p>Imprint</p></body>"
+    got = page_text.main_text(page).split("\n")
+    assert got[:2] == ["Title", "In short."] and got[-1] == "By the editors." and len(got) == 9
+
+
 @pytest.mark.parametrize("wrapper", [
     'div class="overflow-hidden"', 'div style="overflow:hidden"', 'div aria-hidden="false"', 'div class="content-sidebar-wrap"',
     "div class=has-sidebar", 'div id="no-comments"', "form action=/", "div hidden", "section role=dialog"])
