@@ -69,6 +69,12 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType | str, after:
     return spark.read.schema(full).option("basePath", path).parquet(*batches)
 
 
+def latest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The last batch of the log that was written to the end, for tables that every batch writes as a whole."""
+    last = max(_complete(spark, path, "batch_id"), default=-1)
+    return read_log(spark, path, schema, last - 1).drop("batch_id")
+
+
 def reduced_log(spark: SparkSession, path: str, schema: str, reduce: Callable[[DataFrame], DataFrame],
                 before: int | None = None) -> DataFrame:
     """``reduce`` of the whole log: of its last compaction (``before`` a batch, if given) and the batches since."""

@@ -8,6 +8,7 @@ import pytest
 
 from regionstats.plans import audits, exports, ingest, offence_series, rates, world_map
 from regionstats.streaming import offences as stream_offences
+from regionstats.streaming import rates as stream_rates
 from tests.compare import assert_same
 
 CASES = {
@@ -57,6 +58,7 @@ CASES = {
                                 "SELECT country, latitude, longitude, name FROM gazetteer"),
     "offence_stream_totals": (stream_offences.offence_stream_totals_from_tables,
                               rates.REGIONAL_RATES_SQL),
+    "live_rates": (stream_rates.live_rates_from_tables, rates.RATES_ALL_YEARS_SQL),
     "offence_stream_late_rows": (stream_offences.offence_stream_late_rows_from_tables,
                                  stream_offences.LATE_ROWS_SQL),
     "offence_stream_current": (stream_offences.offence_stream_current_from_tables,

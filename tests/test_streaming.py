@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from regionstats.plans import rates
 from regionstats.sources import offences as off
 from regionstats.sources.cases import case_snapshot
-from regionstats.sources.tables import CASE_REPORTS, OFFENCE_COUNTS
+from regionstats.sources.tables import CASE_REPORTS, OFFENCE_COUNTS, POPULATION_COUNTS
 from regionstats.streaming import boundaries as sb
 from regionstats.streaming import cases as sc
 from regionstats.streaming import offences as so
+from regionstats.streaming import rates as sr
 from regionstats.streaming.common import read_stream, run_to_end
 
 
@@ -52,6 +53,46 @@ def test_rate_totals_survive_restart(spark, data_root):
     assert _rows(spark.read.parquet(out)) == want
 
 
+def test_live_rates_follow_both_streams_over_restarts(spark):
+    """Counts and people are made up for the test."""
+    work = tempfile.mkdtemp(prefix="stream-")
+    inboxes = {"offences": OFFENCE_COUNTS, "people": POPULATION_COUNTS}
+    for name in inboxes:
+        os.makedirs(os.path.join(work, name))
+
+    def arrive(name, *rows):
+        made = spark.createDataFrame([tuple(r.get(f.name) for f in inboxes[name].fields) for r in rows], inboxes[name])
+        made.coalesce(1).write.mode("append").parquet(os.path.join(work, name))
+
+    def fact(state, date, crimes):
+        return {"state": state, "district": "All", "category": "assault", "type": "all", "date": date, "crimes": crimes}
+
+    def people(row_no, state, date, population):
+        return {"row_no": row_no, "state": state, "date": date, "sex": "both", "age": "overall", "ethnicity": "overall",
+                "population": population}
+
+    def run():
+        offences, population = (read_stream(spark, os.path.join(work, name), schema, 1) for name, schema in inboxes.items())
+        run_to_end(sr.start_live_rates(offences, population, os.path.join(work, "rates"), os.path.join(work, "ckpt")))
+        return _rows(sr.current_rates(spark, os.path.join(work, "rates")))
+
+    assert _rows(sr.current_rates(spark, os.path.join(work, "rates"))) == []
+    arrive("offences", fact("A", "2016-01-01", 30), fact("A", "2016-01-01", None), fact("Veloria", "2016-01-01", 9), fact("A", "2016", 5))
+    assert run() == [("A", 2016, 30, None)]
+    arrive("people", people(5, "A", "2016-01-01", 10.0), people(1, "B", "2016-01-01", 1.0))
+    assert run() == [("A", 2016, 30, 30.0)]
+    arrive("people", people(4, "A", "2016-02-01", 1.0))
+    arrive("offences", fact("A", "2016-01-01", 30), fact("B", "2016-05-01", 1), fact("A", "2015-01-01", 2))
+    assert run() == run() == [("A", 2015, 2, None), ("A", 2016, 60, 60.0), ("B", 2016, 1, 10.0)]
+    arrive("people", people(6, "A", "2016-01-01", 20.0), people(7, "B", "2016-01-01", None))
+    assert run() == [("A", 2015, 2, None), ("A", 2016, 60, 30.0), ("B", 2016, 1, None)]
+    # a batch that was stopped while it wrote its table is left out until it has been run again
+    os.makedirs(os.path.join(work, "rates", "batch_id=99"))
+    assert len(_rows(sr.current_rates(spark, os.path.join(work, "rates")))) == 3
+    offences, population = (spark.read.schema(schema).parquet(os.path.join(work, name)) for name, schema in inboxes.items())
+    assert run() == _rows(rates.rates_all_years(offences, population))
+
+
 def test_current_tables_match_batch_after_replay(spark, data_root):
     d = f"{data_root}/sf0.001"
     work = tempfile.mkdtemp(prefix="stream-")
