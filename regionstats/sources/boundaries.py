@@ -108,6 +108,14 @@ def features(valid_docs: DataFrame, object_name: str | None = None) -> DataFrame
                     geometry_arcs(gtype, F.col("g.arcs")).alias("arcs"))
 
 
+def property_texts(docs: DataFrame) -> DataFrame:
+    """``(doc_id, object_name, feature_index, properties)``: the properties of every geometry as JSON text, types kept."""
+    objects = F.from_json("body", "objects map<string, struct<geometries array<struct<properties string>>>>")["objects"]
+    return docs.select("doc_id", F.explode(objects).alias("object_name", "obj")).select(
+        "doc_id", "object_name", F.posexplode("obj.geometries").alias("feature_index", "g")).select(
+        "doc_id", "object_name", "feature_index", "g.properties")
+
+
 def quarantined_features(valid_docs: DataFrame) -> DataFrame:
     """Geometries of a type other than Polygon or MultiPolygon."""
     g = all_geometries(valid_docs)
