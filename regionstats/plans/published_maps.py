@@ -111,12 +111,12 @@ def read_state_geojson(spark: SparkSession, path: str) -> DataFrame:
     return rows.select("properties.*", coordinates.alias("coordinates"))
 
 
-def countries_by_place(shapes: Shapes, gazetteer: DataFrame, name_property: str = "NAME") -> DataFrame:
-    """Every gazetteer row with each country shape that contains its point, by place alone.
+def features_at(shapes: Shapes, places: DataFrame) -> DataFrame:
+    """``(longitude, latitude, feature key)``: every shape in which each distinct point of ``places`` lies.
 
     Points meet shapes whose extent covers the same cell of a coarse grid, then
     those whose extent holds the point; only these pairs are tested against the
-    shape's edges. A row in no shape, or without a coordinate, stays with nulls.
+    shape's edges. A point without a coordinate lies nowhere.
     """
     def cell(degrees: Column | str, last: int) -> Column:
         number = F.floor((F.col(degrees) if isinstance(degrees, str) else degrees) / CELL_DEGREES)
@@ -127,15 +127,22 @@ def countries_by_place(shapes: Shapes, gazetteer: DataFrame, name_property: str
 
     boxes = shapes.bboxes().withColumn("cell_x", cells("min_lon", "max_lon", 18))
     boxes = boxes.withColumn("cell_y", cells("min_lat", "max_lat", 9))
-    places = gazetteer.select("longitude", "latitude").dropna().distinct()
+    places = places.select("longitude", "latitude").dropna().distinct()
     pairs = (places.withColumn("cell_x", cell("longitude", 18)).withColumn("cell_y", cell("latitude", 9))
                    .join(boxes, ["cell_x", "cell_y"])
                    .filter(F.col("longitude").between(F.col("min_lon"), F.col("max_lon"))
                            & F.col("latitude").between(F.col("min_lat"), F.col("max_lat")))
                    .select(F.struct("longitude", "latitude", *geo.FEATURE_KEY).alias("pair"),
                            "longitude", "latitude", *geo.FEATURE_KEY))
-    inside = geo.point_in_features(pairs, shapes.ring_segments(), "pair").filter("inside").select("pair.*")
-    named = inside.join(shapes.named(name_property, "shape_name"), list(geo.FEATURE_KEY))
+    return geo.point_in_features(pairs, shapes.ring_segments(), "pair").filter("inside").select("pair.*")
+
+
+def countries_by_place(shapes: Shapes, gazetteer: DataFrame, name_property: str = "NAME") -> DataFrame:
+    """Every gazetteer row with each country shape that contains its point, by place alone.
+
+    A row in no shape, or without a coordinate, stays with nulls.
+    """
+    named = features_at(shapes, gazetteer).join(shapes.named(name_property, "shape_name"), list(geo.FEATURE_KEY))
     return gazetteer.join(named, ["longitude", "latitude"], "left").select(
         "country", "name", "doc_id", "feature_index", "shape_name",
         (F.col("name") == F.col("shape_name")).alias("same_name"))
