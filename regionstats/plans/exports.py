@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from regionstats.functions.dates import iso_date_in_year
 from regionstats.plans.rates import DEFAULT, RateSpec, is_population_total, rate_funnel, regional_rates
 from regionstats.session import new_work_dir
-from regionstats.sources.csv import read_csv, write_csv
-from regionstats.sources.tables import GAZETTEER, OFFENCE_COUNTS, POPULATION_COUNTS, Tables
+from regionstats.sources.csv import read_csv, read_csv_typed, write_csv
+from regionstats.sources.tables import OFFENCE_COUNTS, POPULATION_COUNTS, Tables
 
 RATE_TABLE_SCHEMA = "state string, total_crimes bigint, crimes_per_10k_population double"
 
@@ -38,14 +38,17 @@ def run_rate_job(offences: DataFrame, population: DataFrame, path: str,
 
 
 def run_rate_job_from_csv(spark: SparkSession, offences_path: str, population_path: str, path: str,
-                          spec: RateSpec = DEFAULT) -> DataFrame:
-    """The rate job on two raw CSV folders with headers, read with declared types."""
-    return run_rate_job(read_csv(spark, offences_path, OFFENCE_COUNTS),
-                        read_csv(spark, population_path, POPULATION_COUNTS), path, spec)
+                          spec: RateSpec = DEFAULT, line_breaks: bool = False) -> DataFrame:
+    """The rate job on two raw CSV folders with headers, read with declared types.
+
+    ``line_breaks`` is needed where names hold line breaks; each input file is then read in one task.
+    """
+    return run_rate_job(read_csv(spark, offences_path, OFFENCE_COUNTS, line_breaks=line_breaks),
+                        read_csv(spark, population_path, POPULATION_COUNTS, line_breaks=line_breaks), path, spec)
 
 
 def read_rate_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, RATE_TABLE_SCHEMA)
+    return read_csv(spark, path, RATE_TABLE_SCHEMA, line_breaks=True)
 
 
 def rates_csv_roundtrip(rates: DataFrame, path: str) -> DataFrame:
@@ -55,9 +58,9 @@ def rates_csv_roundtrip(rates: DataFrame, path: str) -> DataFrame:
 
 
 def gazetteer_csv_roundtrip(gazetteer: DataFrame, path: str) -> DataFrame:
-    """Write the gazetteer to ``path`` and read it back; 'NA' stays a code."""
+    """Write the gazetteer to ``path`` and read it back; 'NA' stays a code, and a coordinate that is no number is null."""
     write_csv(gazetteer.select("country", "latitude", "longitude", "name"), path)
-    return read_csv(gazetteer.sparkSession, path, GAZETTEER)
+    return read_csv_typed(gazetteer.sparkSession, path, {"latitude": "double", "longitude": "double"}, line_breaks=True)
 
 
 def regional_rates_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ COMMON = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8",
           "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 WRITE_OPTIONS = {**COMMON, "emptyValue": '""', "nullValue": ""}
 #: An empty unquoted field takes the null marker, which no text equals; a quoted one is the empty text.
-READ_OPTIONS = {**COMMON, "emptyValue": "", "nullValue": "\x00", "multiLine": "true"}
+READ_OPTIONS = {**COMMON, "emptyValue": "", "nullValue": "\x00"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -27,14 +27,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
-             null_markers: tuple[str, ...] = ()) -> DataFrame:
+             null_markers: tuple[str, ...] = (), line_breaks: bool = False) -> DataFrame:
     """Read a CSV folder with a header.
 
+    Large files are split across tasks. Fields that hold line breaks need
+    ``line_breaks``, which reads each file in one task.
     With a schema, fields are parsed to its types; without, types are
     inferred and integer columns widened to 64 bits. Only an empty unquoted
     field is missing, plus any ``null_markers`` the caller names.
     """
-    reader = spark.read.options(**READ_OPTIONS).option("mode", "FAILFAST")
+    reader = spark.read.options(**READ_OPTIONS, multiLine=line_breaks).option("mode", "FAILFAST")
     if null_markers:
         if len(null_markers) > 1:
             raise ValueError("Spark's CSV reader takes one null marker")
@@ -48,9 +50,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return df
 
 
-def read_csv_typed(spark: SparkSession, path: str, numeric: dict[str, str]) -> DataFrame:
-    """Read every field as text, then cast the listed fields, null where a cast fails."""
-    df = spark.read.options(**READ_OPTIONS).csv(path)
+def read_csv_typed(spark: SparkSession, path: str, numeric: dict[str, str], line_breaks: bool = False) -> DataFrame:
+    """Read every field as text, then cast the listed fields, null where a cast fails; ``line_breaks`` as above."""
+    df = spark.read.options(**READ_OPTIONS, multiLine=line_breaks).csv(path)
     for name, typ in numeric.items():
         df = df.withColumn(name, df[name].try_cast(typ))
     return df

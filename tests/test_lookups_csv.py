@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from regionstats.operators import filters, lookups
 from regionstats.plans.ingest import run_offence_ingest
 from regionstats.sources.offences import write_typed_offences
-from regionstats.sources.csv import read_csv, write_csv
+from regionstats.sources.csv import read_csv, read_csv_typed, write_csv
 
 
 def test_lookup_last_takes_greatest_order(spark):
@@ -58,7 +58,27 @@ def test_csv_round_trip_keeps_odd_text(spark):
     rows = [(1, " X "), (2, ""), (3, None), (4, 'a "b" \\ c'), (5, "two\nlines"), (6, "tab\t")]
     path = tempfile.mkdtemp(prefix="csv-") + "/out"
     write_csv(spark.createDataFrame(rows, "i int, t string"), path)
-    assert sorted(map(tuple, read_csv(spark, path, "i int, t string").collect())) == rows
+    assert sorted(map(tuple, read_csv(spark, path, "i int, t string", line_breaks=True).collect())) == rows
+
+
+def test_large_csv_files_are_read_in_many_tasks(spark):
+    path = tempfile.mkdtemp(prefix="csv-") + "/out"
+    write_csv(spark.range(200_000).selectExpr("id", "concat('\"', id, ', \"') AS t").coalesce(1), path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500000")
+    try:
+        back = read_csv(spark, path, "id long, t string")
+        assert back.select(F.spark_partition_id()).distinct().count() > 4
+        assert back.filter("t = concat('\"', id, ', \"')").count() == 200_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_typed_csv_gives_null_where_a_cast_fails(spark):
+    path = tempfile.mkdtemp(prefix="csv-") + "/out"
+    write_csv(spark.createDataFrame([("NA", "1.5"), ("B", "north"), ("C", None), ("D", "")], "country string, latitude string"), path)
+    back = read_csv_typed(spark, path, {"latitude": "double"})
+    assert back.dtypes == [("country", "string"), ("latitude", "double")]
+    assert sorted(map(tuple, back.collect())) == [("B", None), ("C", None), ("D", None), ("NA", 1.5)]
 
 
 def test_late_batch_adds_to_its_year(spark):

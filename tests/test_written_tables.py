@@ -27,7 +27,7 @@ def test_rate_job_from_csv_writes_rates_and_row_counts(spark, tmp_path):
     write_csv(spark.createDataFrame([people(1, names[0], 1.0), people(2, names[0], 10.0), people(3, "B", None)],
                                     POPULATION_COUNTS), str(tmp_path / "p"))
     for _ in range(2):
-        out = exports.run_rate_job_from_csv(spark, str(tmp_path / "o"), str(tmp_path / "p"), str(tmp_path / "out"))
+        out = exports.run_rate_job_from_csv(spark, str(tmp_path / "o"), str(tmp_path / "p"), str(tmp_path / "out"), line_breaks=True)
         assert {tuple(r) for r in out.collect()} == {(names[0], 5, 5.0), ("B", 5, None), ("", 5, None)}
     counts = spark.read.option("header", True).csv(str(tmp_path / "out" / "row_counts")).collect()
     assert {int(r.n_rows) for r in counts if r.input == "population"} == {3}
