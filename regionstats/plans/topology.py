@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regionstats.operators import geometry as geo
-from regionstats.plans.published_maps import feature_polygons
 from regionstats.plans.shapes import Shapes
 from regionstats.session import Workspace, new_work_dir
 from regionstats.sources.boundaries import property_texts
 from regionstats.sources.tables import Tables
 
 
-def ring_points(vertices: DataFrame) -> DataFrame:
+def ring_points(polygons: DataFrame) -> DataFrame:
     """``(ring key, points)``: the ``[lon, lat]`` positions of each ring in order, the first not repeated at the end."""
-    ordered = F.array_sort(F.collect_list(F.struct("pos", F.array("lon", "lat").alias("at"))))["at"]
+    rings = polygons.select(*geo.FEATURE_KEY, F.posexplode("polygons").alias("polygon", "rings")).select(
+        *geo.RING_KEY[:-1], F.posexplode("rings").alias("ring", "points"))
     points, size = F.col("points"), F.size("points")
     closed = (size > 1) & (F.get(points, F.lit(0)) == F.get(points, size - 1))
-    return vertices.groupBy(*geo.RING_KEY).agg(ordered.alias("points")).withColumn(
-        "points", F.slice(points, 1, F.when(closed, size - 1).otherwise(size)))
+    return rings.withColumn("points", F.slice(points, 1, F.when(closed, size - 1).otherwise(size)))
 
 
 def ring_cuts(rings: DataFrame) -> DataFrame:
-    """``(ring key, cuts)``: where each ring passes a junction, for rings that do.
+    """``(ring key, points, cuts)``: with the places where the ring passes a junction.
 
     A point is a junction if rings pass it between different pairs of neighbouring points.
     """
@@ -35,11 +37,12 @@ def ring_cuts(rings: DataFrame) -> DataFrame:
 
     seen = rings.select(*geo.RING_KEY, F.explode(F.transform(points, passed)).alias("p")).select(
         *geo.RING_KEY, "p.i", *[F.get(f"p.{name}", F.lit(k)).alias(f"{name}{k}") for name in ("at", "low", "high") for k in (0, 1)])
-    place = ["doc_id", "object_name", "at0", "at1"]
-    sides = ["low0", "low1", "high0", "high1"]
-    spans = seen.groupBy(*place).agg(*[f(c).alias(f"{f.__name__}_{c}") for c in sides for f in (F.min, F.max)])
-    junctions = spans.filter(" OR ".join(f"min_{c} <> max_{c}" for c in sides)).select(*place)
-    return seen.join(junctions, place, "left_semi").groupBy(*geo.RING_KEY).agg(F.array_sort(F.collect_list("i")).alias("cuts"))
+    place = Window.partitionBy("doc_id", "object_name", "at0", "at1")
+    differ = [F.min(c).over(place) != F.max(c).over(place) for c in ("low0", "low1", "high0", "high1")]
+    seen = seen.select(*geo.RING_KEY, F.struct("i", F.array("at0", "at1").alias("at"), reduce(or_, differ).alias("cut")).alias("p"))
+    passes = F.col("passes")
+    return seen.groupBy(*geo.RING_KEY).agg(F.array_sort(F.collect_list("p")).alias("passes")).select(
+        *geo.RING_KEY, passes["at"].alias("points"), F.filter(passes, lambda p: p["cut"])["i"].alias("cuts"))
 
 
 def ring_pieces(rings: DataFrame) -> DataFrame:
@@ -56,28 +59,44 @@ def ring_pieces(rings: DataFrame) -> DataFrame:
 
     least = F.array_position(points, F.array_min(points)).cast("int") - 1
     between = F.transform(cuts, lambda cut, k: part(cut, F.coalesce(F.get(cuts, k + 1), F.get(cuts, F.lit(0)) + size)))
-    pieces = F.when(cuts.isNull(), F.array(part(least, least + size))).otherwise(between)
-    return rings.join(ring_cuts(rings), list(geo.RING_KEY), "left").select(*geo.RING_KEY, F.posexplode(pieces).alias("pos", "piece"))
+    pieces = F.when(F.size(cuts) == 0, F.array(part(least, least + size))).otherwise(between)
+    return ring_cuts(rings).select(*geo.RING_KEY, F.posexplode(pieces).alias("pos", "piece"))
 
 
-def arc_uses(vertices: DataFrame) -> DataFrame:
-    """``(ring key, pos, arc, ref, points)``: the arcs of every ring in order.
+def arc_uses(shapes: Shapes) -> DataFrame:
+    """``(ring key, pos, arc, ref, points, n_uses)``: the arcs of every ring in order.
 
     Pieces with the same points, forwards or backwards, are one arc. It runs in the direction whose points come first in
-    order. Arcs are numbered within their document; ``ref`` is ``-arc - 1`` where a ring runs the other way.
+    order. Arcs are numbered within their document; ``ref`` is ``-arc - 1`` where a ring runs the other way. One use of each
+    arc has its points and number of uses, the others have nulls.
+
+    Shapes share borders only within their document, so its rings are brought together once, and all steps follow there.
     """
-    work = Workspace(vertices.sparkSession, "topology")
-    pieces = ring_pieces(work.save(ring_points(vertices), "rings"))
-    uses = pieces.withColumn("points", F.least("piece", F.reverse("piece")))
-    number = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("object_name", "points")) - 1
-    uses = uses.select(*geo.RING_KEY, "pos", "points", (F.col("piece") == F.col("points")).alias("forward"), number.alias("arc"))
-    return work.finish(uses.select(*geo.RING_KEY, "pos", "arc", F.when(F.col("forward"), F.col("arc")).otherwise(
-        -F.col("arc") - 1).alias("ref"), "points"), "uses")
+    rings = ring_points(shapes.polygons()).repartition(shapes.n_parts(), "doc_id")
+    uses = ring_pieces(rings).withColumn("points", F.least("piece", F.reverse("piece")))
+    uses = uses.select(*geo.RING_KEY, "pos", "points", (F.col("piece") == F.col("points")).alias("forward"),
+                       (F.dense_rank().over(Window.partitionBy("doc_id").orderBy("object_name", "points")) - 1).alias("arc"))
+    same = Window.partitionBy("doc_id", "arc")
+    first = F.row_number().over(same.orderBy(*geo.RING_KEY[2:], "pos")) == 1
+    uses = uses.select(*geo.RING_KEY, "pos", "arc", F.when(F.col("forward"), F.col("arc")).otherwise(-F.col("arc") - 1).alias("ref"),
+                       F.when(first, F.col("points")).alias("points"), F.when(first, F.count("*").over(same)).cast("int").alias("n_uses"))
+    return Workspace(shapes.docs.sparkSession, "topology").save(uses, "uses")
 
 
 def shared_arcs(uses: DataFrame) -> DataFrame:
     """``(doc_id, object_name, arc, points, n_uses)``: every arc once."""
-    return uses.groupBy("doc_id", "object_name", "arc").agg(F.first("points").alias("points"), F.count("*").cast("int").alias("n_uses"))
+    return uses.filter("n_uses IS NOT NULL").select("doc_id", "object_name", "arc", "points", "n_uses")
+
+
+def feature_refs(uses: DataFrame) -> DataFrame:
+    """``(feature key, polygons)``: the arc references of every ring of every polygon, in order."""
+    def gathered(df: DataFrame, keys: tuple[str, ...], order: str, value: str) -> DataFrame:
+        items = F.array_sort(F.collect_list(F.struct(F.col(order).alias("order"), F.col(value).alias("value"))))
+        return df.groupBy(*keys).agg(items["value"].alias("parts"))
+
+    rings = gathered(uses, geo.RING_KEY, "pos", "ref")
+    polygons = gathered(rings, geo.RING_KEY[:-1], "ring", "parts")
+    return gathered(polygons, geo.FEATURE_KEY, "polygon", "parts").withColumnRenamed("parts", "polygons")
 
 
 def write_topojson(shapes: Shapes, uses: DataFrame, path: str) -> None:
@@ -94,7 +113,7 @@ def write_topojson(shapes: Shapes, uses: DataFrame, path: str) -> None:
 
     arcs = shared_arcs(uses).groupBy("doc_id").agg(listed(in_order("arc", F.to_json("points"))).alias("arcs"))
     rows = shapes.features.select(*geo.FEATURE_KEY, "geometry_type").join(
-        feature_polygons(uses, F.col("ref")), list(geo.FEATURE_KEY), "left").join(
+        feature_refs(uses), list(geo.FEATURE_KEY), "left").join(
         property_texts(shapes.docs), list(geo.FEATURE_KEY), "left")
     polygons = F.coalesce("polygons", F.array().cast("array<array<array<int>>>"))
     drawn = F.when(F.col("geometry_type") == "Polygon", F.to_json(F.coalesce(F.get(polygons, F.lit(0)), F.array().cast("array<array<int>>"))))
@@ -114,7 +133,7 @@ def write_topojson(shapes: Shapes, uses: DataFrame, path: str) -> None:
 
 def run_topojson(shapes: Shapes, path: str) -> DataFrame:
     """Write the documents and return their arcs, ``(doc_id, object_name, points, n_uses)``."""
-    uses = arc_uses(shapes.ring_vertices())
+    uses = arc_uses(shapes)
     write_topojson(shapes, uses, path)
     return shared_arcs(uses).drop("arc")
 

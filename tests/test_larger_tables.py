@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionstats.operators import geometry
-from regionstats.plans import tiles
+from regionstats.plans import tiles, topology
 from regionstats.plans.shapes import Shapes
 from regionstats.sources.tables import Tables
 
@@ -29,3 +29,10 @@ def test_tiles_are_written_without_a_shuffle(spark, tables_dir, tmp_path, monkey
     monkeypatch.setattr("regionstats.session.Workspace.save", None)  # tiles are written once, to their own folder
     tiles.write_state_tiles(shapes, banded.limit(3), f"{tmp_path}/tiles")
     assert spark.read.parquet(f"{tmp_path}/tiles").select("doc_id", "feature_index").distinct().count() == 3
+
+
+def test_points_of_shared_borders_are_kept_once(spark, tables_dir):
+    uses = topology.arc_uses(Shapes(Tables(spark, tables_dir).boundary_docs, reused=True))
+    arcs = topology.shared_arcs(uses)
+    assert "Exchange" not in plan(arcs)
+    assert uses.filter("points IS NOT NULL").count() == arcs.count() == uses.select("doc_id", "arc").distinct().count() < uses.count()
