@@ -66,4 +66,4 @@ def visible_labels_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
 
 def interior_label_points_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The deepest point of every shape."""
-    return deepest_points(Shapes(Tables(spark, tables_dir).boundary_docs, reused=True).ring_segments())
+    return deepest_points(Shapes(Tables(spark, tables_dir).boundary_docs, reused=True).polygons())

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionstats.operators import geometry
+from regionstats.operators import geometry, interior
 from regionstats.plans import tiles, topology
 from regionstats.plans.shapes import Shapes
 from regionstats.sources.tables import Tables
@@ -36,3 +37,9 @@ def test_points_of_shared_borders_are_kept_once(spark, tables_dir):
     arcs = topology.shared_arcs(uses)
     assert "Exchange" not in plan(arcs)
     assert uses.filter("points IS NOT NULL").count() == arcs.count() == uses.select("doc_id", "arc").distinct().count() < uses.count()
+
+
+def test_ordinary_shapes_need_no_search_for_an_inner_point(monkeypatch):
+    monkeypatch.setattr(interior, "_some_inside", None)
+    square = np.array([(0, 0, 4, 0), (4, 0, 4, 4), (4, 4, 0, 4), (0, 4, 0, 0)], float)
+    assert interior.deepest_point(square) == (2, 2, 2)
