@@ -65,20 +65,6 @@ def simplified_boundaries(shapes: Shapes, tolerance: float = TOLERANCE) -> DataF
         "doc_id", "arc", "pos", point["lon"].alias("lon"), point["lat"].alias("lat")))
 
 
-def feature_polygons(vertices: DataFrame, value: Column | None = None) -> DataFrame:
-    """``(feature key, polygons)``: the positions ``[lon, lat]`` of every ring of every polygon, in order.
-
-    A row holds one shape, as a GeoJSON feature does. ``value`` is what to gather in place of positions.
-    """
-    def gathered(df: DataFrame, keys: tuple[str, ...], order: str, value: Column) -> DataFrame:
-        items = F.array_sort(F.collect_list(F.struct(F.col(order).alias("order"), value.alias("value"))))
-        return df.groupBy(*keys).agg(items["value"].alias("parts"))
-
-    rings = gathered(vertices, geo.RING_KEY, "pos", F.array("lon", "lat") if value is None else value)
-    polygons = gathered(rings, geo.RING_KEY[:-1], "ring", F.col("parts"))
-    return gathered(polygons, geo.FEATURE_KEY, "polygon", F.col("parts")).withColumnRenamed("parts", "polygons")
-
-
 def write_state_geojson(shapes: Shapes, banded: DataFrame, path: str) -> None:
     """Write one GeoJSON Feature a line for every state shape, replacing earlier output.
 
@@ -91,7 +77,7 @@ def write_state_geojson(shapes: Shapes, banded: DataFrame, path: str) -> None:
         return as_json(F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates")))
 
     kinds = shapes.features.select("doc_id", "feature_index", "geometry_type")
-    polygons = feature_polygons(shapes.ring_vertices()).drop("object_name")
+    polygons = shapes.polygons().drop("object_name")
     rows = banded.join(kinds, ["doc_id", "feature_index"]).join(polygons, ["doc_id", "feature_index"], "left")
     properties = F.struct(*[part.split()[0] for part in FEATURE_PROPERTIES.split(", ")])
     shape = (F.when(F.col("polygons").isNull(), F.lit("null"))

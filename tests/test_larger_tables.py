@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionstats.operators import geometry, interior
-from regionstats.plans import tiles, topology
+from regionstats.plans import published_maps, tiles, topology
 from regionstats.plans.shapes import Shapes
 from regionstats.sources.tables import Tables
 
@@ -43,3 +43,13 @@ def test_ordinary_shapes_need_no_search_for_an_inner_point(monkeypatch):
     monkeypatch.setattr(interior, "_some_inside", None)
     square = np.array([(0, 0, 4, 0), (4, 0, 4, 4), (4, 4, 0, 4), (0, 4, 0, 0)], float)
     assert interior.deepest_point(square) == (2, 2, 2)
+
+
+def test_geojson_takes_whole_shapes_from_their_documents(spark, tables_dir, tmp_path, monkeypatch):
+    shapes = Shapes(Tables(spark, tables_dir).boundary_docs, "adm1", reused=True)
+    banded = shapes.features.select("doc_id", "feature_index", F.lit("x").alias("state"), F.lit(1.0).alias("crimes_per_10k_population"),
+                                    F.lit("x").alias("crime_band"), F.lit("x").alias("band_colour"))
+    monkeypatch.setattr(Shapes, "ring_vertices", None)
+    published_maps.write_state_geojson(shapes, banded, f"{tmp_path}/map")
+    got = published_maps.read_state_geojson(spark, f"{tmp_path}/map")
+    assert got.filter("coordinates IS NOT NULL").count() == shapes.polygons().count() > 0
