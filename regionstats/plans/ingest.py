@@ -3,6 +3,8 @@ and the current case snapshot, with the quarantines of rows that cannot be used.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from regionstats.plans.rates import ISO_DATE_SQL
@@ -42,9 +44,9 @@ def run_case_merge(reports: DataFrame, path: str, current: DataFrame | None = No
     return reports.sparkSession.read.parquet(path)
 
 
-def offence_current(raw: DataFrame) -> DataFrame:
-    """One current count per offence key from the valid rows."""
-    return offences.current_offences(offences.typed_offences(raw))
+def offence_current(raw: DataFrame, together: Sequence[str] = ()) -> DataFrame:
+    """One current count per offence key from the valid rows; ``together`` as for ``current_offences``."""
+    return offences.current_offences(offences.typed_offences(raw), together)
 
 
 def population_current(raw: DataFrame) -> DataFrame:

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from regionstats.operators.aggregates import group_sum
 from regionstats.plans.ingest import OFFENCE_CURRENT_SQL, OFFENCE_INGEST_SQL, offence_current
 from regionstats.plans.rates import DEFAULT, RateSpec, is_state_row, is_state_subtotal
+from regionstats.session import Workspace
 from regionstats.sources.offences import OFFENCE_KEY, typed_offences
 from regionstats.sources.tables import Tables
 
 SERIES = OFFENCE_KEY[:-1]
 VINTAGES = 3
+STATE_YEAR = ("state", "category", "year")
 
 
 def rebuilt_subtotals(current: DataFrame, spec: RateSpec = DEFAULT) -> DataFrame:
@@ -24,25 +26,24 @@ def rebuilt_subtotals(current: DataFrame, spec: RateSpec = DEFAULT) -> DataFrame
 
     Rows whose district or type reads as a total marker in any case or with
     spaces around it are not details. Details are summed once; only those sums
-    are then counted towards the levels above. A sum of nulls alone is 0.
+    are then counted towards the levels above. A sum of nulls alone is 0. All groups
+    below the nation contain ``STATE_YEAR``; if ``current`` has its rows together,
+    only the states' sums are shuffled.
     """
     def is_total(name: str) -> Column:
         return F.lower(F.trim(name)) == "all"
 
     details = (current.filter(is_state_row(spec) & ~is_total("district") & ~is_total("type"))
-                      .withColumn("year", F.year("period_date")))
+                      .withColumn("year", F.col("year") if "year" in current.columns else F.year("period_date")))
     sums = group_sum(details, ["state", "district", "category", "type", "year"], "crimes")
 
-    def place(state: Column, district: Column) -> Column:
-        return F.struct(state.alias("state"), district.alias("district"))
-
     total = F.lit(spec.district_total)
-    places = F.array(place(F.col("state"), F.col("district")), place(F.col("state"), total),
-                     place(F.lit(spec.national), total))
-    levels = sums.select("category", "type", "year", "crimes", F.inline(places)).select(
-        "state", "district", "category", "year", "crimes",
-        F.explode(F.array("type", F.lit(spec.type_total))).alias("type"))
-    return group_sum(levels, ["state", "district", "category", "type", "year"], "crimes")
+    levels = sums.select("state", "category", "type", "year", "crimes", F.explode(F.array("district", total)).alias("district")).select(
+        "state", "district", "category", "year", "crimes", F.explode(F.array("type", F.lit(spec.type_total))).alias("type"))
+    states = Workspace(current.sparkSession, "rebuilt_subtotals").save(
+        group_sum(levels, ["state", "district", "category", "type", "year"], "crimes"), "states")
+    nation = group_sum(states.filter(F.col("district") == total), ["category", "type", "year"], "crimes")
+    return states.unionByName(nation.withColumns({"state": F.lit(spec.national), "district": total}))
 
 
 def offence_vintages(typed: DataFrame, spec: RateSpec = DEFAULT) -> DataFrame:
@@ -86,7 +87,7 @@ def offence_outliers(current: DataFrame, limit: float = 3.5) -> DataFrame:
 
 
 def rebuilt_subtotals_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rebuilt_subtotals(offence_current(Tables(spark, tables_dir).offence_counts))
+    return rebuilt_subtotals(offence_current(Tables(spark, tables_dir).offence_counts, STATE_YEAR))
 
 
 def offence_vintages_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ holds one row per offence key, the latest arrival winning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,10 +43,16 @@ def quarantined_offences(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", quarantine_reason()).filter(F.col("reason").isNotNull())
 
 
-def current_offences(typed: DataFrame) -> DataFrame:
-    """One row per offence key: latest ``loaded_at``, then largest crimes (nulls lowest)."""
-    return latest_by_key(typed, OFFENCE_KEY, ["loaded_at", "crimes"],
-                         keep=["crimes", "loaded_at"]).select(*CURRENT_COLUMNS)
+def current_offences(typed: DataFrame, together: Sequence[str] = ()) -> DataFrame:
+    """One row per offence key: latest ``loaded_at``, then largest crimes (nulls lowest).
+
+    ``together`` names columns of the key, or ``year``: rows equal in them lie in one partition, so that sums over
+    groups that contain these columns need no further shuffle. A ``year`` named there is kept.
+    """
+    more = [name for name in together if name not in OFFENCE_KEY]
+    rows = typed.repartition(*together) if together else typed
+    return latest_by_key(rows, [*OFFENCE_KEY, *more], ["loaded_at", "crimes"],
+                         keep=["crimes", "loaded_at"]).select(*CURRENT_COLUMNS, *more)
 
 
 def write_typed_offences(typed: DataFrame, path: str, load: str = "full") -> None:

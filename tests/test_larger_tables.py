@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionstats.operators import geometry, interior
-from regionstats.plans import published_maps, tiles, topology
+from regionstats.plans import offence_series, published_maps, tiles, topology
+from regionstats.plans.ingest import offence_current
 from regionstats.plans.shapes import Shapes
 from regionstats.sources.tables import Tables
 
@@ -53,3 +54,8 @@ def test_geojson_takes_whole_shapes_from_their_documents(spark, tables_dir, tmp_
     published_maps.write_state_geojson(shapes, banded, f"{tmp_path}/map")
     got = published_maps.read_state_geojson(spark, f"{tmp_path}/map")
     assert got.filter("coordinates IS NOT NULL").count() == shapes.polygons().count() > 0
+
+
+def test_subtotals_of_states_shuffle_the_rows_once(spark, tables_dir):
+    current = offence_current(Tables(spark, tables_dir).offence_counts, offence_series.STATE_YEAR)
+    assert plan(current.groupBy("state", "district", "category", "type", "year").sum("crimes")).count("Exchange") == 1
