@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from regionstats.functions.dates import is_iso_date
 from regionstats.operators.aggregates import value_counts
-from regionstats.plans.ingest import OFFENCE_CURRENT_SQL, POPULATION_CURRENT_SQL
+from regionstats.plans.ingest import OFFENCE_CURRENT_SQL, POPULATION_CURRENT_SQL, offence_current
 from regionstats.plans.rates import DEFAULT, ISO_DATE_SQL, RateSpec
 from regionstats.sources import offences as offence_src
 from regionstats.sources import population as population_src
 from regionstats.sources.tables import Tables
 
 OFFENCE_DIMENSIONS = ("office", "state", "district", "category", "type", "date")
+SUBTOTAL_GROUP = ("office", "state", "category", "period_date")
 
 
 def distinct_dimension_values(raw: DataFrame) -> DataFrame:
@@ -37,8 +38,9 @@ def subtotal_consistency(current: DataFrame, spec: RateSpec = DEFAULT) -> DataFr
 
     Every current row is read once and placed in both levels: at the type
     level it belongs to the group of its district, at the district level to
-    the group of its type. One aggregate over both levels, partial before
-    the shuffle, tells the stored row from its parts with conditional sums.
+    the group of its type. One aggregate over both levels tells the stored
+    row from its parts with conditional sums. Groups of both contain
+    ``SUBTOTAL_GROUP``; if its rows lie together, nothing is shuffled here.
     """
     none = F.lit(None).cast("string")
     both = F.explode(F.array(
@@ -152,7 +154,7 @@ def _current_offences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def subtotal_consistency_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return subtotal_consistency(_current_offences(spark, tables_dir))
+    return subtotal_consistency(offence_current(Tables(spark, tables_dir).offence_counts, SUBTOTAL_GROUP))
 
 
 def national_reconciliation_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionstats.operators import geometry, interior
-from regionstats.plans import offence_series, published_maps, tiles, topology
+from regionstats.plans import audits, offence_series, published_maps, tiles, topology
 from regionstats.plans.ingest import offence_current
 from regionstats.plans.shapes import Shapes
 from regionstats.sources.tables import Tables
@@ -59,3 +59,7 @@ def test_geojson_takes_whole_shapes_from_their_documents(spark, tables_dir, tmp_
 def test_subtotals_of_states_shuffle_the_rows_once(spark, tables_dir):
     current = offence_current(Tables(spark, tables_dir).offence_counts, offence_series.STATE_YEAR)
     assert plan(current.groupBy("state", "district", "category", "type", "year").sum("crimes")).count("Exchange") == 1
+
+
+def test_subtotal_check_shuffles_the_rows_once(spark, tables_dir):
+    assert plan(audits.subtotal_consistency_from_tables(spark, tables_dir)).count("Exchange") == 1
