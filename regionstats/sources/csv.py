@@ -12,7 +12,9 @@ from pyspark.sql import types as T
 
 COMMON = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8",
           "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-WRITE_OPTIONS = {**COMMON, "emptyValue": '""', "nullValue": ""}
+WRITE_OPTIONS = {**COMMON, "emptyValue": '""', "nullValue": "",
+                 # fields may hold line breaks, and then one task reads a whole file
+                 "maxRecordsPerFile": 500_000}
 #: An empty unquoted field takes the null marker, which no text equals; a quoted one is the empty text.
 READ_OPTIONS = {**COMMON, "emptyValue": "", "nullValue": "\x00"}
 

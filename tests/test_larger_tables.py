@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from regionstats.operators import geometry, interior
 from regionstats.plans import audits, offence_series, published_maps, tiles, topology
 from regionstats.plans.ingest import offence_current
 from regionstats.plans.shapes import Shapes
+from regionstats.sources.csv import write_csv
 from regionstats.sources.tables import Tables
 
 
@@ -63,3 +65,8 @@ def test_subtotals_of_states_shuffle_the_rows_once(spark, tables_dir):
 
 def test_subtotal_check_shuffles_the_rows_once(spark, tables_dir):
     assert plan(audits.subtotal_consistency_from_tables(spark, tables_dir)).count("Exchange") == 1
+
+
+def test_csv_files_stay_small(spark, tmp_path):
+    write_csv(spark.range(0, 500_001, 1, 1), f"{tmp_path}/csv")
+    assert len(list(Path(tmp_path, "csv").glob("*.csv"))) == 2
