@@ -60,9 +60,10 @@ def write_typed_offences(typed: DataFrame, path: str, load: str = "full") -> Non
 
     A load replaces only what it wrote itself under the same name: running it
     again leaves one copy and no stale years, and a late batch, which has a name
-    of its own, adds to the years that are there.
+    of its own, adds to the years that are there. Each task gets rows of one year
+    or few, and no more than fit its memory, since they are sorted by year.
     """
-    typed.write.mode("overwrite").partitionBy("year").parquet(f"{path}/load={load}")
+    typed.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(f"{path}/load={load}")
 
 
 def write_quarantine(quarantine: DataFrame, path: str) -> None:

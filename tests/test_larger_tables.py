@@ -14,7 +14,8 @@ from regionstats.plans import audits, offence_series, published_maps, tiles, top
 from regionstats.plans.ingest import offence_current
 from regionstats.plans.shapes import Shapes
 from regionstats.sources.csv import write_csv
-from regionstats.sources.tables import Tables
+from regionstats.sources.offences import typed_offences, write_typed_offences
+from regionstats.sources.tables import OFFENCE_COUNTS, Tables
 
 
 def plan(df: DataFrame) -> str:
@@ -70,3 +71,9 @@ def test_subtotal_check_shuffles_the_rows_once(spark, tables_dir):
 def test_csv_files_stay_small(spark, tmp_path):
     write_csv(spark.range(0, 500_001, 1, 1), f"{tmp_path}/csv")
     assert len(list(Path(tmp_path, "csv").glob("*.csv"))) == 2
+
+
+def test_a_task_writes_few_years(spark, tmp_path):
+    rows = [("o", "s", "d", "c", "t", f"{2012 + i % 4}-01-01", i, None) for i in range(64)]
+    write_typed_offences(typed_offences(spark.createDataFrame(rows, OFFENCE_COUNTS).repartition(8)), f"{tmp_path}/typed")
+    assert len(list(Path(tmp_path).rglob("year=*/*.parquet"))) == 4
