@@ -77,12 +77,16 @@ def latest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def reduced_log(spark: SparkSession, path: str, schema: str, reduce: Callable[[DataFrame], DataFrame],
                 before: int | None = None) -> DataFrame:
-    """``reduce`` of the whole log: of its last compaction (``before`` a batch, if given) and the batches since."""
+    """``reduce`` of the whole log: of its last compaction (``before`` a batch, if given) and the batches since.
+
+    Both are reduced already, so a single one of them is read as it is.
+    """
     last = max((i for i in _complete(spark, path, "upto") if before is None or i < before), default=-1)
+    n_tables = (last >= 0) + sum(i > last for i in _complete(spark, path, "batch_id"))
     rows = read_log(spark, path, schema, last).drop("batch_id")
     if last >= 0:
         rows = rows.unionByName(spark.read.schema(schema).parquet(f"{path}/upto={last}"))
-    return reduce(rows)
+    return rows if n_tables == 1 else reduce(rows)
 
 
 def log_batch(batch: DataFrame, batch_id: int, path: str, schema: str, reduce: Callable[[DataFrame], DataFrame],

@@ -16,6 +16,8 @@ from regionstats.plans.shapes import Shapes
 from regionstats.sources.csv import write_csv
 from regionstats.sources.offences import typed_offences, write_typed_offences
 from regionstats.sources.tables import OFFENCE_COUNTS, Tables
+from regionstats.streaming.common import log_batch, reduced_log
+from regionstats.streaming.offences import CURRENT_SCHEMA
 
 
 def plan(df: DataFrame) -> str:
@@ -77,3 +79,18 @@ def test_a_task_writes_few_years(spark, tmp_path):
     rows = [("o", "s", "d", "c", "t", f"{2012 + i % 4}-01-01", i, None) for i in range(64)]
     write_typed_offences(typed_offences(spark.createDataFrame(rows, OFFENCE_COUNTS).repartition(8)), f"{tmp_path}/typed")
     assert len(list(Path(tmp_path).rglob("year=*/*.parquet"))) == 4
+
+
+def test_current_rows_are_sorted_once_and_a_reduced_log_not_again(spark, tables_dir, tmp_path):
+    current = offence_current(Tables(spark, tables_dir).offence_counts)
+    assert plan(current).count("Sort [") == 1
+    reduced = []
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        reduced.append(rows)
+        return rows
+
+    for batch_id, times in ((0, 1), (1, 3)):
+        log_batch(current.limit(5), batch_id, f"{tmp_path}/log", CURRENT_SCHEMA, reduce)
+        assert reduced_log(spark, f"{tmp_path}/log", CURRENT_SCHEMA, reduce).count() == 5 * (batch_id + 1)
+        assert len(reduced) == times
