@@ -125,16 +125,16 @@ def population_revisions(raw: DataFrame) -> DataFrame:
         changed.alias("changed"))
 
 
-def distinct_districts_approx(raw: DataFrame, spec: RateSpec = DEFAULT,
-                              rsd: float = 0.01) -> DataFrame:
+def distinct_districts_approx(raw: DataFrame, spec: RateSpec = DEFAULT, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct districts per state (HyperLogLog++, relative error ``rsd``).
 
-    The sketch is merged partially before the shuffle, so a state holding a
-    large share of the rows costs no more than any other.
+    Repeats are dropped first and states dealt out to tasks, so a task holds the sketches of its own states alone.
     """
     d = F.when(F.col("district") != F.lit(spec.district_total), F.col("district"))
-    return (raw.filter(F.col("state").isNotNull()).groupBy("state")
-               .agg(F.approx_count_distinct(d, rsd).cast("long").alias("n_districts")))
+    pairs = raw.filter(F.col("state").isNotNull()).select("state", d.alias("district")).distinct()
+    n_parts = 4 * raw.sparkSession.sparkContext.defaultParallelism
+    return (pairs.repartition(n_parts, "state").groupBy("state")
+               .agg(F.approx_count_distinct("district", rsd).cast("long").alias("n_districts")))
 
 
 # ---------------------------------------------------------------- from tables

@@ -94,3 +94,8 @@ def test_current_rows_are_sorted_once_and_a_reduced_log_not_again(spark, tables_
         log_batch(current.limit(5), batch_id, f"{tmp_path}/log", CURRENT_SCHEMA, reduce)
         assert reduced_log(spark, f"{tmp_path}/log", CURRENT_SCHEMA, reduce).count() == 5 * (batch_id + 1)
         assert len(reduced) == times
+
+
+def test_sketches_of_a_state_are_made_in_one_task(spark, tables_dir):
+    sketches = plan(audits.distinct_districts_approx_from_tables(spark, tables_dir)).partition("Exchange")[0]
+    assert "partial_approx_count_distinct" in sketches
