@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from regionstats.operators.overlaps import overlap_areas
+from regionstats.operators.overlap_sums import cut_to_tiles, overlap_sums, tile_sums
+from regionstats.operators.overlaps import overlap_areas, shared_area
 from regionstats.plans.fitted_population import fitted_district_population, fitted_district_population_from_tables
 from regionstats.plans.new_boundaries import feature_edges, rated_states, rates_on_new_boundaries
 from regionstats.plans.shapes import Shapes
@@ -58,6 +59,36 @@ def test_random_stars_overlap_as_sampled_points_do(spark):
             assert got.get((i, k), 0.0) == pytest.approx((inside(a) & inside(b)).sum() * 1e-4, abs=0.01)
 
 
+def test_sums_over_overlaps_equal_those_of_all_pairs(spark):
+    rnd = random.Random(5)
+    schema = "id int, x1 double, y1 double, x2 double, y2 double"
+
+    def boxes():
+        return [box(*(rnd.randrange(1, 9) / 3.7 for _ in range(4))) for _ in range(3)]
+
+    def tangle():
+        return [[(rnd.uniform(-1, 2), rnd.uniform(-1, 2)) for _ in range(9)]]
+
+    left, right = ({i: make() for i, make in enumerate([boxes, tangle] * 4)} for _ in range(2))
+    left[99] = [box(50, 50, 1, 1)]
+    a, b = (edges_of(x) for x in (left, right))
+    others = cut_to_tiles(spark.createDataFrame(b, schema)).withColumns({"amount": F.col("id") + 0.5, "area": F.lit(1.0)})
+    got = {r.id: r for r in overlap_sums(cut_to_tiles(spark.createDataFrame(a, schema)), others, ["amount", "area"]).collect()}
+    edges = lambda rows, i: np.array([r[1:] for r in rows if r[0] == i])
+    for i in left:
+        areas = [shared_area(edges(a, i), edges(b, k), -9, 99) for k in right]
+        assert (got[i].area if i in got else 0) == pytest.approx(sum(areas), abs=1e-12)
+        assert (got[i].amount if i in got else 0) == pytest.approx(sum(x * (k + 0.5) for k, x in enumerate(areas)), abs=1e-12)
+
+
+def test_thousands_of_maps_of_one_place_are_summed_at_once():
+    n, (x, y) = 1600, np.random.default_rng(2).uniform(0, 0.7, (2, 3200))
+    low, high = np.column_stack((x, y, x + 0.3, y)), np.column_stack((x + 0.3, y + 0.3, x, y + 0.3))
+    sums = tile_sums(np.tile(np.arange(2 * n), 2), np.concatenate((low, high)), np.ones((2 * n, 1)), np.arange(2 * n) < n)
+    wide, tall = (np.maximum(0.3 - abs(v[:n, None] - v[None, n:]), 0) for v in (x, y))
+    assert np.allclose(sums[:n, 0], (wide * tall).sum(axis=1))
+
+
 def test_figures_on_new_boundaries_keep_their_totals(spark, data_root):
     t = Tables(spark, f"{data_root}/sf0.01")
     shapes = Shapes(t.boundary_docs, "adm1", reused=True)
