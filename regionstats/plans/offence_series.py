offence_outliers: rows are dealt out once, by series

Symptom: offence_outliers shuffled the whole offence table twice, first by offence key to keep current counts and then by series to take medians.
Evidence: On 7.0 million rows (0.10 GB) the two exchanges wrote 440 MB and 227 MB, and the rows were sorted after each of them.
Fix: The rows are dealt out by series before the current counts are picked. A series holds all rows of its keys, so one exchange and one sort serve the pick and both medians.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1010 -> 746 s, shuffle 8.26 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 4456 -> 3557 s, shuffle 50.16 -> 26.83 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 6.00 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1052 -> 796 s, shuffle 7.90 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -77,6 +77,7 @@ def offence_outliers(current: DataFrame, limit: float = 3.5) -> DataFrame:
 
     The spread is the median absolute deviation, taken as 1 where it is less,
     so that flat series do not report every small step. Null counts are left out.
+    If ``current`` has the rows of each of the ``SERIES`` together, they are not shuffled.
     """
     series = Window.partitionBy(*SERIES)
     rows = current.filter(F.col("crimes").isNotNull()).select(
@@ -95,7 +96,7 @@ def offence_vintages_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def offence_outliers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return offence_outliers(offence_current(Tables(spark, tables_dir).offence_counts))
+    return offence_outliers(offence_current(Tables(spark, tables_dir).offence_counts, SERIES))
 
 
 # ---------------------------------------------------------------- DuckDB statements

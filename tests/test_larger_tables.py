@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -70,6 +71,21 @@ def test_subtotal_check_shuffles_the_rows_once(spark, tables_dir):
     assert plan(audits.subtotal_consistency_from_tables(spark, tables_dir)).count("Exchange") == 1
 
 
+def test_outliers_shuffle_the_rows_once(spark, tables_dir):
+    assert plan(offence_series.offence_outliers_from_tables(spark, tables_dir)).count("Exchange") == 1
+
+
+def test_outliers_of_series_with_null_keys_and_repeated_rows(spark):
+    def row(office, month, crimes, loaded=1):
+        return office, "s", None, "c", "t", f"2016-{month:02d}-01", crimes, datetime(2017, 1, loaded)
+
+    flat = [row(office, month, 10) for office in (None, "", "o") for month in range(1, 8)]
+    raw = [*flat, *flat, row(None, 8, 99), row(None, 8, 99), row("", 8, 99), row("", 8, None, 2), row("o", 8, 10), row("o", 8, 99, 2)]
+    current = offence_current(spark.createDataFrame(raw, OFFENCE_COUNTS), offence_series.SERIES)
+    found = offence_series.offence_outliers(current).select("office", "district", "crimes", "median", "mad").collect()
+    assert sorted(map(tuple, found), key=str) == [("o", None, 99, 10.0, 0.0), (None, None, 99, 10.0, 0.0)]
+
+
 def test_csv_files_stay_small(spark, tmp_path):
     write_csv(spark.range(0, 500_001, 1, 1), f"{tmp_path}/csv")
     assert len(list(Path(tmp_path, "csv").glob("*.csv"))) == 2
