@@ -31,8 +31,8 @@ def quarantine_reason() -> Column:
 
 def typed_offences(raw: DataFrame) -> DataFrame:
     """Valid rows with ``period_date`` and ``year``; repeats are kept."""
-    d = parse_iso_date("date")
-    return (raw.filter(F.col("state").isNotNull() & d.isNotNull())
+    d = F.col("date").try_cast("date")  # the filter has checked the layout
+    return (raw.filter(F.col("state").isNotNull() & parse_iso_date("date").isNotNull())
                .select("office", "state", "district", "category", "type",
                        d.alias("period_date"), F.year(d).alias("year"),
                        "crimes", "loaded_at"))

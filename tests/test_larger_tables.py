@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
@@ -91,6 +91,14 @@ def test_csv_files_stay_small(spark, tmp_path):
     assert len(list(Path(tmp_path, "csv").glob("*.csv"))) == 2
 
 
+def test_the_layout_of_a_date_is_checked_once(spark):
+    # made up for this test: date texts in layouts that a cast alone would accept, and days that do not exist
+    dates = ["2016-02-29", "2016-02-29", None, "", "2016", "2016-2-29", " 2016-2-29", "2016-2-29 ", "2016-02-1 ", "2016-02-29T00", "2015-02-29"]
+    typed = typed_offences(spark.createDataFrame([(None, s, None, None, None, d, None, None) for d in dates for s in ("", None)], OFFENCE_COUNTS))
+    assert plan(typed).count("RLIKE") == 1
+    assert [(r.state, r.period_date, r.year) for r in typed.collect()] == [("", date(2016, 2, 29), 2016)] * 2
+
+
 def test_a_task_writes_few_years(spark, tmp_path):
     rows = [("o", "s", "d", "c", "t", f"{2012 + i % 4}-01-01", i, None) for i in range(64)]
     write_typed_offences(typed_offences(spark.createDataFrame(rows, OFFENCE_COUNTS).repartition(8)), f"{tmp_path}/typed")
